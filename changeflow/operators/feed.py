@@ -8,14 +8,14 @@ The rule is sequential, but two facts make it parallel:
 * a gap of at least ``interval`` since the previous candidate always admits
   the next one, so the candidates split into runs that fold independently.
 
-Runs are found with bucketed window functions (``ordered``); each run is then
-folded in order inside one task by a small pandas function.
+Runs are found with bucketed window functions (``ordered``).  The candidates
+are then hash-partitioned by (key, run), so no run straddles two partitions,
+sorted within each partition, and folded in one sequential pass per
+partition.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,17 +37,25 @@ def interval_micros(interval: str) -> int:
     return int(float(amount) * _UNIT_MICROS[unit.lower().rstrip("s")])
 
 
-def _fold(interval_us: int):
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_t", kind="stable")
-        times = pdf["_t"].to_numpy(dtype=np.int64)
-        keep = np.zeros(len(times), dtype=bool)
-        last = None
-        for i, t in enumerate(times):
-            if last is None or t >= last + interval_us:
-                keep[i] = True
-                last = t
-        return pdf.loc[keep].drop(columns=["_t", "_run"])
+def _fold(interval_us: int, keys: list[str]):
+    """Sequential throttle over one partition sorted by (keys, time), where
+    ``keys`` end with the run.
+
+    The state (last passed time, current key) carries across Arrow batches of
+    the partition; a new key starts afresh.
+    """
+
+    def fold(batches):
+        last, last_key = None, None
+        for pdf in batches:
+            times = pdf["_t"].tolist()
+            key_rows = list(zip(*[pdf[k].tolist() for k in keys])) if keys else [()] * len(times)
+            keep = [False] * len(times)
+            for i, t in enumerate(times):
+                if key_rows[i] != last_key or last is None or t >= last + interval_us:
+                    keep[i] = True
+                    last, last_key = t, key_rows[i]
+            yield pdf.loc[keep].drop(columns=["_t", "_run"])
 
     return fold
 
@@ -70,4 +78,5 @@ def throttle(events: DataFrame, interval: str = "200 milliseconds", keys: tuple[
     cand = prior_running(cand, keys, "_bucket", ["_t"], "_start", "_run", inclusive=True)
     staged = cand.select(*keys, "partition", "offset", "event_time", "_t", "_run")
     fields = [f for f in staged.schema.fields if f.name not in ("_t", "_run")]
-    return staged.groupBy(*keys, "_run").applyInPandas(_fold(interval_us), T.StructType(fields))
+    ordered = staged.repartition(*keys, "_run").sortWithinPartitions(*keys, "_run", "_t")
+    return ordered.mapInPandas(_fold(interval_us, [*keys, "_run"]), T.StructType(fields))

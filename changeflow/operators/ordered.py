@@ -3,9 +3,13 @@
 A running maximum over a whole Kafka partition, or over a whole day of
 events, would put an unbounded group into one task.  These helpers split the
 order into buckets: each bucket runs its own window function, and a small
-table of per-bucket summaries carries state from earlier buckets.  The
-summary table has one row per bucket; it is broadcast only after its row
-count is checked, and joined with a shuffle otherwise.
+table of per-bucket summaries carries state from earlier buckets.
+
+The rows are already hash-partitioned and sorted by (keys, bucket) for the
+per-bucket window, so the summary is joined back with an equi-join on
+those columns: only the summary (one row per bucket) is shuffled, and the
+large side keeps its partitioning.  Adaptive execution turns the join into a
+broadcast when the summary is measured small at run time.
 """
 
 from __future__ import annotations
@@ -13,17 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest per-bucket summary that is broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left", max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join a summary table, broadcasting it only when its size is checked small."""
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 def prior_running(
     df: DataFrame,
     keys: list[str],
@@ -44,7 +37,7 @@ def prior_running(
     carry_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*keys, bucket, F.max("_bucket_max").over(carry_w).alias("_carry"))
     staged = df.withColumn("_within", F.max(value).over(within))
-    joined = join_small(staged, carry, [*keys, bucket])
+    joined = staged.join(carry, [*keys, bucket], "left")
     return joined.withColumn(out, F.greatest("_within", "_carry")).drop("_within", "_carry")
 
 
