@@ -43,7 +43,7 @@ EVENT_SPEC = [
     ("bot", "$.bot", "flag"),
     ("server_name", "$.server_name", "text"),
     ("timestamp", "$.timestamp", "long0"),
-    ("_length", "$.length", "object_check"),
+    ("length", "$.length", "object"),
     ("length_new", "$.length.new", "int32"),
     ("length_old", "$.length.old", "int32"),
     ("comment", "$.comment", "text"),
@@ -54,12 +54,13 @@ EVENT_SPEC = [
 def decode_text(df: DataFrame, text_col: str, keep: list[str], with_meta: bool = False) -> DataFrame:
     """Add the decoded event fields of JSON column ``text_col``.
 
-    Returns ``keep`` columns, the event columns (and ``meta`` as VARIANT when
-    asked), and ``_bad``: true for a reject.  The JSON is parsed once per row.
+    Returns ``keep`` columns, the event columns (and ``meta`` and ``length``
+    as VARIANT when asked), and ``_bad``: true for a reject.  The JSON is
+    parsed once per row.
     """
     parsed = df.select(*keep, J.json_object(F.col(text_col)).alias("_obj"))
     decoded = J.decode_fields(parsed, "_obj", keep, EVENT_SPEC)
-    cols = [*keep, *EVENT_COLUMNS, *(["meta"] if with_meta else []), "_bad"]
+    cols = [*keep, *EVENT_COLUMNS, *(["meta", "length"] if with_meta else []), "_bad"]
     return decoded.select(*cols)
 
 
@@ -131,11 +132,12 @@ def classify_lines(lines: DataFrame, with_meta: bool = False) -> DataFrame:
     return decoded.withColumn("outcome", outcome)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, with_meta: bool = False) -> DataFrame:
     """Typed change events from raw server-sent-event lines, one per decoded line."""
-    out = classify_lines(lines)
+    out = classify_lines(lines, with_meta=with_meta)
     out = J.keep_where(out.withColumn("_decoded", F.col("outcome") == "decoded"), "_decoded")
-    return out.select("line_id", "conn_id", "received_at", *EVENT_COLUMNS)
+    extra = ["meta", "length"] if with_meta else []
+    return out.select("line_id", "conn_id", "received_at", *EVENT_COLUMNS, *extra)
 
 
 def rejected_lines(lines: DataFrame, chars: int = 200) -> DataFrame:

@@ -17,6 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Lines per bucket when numbering a stream's lines in order.
+ORDINAL_BUCKET_LINES = 1 << 20
+
+
 def prior_running(
     df: DataFrame,
     keys: list[str],
@@ -53,3 +57,16 @@ def prior_value(
     ``order`` (null for the first), where ``value`` does not decrease along
     ``order``."""
     return prior_running(df, keys, bucket, order, value, out, inclusive=False)
+
+
+def running_ordinal(df: DataFrame, keys: list[str], bucket: str, order: list[str], out: str) -> DataFrame:
+    """Add ``out`` = 1, 2, 3 ... in ``order`` within ``keys``: the rows of
+    earlier buckets (a per-bucket count carried forward) plus the row number
+    within the bucket."""
+    within = Window.partitionBy(*keys, bucket).orderBy(*order)
+    counts = df.groupBy(*keys, bucket).agg(F.count(F.lit(1)).alias("_n"))
+    carry_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = counts.select(*keys, bucket, F.coalesce(F.sum("_n").over(carry_w), F.lit(0)).alias("_before"))
+    staged = df.withColumn("_rn", F.row_number().over(within))
+    joined = staged.join(carry, [*keys, bucket], "left")
+    return joined.withColumn(out, (F.col("_before") + F.col("_rn")).cast("long")).drop("_rn", "_before")

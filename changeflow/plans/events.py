@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators import analytics, decode, feed, lateness, spikes
+from changeflow.operators import analytics, approx, decode, feed, lateness, models, ordered, records, spikes
 from changeflow.operators.normalize import normalize, site_key
 from changeflow.sources.tables import read_table
 
@@ -182,3 +182,72 @@ def rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     return decode.line_outcome_counts(read_table(spark, base_dir, "sse_lines"))
+
+
+def ingest_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole ingest: decoded lines published keyed by site in the republished shape."""
+    use_utc(spark)
+    decoded = decode.parse_lines(read_table(spark, base_dir, "sse_lines"), with_meta=True)
+    return records.event_records(decoded, ["line_id"])
+
+
+def ingest_progress(spark: SparkSession, base_dir: str, every: int = 1000) -> DataFrame:
+    """Every ``every``-th decoded line (in line order) with its wiki, type and user."""
+    use_utc(spark)
+    decoded = decode.parse_lines(read_table(spark, base_dir, "sse_lines"))
+    staged = decoded.withColumn("_bucket", F.floor(F.col("line_id") / ordered.ORDINAL_BUCKET_LINES))
+    numbered = ordered.running_ordinal(staged, [], "_bucket", ["line_id"], "ordinal")
+    return numbered.filter(F.col("ordinal") % every == 0).select("ordinal", "line_id", "wiki", "type", "user")
+
+
+def publish_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four analytics encoded as the keyed JSON records of their topics."""
+    ev = events_of(spark, base_dir)
+    counts = analytics.wiki_counts(ev, "1 minute")
+    parts = [
+        records.stats_records(analytics.edit_stats(ev, "1 minute")),
+        records.top_sites_records(analytics.top_wikis(counts, 10)),
+        records.bot_ratio_records(analytics.bot_ratio(ev, "5 minutes")),
+        records.alert_records(spikes.spike_alerts(spikes.trailing_baseline(counts, 5))),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ------------------------------------------------------------ approximate and learned
+
+def approx_distinct_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.distinct_users_per_hour(events_of(spark, base_dir))
+
+
+def approx_pages_touched(spark: SparkSession, base_dir: str) -> DataFrame:
+    ev = change_events(spark, base_dir).filter(F.col("title").isNotNull())
+    staged = ev.select(F.to_date("event_time").alias("day"), site_key(F.col("server_name")).alias("site"), "title")
+    return approx.distinct_estimate(staged, ["day", "site"], "title", "pages_estimate")
+
+
+def approx_heavy_editors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.heavy_editors(events_of(spark, base_dir), 0.001)
+
+
+def approx_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    ev = change_events(spark, base_dir).filter(F.col("timestamp") > 0)
+    lags = ev.select("event_time", (F.unix_millis("event_time") - F.col("timestamp") * 1000).alias("lag_ms"))
+    return approx.lag_quantiles(lags)
+
+
+def event_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """About ``fraction`` of the canonical events, the same rows for the same seed."""
+    return approx.hashed_sample(events_of(spark, base_dir), ["partition", "offset"], fraction, seed)
+
+
+def bot_account_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """p_bot per account with at least 5 events, learned from the bot flag."""
+    return models.bot_scores(events_of(spark, base_dir)).select("user_key", "events", "p_bot")
+
+
+def activity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected per-minute events of each site by hour of day."""
+    return models.seasonal_activity(events_of(spark, base_dir))
