@@ -18,41 +18,40 @@ JSON_SPACE = " \t\r\n"
 _INT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def json_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it holds exactly one JSON object, else null.
+def _single_value(text: Column, opener: str, closer: str) -> Column:
+    """VARIANT of ``text`` when it holds exactly one JSON value that starts
+    with ``opener`` and ends with ``closer``, else null.
 
     ``try_parse_json`` stops at the end of the first value and ignores what
-    follows, so the text is parsed inside two different wrappers: as the only
-    element of an array and as the value of an object.  Content after the
-    object can close at most one of the two wrappers, so only a text that is a
-    single object followed by nothing but white space passes both.
+    follows, so the text is parsed as the only element of an array.  Trailing
+    content can then only pass by closing that array early with a "]"; texts
+    that contain a "]" are also parsed as the value of an object, which such
+    content cannot close as well.  Only a single value followed by nothing
+    but white space passes.
     """
     trimmed = F.btrim(text, F.lit(JSON_SPACE))
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    as_member_ok = F.when(
+        text.contains("]"), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    ).otherwise(F.lit(True))
     single = (
-        trimmed.startswith("{")
-        & trimmed.endswith("}")
+        trimmed.startswith(opener)
+        & trimmed.endswith(closer)
         & as_array.isNotNull()
         & F.try_variant_get(as_array, "$[1]", "variant").isNull()
-        & as_member.isNotNull()
+        & as_member_ok
     )
     return F.when(single, F.try_variant_get(as_array, "$[0]", "variant"))
 
 
+def json_object(text: Column) -> Column:
+    """VARIANT of ``text`` when it holds exactly one JSON object, else null."""
+    return _single_value(text, "{", "}")
+
+
 def json_array(text: Column) -> Column:
     """VARIANT of ``text`` when it holds exactly one JSON array, else null."""
-    trimmed = F.btrim(text, F.lit(JSON_SPACE))
-    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    single = (
-        trimmed.startswith("[")
-        & trimmed.endswith("]")
-        & as_array.isNotNull()
-        & F.try_variant_get(as_array, "$[1]", "variant").isNull()
-        & as_member.isNotNull()
-    )
-    return F.when(single, F.try_variant_get(as_array, "$[0]", "variant"))
+    return _single_value(text, "[", "]")
 
 
 def member(obj: Column, path: str) -> Column:

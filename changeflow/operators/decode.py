@@ -70,6 +70,22 @@ def _record_text(records: DataFrame) -> DataFrame:
     return records.withColumn("_text", F.when(F.is_valid_utf8(text), text))
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    A small table stored as one row group is read by one task, which would
+    then decode every record alone.  Such a scan is hash-partitioned on the
+    record key first, which the copy removal then reuses, so it costs no
+    extra shuffle of decoded rows.  Large scans keep their own splits.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= cores:
+        return records
+    return records.repartition(cores, *RECORD_KEY)
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per record: landed copies share (topic, partition, offset)."""
     return records.dropDuplicates(list(RECORD_KEY))
@@ -95,13 +111,13 @@ def change_events(records: DataFrame) -> DataFrame:
     Copies are removed before the reject filter so that the filter stays
     above the aggregate instead of being pushed into the decoding projection.
     """
-    decoded = distinct_records(decode_records(records).drop("excerpt"))
+    decoded = distinct_records(decode_records(spread(records)).drop("excerpt"))
     return decoded.filter(~F.col("_bad")).select("partition", "offset", "event_time", *EVENT_COLUMNS)
 
 
 def change_record_rejects(records: DataFrame, chars: int = 200) -> DataFrame:
     """Records that do not decode, each with an excerpt of its value."""
-    decoded = distinct_records(decode_records(records).select(*RECORD_KEY, "event_time", "excerpt", "_bad"))
+    decoded = distinct_records(decode_records(spread(records)).select(*RECORD_KEY, "event_time", "excerpt", "_bad"))
     return decoded.filter(F.col("_bad")).select("partition", "offset", "event_time", "excerpt")
 
 
@@ -115,13 +131,25 @@ def line_candidate(value: Column) -> Column:
     return F.when(value.startswith("data:"), stripped).otherwise(value)
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """As ``spread``, for raw lines (keyed by line_id)."""
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores, "line_id")
+
+
 def classify_lines(lines: DataFrame, with_meta: bool = False) -> DataFrame:
     """Every line with its candidate, decoded fields and outcome.
 
     outcome is "skipped" (empty, or the candidate does not start with "{"),
     "decoded" or "rejected".
     """
-    staged = lines.select("line_id", "conn_id", "received_at", line_candidate(F.col("value")).alias("candidate"))
+    staged = spread_lines(lines).select(
+        "line_id", "conn_id", "received_at", line_candidate(F.col("value")).alias("candidate")
+    )
     keep = ["line_id", "conn_id", "received_at", "candidate"]
     decoded = decode_text(staged, "candidate", keep, with_meta=with_meta)
     outcome = (

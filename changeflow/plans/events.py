@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import analytics, approx, decode, feed, lateness, models, ordered, records, spikes
 from changeflow.operators.normalize import normalize, site_key
+from changeflow.session import materialize
 from changeflow.sources.tables import read_table
 
 
@@ -28,6 +29,13 @@ def events_of(spark: SparkSession, base_dir: str, time_col: str = "record") -> D
     return normalize(change_events(spark, base_dir), time_col)
 
 
+def shared_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Canonical events computed once, for jobs that read them in several
+    branches (each branch prunes other columns, so Spark cannot share the
+    decoding between them on its own)."""
+    return materialize(events_of(spark, base_dir))
+
+
 # ------------------------------------------------------------ decoding
 
 def decode_change_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,7 +124,7 @@ def top_editors(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
 
 
 def daily_site_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.daily_site_summary(events_of(spark, base_dir))
+    return analytics.daily_site_summary(shared_events(spark, base_dir))
 
 
 def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,23 +155,23 @@ def spike_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ lateness and feed
 
 def late_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lateness.late_events(events_of(spark, base_dir), "1 minute", "10 seconds")
+    return lateness.late_events(shared_events(spark, base_dir), "1 minute", "10 seconds")
 
 
 def closed_edit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lateness.closed_edit_stats(events_of(spark, base_dir), "1 minute", "10 seconds")
+    return lateness.closed_edit_stats(shared_events(spark, base_dir), "1 minute", "10 seconds")
 
 
 def late_events_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
-    return lateness.late_events_by_site(events_of(spark, base_dir))
+    return lateness.late_events_by_site(shared_events(spark, base_dir))
 
 
 def throttled_feed(spark: SparkSession, base_dir: str, interval: str = "200 milliseconds") -> DataFrame:
-    return feed.throttle(events_of(spark, base_dir), interval)
+    return feed.throttle(shared_events(spark, base_dir), interval)
 
 
 def throttled_feed_by_site(spark: SparkSession, base_dir: str, interval: str = "200 milliseconds") -> DataFrame:
-    out = feed.throttle(events_of(spark, base_dir), interval, keys=("site",))
+    out = feed.throttle(shared_events(spark, base_dir), interval, keys=("site",))
     return out.select("site", "partition", "offset", "event_time")
 
 
@@ -202,7 +210,7 @@ def ingest_progress(spark: SparkSession, base_dir: str, every: int = 1000) -> Da
 
 def publish_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four analytics encoded as the keyed JSON records of their topics."""
-    ev = events_of(spark, base_dir)
+    ev = shared_events(spark, base_dir)
     counts = analytics.wiki_counts(ev, "1 minute")
     parts = [
         records.stats_records(analytics.edit_stats(ev, "1 minute")),
@@ -229,7 +237,7 @@ def approx_pages_touched(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_heavy_editors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx.heavy_editors(events_of(spark, base_dir), 0.001)
+    return approx.heavy_editors(shared_events(spark, base_dir), 0.001)
 
 
 def approx_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,9 +253,9 @@ def event_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, see
 
 def bot_account_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """p_bot per account with at least 5 events, learned from the bot flag."""
-    return models.bot_scores(events_of(spark, base_dir)).select("user_key", "events", "p_bot")
+    return models.bot_scores(shared_events(spark, base_dir)).select("user_key", "events", "p_bot")
 
 
 def activity_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expected per-minute events of each site by hour of day."""
-    return models.seasonal_activity(events_of(spark, base_dir))
+    return models.seasonal_activity(shared_events(spark, base_dir))

@@ -47,3 +47,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` below the checkpoint root."""
     return os.path.join(checkpoint_root(spark), "changeflow", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder, for jobs that read the same rows in several
+    branches.  The rows are persisted while the checkpoint is written, so the
+    plan runs once; a lost executor later re-reads the checkpoint files
+    instead of recomputing the lineage.  Without a checkpoint folder the
+    rows are only persisted.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+        return kept
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return cut
