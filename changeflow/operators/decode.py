@@ -105,20 +105,35 @@ def decode_records(records: DataFrame, with_meta: bool = False) -> DataFrame:
     return decode_text(staged, "_text", keep, with_meta=with_meta)
 
 
-def change_events(records: DataFrame) -> DataFrame:
-    """Decoded change events, one per distinct record, rejects left out.
+def decoded_events(records: DataFrame) -> DataFrame:
+    """Decoded change events of every record, rejects left out, landed copies
+    still present: topic, partition, offset, event_time and the event columns."""
+    decoded = decode_records(records).drop("excerpt").withColumn("_ok", ~F.col("_bad"))
+    return J.keep_where(decoded, "_ok").select("topic", "partition", "offset", "event_time", *EVENT_COLUMNS)
+
+
+def without_copies(df: DataFrame) -> DataFrame:
+    """Remove landed copies.
 
-    Copies are removed before the reject filter so that the filter stays
-    above the aggregate instead of being pushed into the decoding projection.
+    Copies are identical rows, so a ``distinct`` over the row removes them.
+    It is a hash aggregate (no sort) whose grouping includes the record key,
+    so a hash partitioning on the record key (``spread``) already satisfies
+    it and no further shuffle is planned.
     """
-    decoded = distinct_records(decode_records(spread(records)).drop("excerpt"))
-    return decoded.filter(~F.col("_bad")).select("partition", "offset", "event_time", *EVENT_COLUMNS)
+    return df.distinct()
+
+
+def change_events(records: DataFrame) -> DataFrame:
+    """Decoded change events, one per distinct record, rejects left out."""
+    out = without_copies(decoded_events(spread(records)))
+    return out.select("partition", "offset", "event_time", *EVENT_COLUMNS)
 
 
 def change_record_rejects(records: DataFrame, chars: int = 200) -> DataFrame:
     """Records that do not decode, each with an excerpt of its value."""
-    decoded = distinct_records(decode_records(spread(records)).select(*RECORD_KEY, "event_time", "excerpt", "_bad"))
-    return decoded.filter(F.col("_bad")).select("partition", "offset", "event_time", "excerpt")
+    decoded = decode_records(spread(records)).select(*RECORD_KEY, "event_time", "excerpt", "_bad")
+    rejects = J.keep_where(decoded, "_bad").drop("_bad")
+    return without_copies(rejects).select("partition", "offset", "event_time", "excerpt")
 
 
 # ---------------------------------------------------------------- raw lines

@@ -31,14 +31,14 @@ def edit_size(length_new, length_old):
     return F.abs(F.coalesce(length_new, F.lit(0)).cast("long") - F.coalesce(length_old, F.lit(0)).cast("long"))
 
 
-def normalize(events: DataFrame, time_col: str = "record") -> DataFrame:
+def normalize(events: DataFrame, time_col: str = "record", keep: tuple[str, ...] = ()) -> DataFrame:
     """Canonical events from decoded change events.
 
     ``time_col="record"`` windows on the record time (what a Kafka Streams
     style processor sees); ``"payload"`` uses the event's own ``timestamp`` in
     epoch seconds and drops events without a usable one (0, absent, or given
     in milliseconds).  Text is kept exactly: " Name", "name" and "Name" are
-    three users.
+    three users.  ``keep`` names extra input columns to carry along.
     """
     if time_col == "record":
         staged = events
@@ -48,6 +48,7 @@ def normalize(events: DataFrame, time_col: str = "record") -> DataFrame:
     else:
         raise ValueError(f"time_col must be 'record' or 'payload', not {time_col!r}")
     return staged.select(
+        *keep,
         "partition",
         "offset",
         "event_time",

@@ -25,8 +25,15 @@ def change_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def events_of(spark: SparkSession, base_dir: str, time_col: str = "record") -> DataFrame:
-    """Canonical events of the event topic."""
-    return normalize(change_events(spark, base_dir), time_col)
+    """Canonical events of the event topic.
+
+    Copies are removed after narrowing to the canonical columns, so the
+    copy-removal aggregate hashes a few small columns, not whole events.
+    """
+    use_utc(spark)
+    decoded = decode.decoded_events(decode.spread(read_table(spark, base_dir, "change_records")))
+    canonical = normalize(decoded, time_col, keep=("topic",))
+    return decode.without_copies(canonical).drop("topic")
 
 
 def shared_events(spark: SparkSession, base_dir: str) -> DataFrame:
