@@ -12,7 +12,8 @@ and stores become table jobs:
 * ``recent`` is a top-n (``TakeOrderedAndProject``), never a full sort.
 
 Result and snapshot tables hold one row per tick or window, so they grow with
-the covered time span only.
+the covered time span only; neighbouring rows are still found per day
+(``ordered.adjacent_row``), so no single task holds the whole history.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.feed import interval_micros
+from changeflow.operators.ordered import adjacent_row
+
+DAY_US = 86_400_000_000
 
 
 def _tick_floor(us: Column, every_us: int) -> Column:
@@ -47,9 +51,8 @@ def sample_and_hold(
     ``recorded_at``.
     """
     every_us = interval_micros(every)
-    t = F.unix_micros(time_col)
-    order = Window.orderBy(F.col(time_col), *[F.col(c) for c in tie_cols])
-    staged = results.withColumn("_t", t).withColumn("_next", F.lead("_t").over(order))
+    staged = results.withColumn("_t", F.unix_micros(time_col)).withColumn("_day", F.floor(F.col("_t") / DAY_US))
+    staged = adjacent_row(staged, [], "_day", ["_t", *tie_cols], "_t", "_next", direction="next").drop("_day")
     if until is None:
         end_all = staged.select((F.max("_t") + every_us).alias("u")).scalar()
     else:
@@ -62,6 +65,12 @@ def sample_and_hold(
     return out.withColumn("recorded_at", F.timestamp_micros("_tick")).drop("_t", "_next", "_tick")
 
 
+def _previous(snapshots: DataFrame, value: str, out: str) -> DataFrame:
+    """``value`` of the previous snapshot by (recorded_at, id), bucketed by day."""
+    staged = snapshots.withColumn("_day", F.floor(F.unix_micros("recorded_at") / DAY_US))
+    return adjacent_row(staged, [], "_day", ["recorded_at", "id"], value, out).drop("_day")
+
+
 def with_snapshot_id(df: DataFrame) -> DataFrame:
     """A 64-bit id, unique and rising with recorded_at (its epoch milliseconds)."""
     return df.withColumn("id", F.unix_millis("recorded_at"))
@@ -102,8 +111,7 @@ def repeats_previous(snapshots: DataFrame) -> DataFrame:
     """Snapshots whose window_start equals that of the snapshot before them
     (by recorded_at, then id), among rows with a window."""
     windows = snapshots.filter(F.col("window_start").isNotNull())
-    prev = F.lag("window_start").over(Window.orderBy("recorded_at", "id"))
-    staged = windows.withColumn("_prev", prev).filter(F.col("_prev") == F.col("window_start"))
+    staged = _previous(windows, "window_start", "_prev").filter(F.col("_prev") == F.col("window_start"))
     age = (F.unix_micros("recorded_at") - F.unix_micros("window_end")) / 1e6
     return staged.select("id", "recorded_at", "window_start", age.alias("age_seconds"))
 
@@ -112,8 +120,7 @@ def recording_gaps(snapshots: DataFrame, period: str, factor: float = 1.5) -> Da
     """Consecutive snapshots (by recorded_at, then id) further apart than
     ``factor`` periods."""
     limit = interval_micros(period) * factor
-    prev = F.lag("recorded_at").over(Window.orderBy("recorded_at", "id"))
-    staged = snapshots.withColumn("gap_start", prev).filter(F.col("gap_start").isNotNull())
+    staged = _previous(snapshots, "recorded_at", "gap_start").filter(F.col("gap_start").isNotNull())
     secs = (F.unix_micros("recorded_at") - F.unix_micros("gap_start")) / 1e6
     staged = staged.withColumn("seconds", secs).filter(F.col("seconds") * 1e6 > limit)
     return staged.select("gap_start", F.col("recorded_at").alias("gap_end"), "seconds")
@@ -139,8 +146,9 @@ def latest(writes: DataFrame, as_of: str, ttl: str = "5 minutes") -> DataFrame:
 
 def lapses(writes: DataFrame, ttl: str = "5 minutes") -> DataFrame:
     """Periods in which a metric's cached value has expired before the next write."""
-    nxt = F.lead("written_at").over(Window.partitionBy("metric").orderBy("written_at", "partition", "offset"))
-    staged = writes.withColumn("lapse_end", nxt).withColumn("lapse_start", F.col("written_at") + F.expr(f"INTERVAL {ttl}"))
+    staged = writes.withColumn("_day", F.floor(F.unix_micros("written_at") / DAY_US))
+    staged = adjacent_row(staged, ["metric"], "_day", ["written_at", "partition", "offset"], "written_at", "lapse_end", "next")
+    staged = staged.withColumn("lapse_start", F.col("written_at") + F.expr(f"INTERVAL {ttl}"))
     staged = staged.filter(F.col("lapse_end") > F.col("lapse_start"))
     secs = (F.unix_micros("lapse_end") - F.unix_micros("lapse_start")) / 1e6
     return staged.select("metric", "lapse_start", "lapse_end", secs.alias("seconds"))

@@ -70,3 +70,42 @@ def running_ordinal(df: DataFrame, keys: list[str], bucket: str, order: list[str
     staged = df.withColumn("_rn", F.row_number().over(within))
     joined = staged.join(carry, [*keys, bucket], "left")
     return joined.withColumn(out, (F.col("_before") + F.col("_rn")).cast("long")).drop("_rn", "_before")
+
+
+def adjacent_row(
+    df: DataFrame,
+    keys: list[str],
+    bucket: str,
+    order: list[str],
+    value: str,
+    out: str,
+    direction: str = "previous",
+) -> DataFrame:
+    """Add ``out`` = ``value`` of the previous (or next) row of the same
+    ``keys`` in ``order``; null at the ends.  ``bucket`` must not decrease
+    along ``order``.
+
+    Within a bucket this is ``lag``/``lead``; a bucket's first (last) row takes
+    the last (first) row of the nearest earlier (later) non-empty bucket,
+    carried through a one-row-per-bucket summary.
+    """
+    if direction not in ("previous", "next"):
+        raise ValueError("direction must be 'previous' or 'next'")
+    w = Window.partitionBy(*keys, bucket).orderBy(*order)
+    step = F.lag(value).over(w) if direction == "previous" else F.lead(value).over(w)
+    packed = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
+    edge = F.max(packed) if direction == "previous" else F.min(packed)
+    summary = df.groupBy(*keys, bucket).agg(edge.alias("_edge"))
+    if direction == "previous":
+        carry_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+        carry = F.last("_edge", ignorenulls=True).over(carry_w)
+    else:
+        carry_w = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(1, Window.unboundedFollowing)
+        carry = F.first("_edge", ignorenulls=True).over(carry_w)
+    carried = summary.select(*keys, bucket, carry["_v"].alias("_carry"))
+    staged = df.withColumn("_step", step).withColumn(
+        "_is_edge", (F.row_number().over(w) == 1) if direction == "previous" else F.lead(F.lit(1)).over(w).isNull()
+    )
+    joined = staged.join(carried, [*keys, bucket], "left")
+    result = F.when(F.col("_is_edge"), F.col("_carry")).otherwise(F.col("_step"))
+    return joined.withColumn(out, result).drop("_step", "_is_edge", "_carry")

@@ -160,3 +160,41 @@ def test_top_wikis_laws(spark, sf001):
         assert sum(r["percentage"] for r in rows) <= 100.0 + 1e-9
         exp = sorted(sites[w], key=lambda t: (-t[0], t[1].encode()))[:10]
         assert [(r["edits"], r["site"]) for r in sorted(rows, key=lambda r: r["rank"])] == exp
+
+
+def test_stats_snapshots_match_replay(spark, sf001):
+    from changeflow.plans import serving as S
+
+    res = S.stats_results(spark, sf001).collect()
+    res.sort(key=lambda r: (r["emitted_at"], r["partition"], r["offset"]))
+    us = [int(r["emitted_at"].timestamp() * 1_000_000) for r in res]
+    every = 60_000_000
+    first = -(-us[0] // every) * every
+    until = us[-1] + every
+    exp, j = {}, -1
+    for t in range(first, until, every):
+        while j + 1 < len(us) and us[j + 1] <= t:
+            j += 1
+        exp[t] = res[j]["total_edits"], res[j]["window_start"]
+    got = {int(r["recorded_at"].timestamp() * 1_000_000): (r["total_edits"], r["window_start"])
+           for r in S.stats_snapshots(spark, sf001).collect()}
+    assert got == exp
+
+
+def test_cache_lapses_match_replay(spark, sf001):
+    from changeflow.operators import results
+    from changeflow.plans import serving as S
+    from changeflow.sources.tables import read_table
+
+    writes = results.latest_writes(read_table(spark, sf001, "result_records")).collect()
+    per = {}
+    for w in writes:
+        per.setdefault(w["metric"], []).append((w["written_at"], w["partition"], w["offset"]))
+    exp = set()
+    for m, items in per.items():
+        items.sort()
+        for a, b in zip(items, items[1:]):
+            if b[0] > a[0] + dt.timedelta(minutes=5):
+                exp.add((m, a[0] + dt.timedelta(minutes=5), b[0]))
+    got = {(r["metric"], r["lapse_start"], r["lapse_end"]) for r in S.cache_lapses(spark, sf001).collect()}
+    assert got == exp
