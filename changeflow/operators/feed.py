@@ -1,29 +1,48 @@
 """Live feed thinning: pass an event only if at least ``interval`` of record
 time has passed since the last passed event.
 
-The rule is sequential, but two facts make it parallel:
+The rule is sequential; it is made parallel without ever putting more than
+one chunk of time into a task:
 
-* of events sharing one timestamp only the first (by partition, offset) can
-  pass, so each distinct timestamp leaves one candidate (combined map-side);
-* a gap of at least ``interval`` since the previous candidate always admits
-  the next one, so the candidates split into runs that fold independently.
-
-Runs are found with bucketed window functions (``ordered``).  The candidates
-are then hash-partitioned by (key, run), so no run straddles two partitions,
-sorted within each partition, and folded in one sequential pass per
-partition.
+1. Of events sharing a timestamp only the first (by partition, offset) can
+   pass, so each distinct timestamp leaves one candidate (combined map-side).
+2. A gap of at least ``interval`` since the previous candidate always admits
+   the next one, so candidates split into runs that are independent (found
+   with the bucketed window helpers of ``ordered``).
+3. A run is cut into chunks of ``CHUNK_INTERVALS`` intervals.  Whatever
+   happened before, the first event a chunk passes is one of its candidates
+   in its first interval, or its first candidate after that, or none.  For
+   each of these entry states the chunk's chain of passed candidates is
+   followed (vectorised with ``searchsorted``) to the entry state of the next
+   chunk: a transition table with a bounded number of rows per chunk.
+   Runs below a size limit skip this and are folded directly, one
+   sequential pass per run.
+4. The actual path through a run's chunks is resolved by pointer doubling:
+   round r knows the states of the first 2^r chunks of every run and the
+   2^r-step transitions, so log2(chunks per run) rounds of joins on the small
+   table suffice; each round is checkpointed to cut the lineage.  Runs that
+   fit in one chunk need no round at all.
+5. Each chunk expands its chosen chain into the passed events.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.operators.ordered import prior_running, prior_value
+from changeflow.operators.ordered import adjacent_row, prior_running, prior_value
 
+# Chunk length in intervals: a chunk's chain has at most this many + 1 steps.
+CHUNK_INTERVALS = 64
+# Candidates per bucket of the run-finding window functions.
 RUN_BUCKET_MICROS = 3_600_000_000
-
+# Chunks per bucket when finding a chunk's successor.
+CHUNK_BUCKET = 4096
+# Entry state meaning "the chunk passes nothing".
+NONE = int(np.iinfo(np.int64).min)
 
 _UNIT_MICROS = {
     "microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000,
@@ -37,46 +56,226 @@ def interval_micros(interval: str) -> int:
     return int(float(amount) * _UNIT_MICROS[unit.lower().rstrip("s")])
 
 
-def _fold(interval_us: int, keys: list[str]):
-    """Sequential throttle over one partition sorted by (keys, time), where
-    ``keys`` end with the run.
+def _chain_end(times: np.ndarray, start: np.ndarray, interval_us: int) -> np.ndarray:
+    """Index of the last candidate passed by chains starting at indexes
+    ``start`` of sorted ``times``; all chains advance together."""
+    idx = start.copy()
+    while len(idx):
+        nxt = np.searchsorted(times, times[idx] + interval_us, side="left")
+        live = nxt < len(times)
+        if not live.any():
+            break
+        idx = np.where(live, nxt, idx)
+    return idx
 
-    The state (last passed time, current key) carries across Arrow batches of
-    the partition; a new key starts afresh.
-    """
+
+def _transitions(keys: list[str], interval_us: int, chunk_us: int):
+    """Per chunk: every entry state and the next chunk's entry it leads to."""
+
+    def step(pdf: pd.DataFrame) -> pd.DataFrame:
+        own = pdf[pdf["_role"] == 0]
+        times = np.sort(own["_t"].to_numpy(dtype=np.int64))
+        run, chunk = int(pdf["_run"].iloc[0]), int(pdf["_chunk"].iloc[0])
+        head = int(np.searchsorted(times, run + chunk * chunk_us + interval_us, side="left"))
+        entries = np.arange(min(head + 1, len(times)))
+        thresholds = times[_chain_end(times, entries, interval_us)] + interval_us
+        offered = pdf[pdf["_role"] == 1]
+        if len(offered):
+            nxt_chunk = int(offered["_next_chunk"].iloc[0])
+            nxt = np.sort(offered["_t"].to_numpy(dtype=np.int64))
+            pos = np.searchsorted(nxt, thresholds, side="left")
+            targets = np.where(pos < len(nxt), nxt[np.minimum(pos, len(nxt) - 1)], NONE)
+            targets = np.append(targets, nxt[0])
+        else:
+            nxt_chunk = None
+            targets = np.full(len(entries) + 1, NONE, dtype=np.int64)
+        out = pd.DataFrame({
+            "_run": run,
+            "_chunk": chunk,
+            "_entry": np.append(times[entries], NONE),
+            "_to_chunk": pd.array([nxt_chunk] * (len(entries) + 1), dtype="Int64"),
+            "_to_entry": targets,
+        })
+        for k in keys:
+            out[k] = pdf[k].iloc[0]
+        return out
+
+    return step
+
+
+def _expand(keys: list[str], interval_us: int):
+    """Per chunk: the candidates passed from the chosen entry state."""
+
+    def expand(pdf: pd.DataFrame) -> pd.DataFrame:
+        entry = int(pdf["_chosen"].iloc[0])
+        pdf = pdf.sort_values("_t")
+        times = pdf["_t"].to_numpy(dtype=np.int64)
+        keep = np.zeros(len(times), dtype=bool)
+        if entry != NONE:
+            i = int(np.searchsorted(times, entry, side="left"))
+            while i < len(times):
+                keep[i] = True
+                i = int(np.searchsorted(times, times[i] + interval_us, side="left"))
+        return pdf.loc[keep, [*keys, "partition", "offset", "event_time"]]
+
+    return expand
+
+
+def _groups(batches, cols: list[str]):
+    """Consecutive groups of equal ``cols`` from sorted Arrow batches; a group
+    that runs over a batch boundary is carried into the next batch."""
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        keys = pdf[cols]
+        ids = (keys != keys.shift()).any(axis=1).cumsum()
+        last = ids.iloc[-1]
+        done = ids != last
+        for _, g in pdf[done].groupby(ids[done], sort=False):
+            yield g
+        carry = pdf[~done]
+    if carry is not None and not carry.empty:
+        yield carry
+
+
+def _per_chunk(df: DataFrame, cols: list[str], order: list[str], fn, schema) -> DataFrame:
+    """Apply ``fn`` to each chunk group: the rows are hash-partitioned by chunk
+    and sorted, and each task walks its groups in one pass."""
+
+    def run(batches):
+        for g in _groups(batches, cols):
+            out = fn(g)
+            if len(out):
+                yield out
+
+    return df.repartition(*cols).sortWithinPartitions(*cols, *order).mapInPandas(run, schema)
+
+
+def _candidates(events: DataFrame, keys: list[str], interval_us: int, chunk_us: int) -> DataFrame:
+    """One candidate per distinct timestamp, with its run and chunk."""
+    first = events.groupBy(*keys, "event_time").agg(F.min(F.struct("partition", "offset")).alias("_first"))
+    cand = first.select(
+        *keys, "event_time", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"),
+        F.unix_micros("event_time").alias("_t"),
+    ).withColumn("_bucket", F.floor(F.col("_t") / RUN_BUCKET_MICROS))
+    cand = prior_value(cand, keys, "_bucket", ["_t"], "_t", "_prev")
+    starts = F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= interval_us), F.col("_t"))
+    cand = prior_running(cand.withColumn("_start", starts), keys, "_bucket", ["_t"], "_start", "_run", inclusive=True)
+    chunk = F.floor((F.col("_t") - F.col("_run")) / chunk_us).cast("long")
+    return cand.select(*keys, "partition", "offset", "event_time", "_t", "_run", chunk.alias("_chunk"))
+
+
+def _fold(interval_us: int, cols: list[str]):
+    """Sequential throttle over a partition sorted by (cols, time); a change
+    of ``cols`` (which end with the run) starts afresh.  The state carries
+    across the partition's Arrow batches."""
 
     def fold(batches):
         last, last_key = None, None
         for pdf in batches:
             times = pdf["_t"].tolist()
-            key_rows = list(zip(*[pdf[k].tolist() for k in keys])) if keys else [()] * len(times)
+            key_rows = list(zip(*[pdf[k].tolist() for k in cols]))
             keep = [False] * len(times)
             for i, t in enumerate(times):
-                if key_rows[i] != last_key or last is None or t >= last + interval_us:
+                if key_rows[i] != last_key or t >= last + interval_us:
                     keep[i] = True
                     last, last_key = t, key_rows[i]
-            yield pdf.loc[keep].drop(columns=["_t", "_run"])
+            yield pdf.loc[keep, [c for c in pdf.columns if not c.startswith("_")]]
 
     return fold
 
 
-def throttle(events: DataFrame, interval: str = "200 milliseconds", keys: tuple[str, ...] = ()) -> DataFrame:
+def _short_runs(cand: DataFrame, keys: list[str], interval_us: int, out_fields) -> DataFrame:
+    """Runs below the long-run size: each is folded in one sequential pass
+    inside the task that holds it (hash-partitioned by run, then sorted)."""
+    runs = [*keys, "_run"]
+    staged = cand.select(*keys, "partition", "offset", "event_time", "_t", "_run")
+    ordered = staged.repartition(*runs).sortWithinPartitions(*runs, "_t")
+    return ordered.mapInPandas(_fold(interval_us, runs), T.StructType(out_fields))
+
+
+def throttle(
+    events: DataFrame, interval: str = "200 milliseconds", keys: tuple[str, ...] = (), long_run: int = 1 << 20
+) -> DataFrame:
     """Events passed by the throttle, in (event_time, partition, offset) order
-    within each key: partition, offset, event_time (and ``keys``)."""
+    within each key: ``keys``, partition, offset, event_time.
+
+    Runs of fewer than ``long_run`` candidates are folded directly; longer
+    runs (a dense feed without a single idle interval) go through the chunked
+    path, so no task ever holds more than ``long_run`` candidates or one chunk.
+    """
+    from changeflow.session import materialize
+
     keys = list(keys)
+    runs = [*keys, "_run"]
     interval_us = interval_micros(interval)
-    first = events.groupBy(*keys, "event_time").agg(
-        F.min(F.struct("partition", "offset")).alias("_first")
+    chunk_us = interval_us * CHUNK_INTERVALS
+    cand = _candidates(events, keys, interval_us, chunk_us)
+    key_fields = [f for f in cand.schema.fields if f.name in keys]
+    out_fields = [*key_fields, *[f for f in cand.schema.fields if f.name in ("partition", "offset", "event_time")]]
+    sizes = cand.groupBy(*runs).agg(F.count(F.lit(1)).alias("_n"))
+    long_runs = sizes.filter(F.col("_n") >= long_run).select(*runs)
+    if long_runs.isEmpty():
+        return _short_runs(cand, keys, interval_us, out_fields)
+    cand = materialize(cand)
+    short = _short_runs(cand.join(long_runs, runs, "left_anti"), keys, interval_us, out_fields)
+    return short.unionByName(_long_runs(cand.join(long_runs, runs, "left_semi"), keys, interval_us, chunk_us, out_fields))
+
+
+def _long_runs(cand: DataFrame, keys: list[str], interval_us: int, chunk_us: int, out_fields) -> DataFrame:
+    """Long runs, chunked and resolved by pointer doubling."""
+    from changeflow.session import materialize
+
+    runs = [*keys, "_run"]
+
+    # Non-empty chunks of each run and each chunk's successor in the run.
+    chunks = cand.groupBy(*runs, "_chunk").agg(F.min("_t").alias("_first_t"))
+    chunks = chunks.withColumn("_cb", F.floor(F.col("_chunk") / CHUNK_BUCKET))
+    chunks = adjacent_row(chunks, runs, "_cb", ["_chunk"], "_chunk", "_next_chunk", "next").drop("_cb")
+
+    # Each chunk's possible entry candidates, offered to the chunk before it.
+    chunk_start = F.col("_run") + F.col("_chunk") * chunk_us
+    head = cand.filter(F.col("_t") < chunk_start + interval_us).select(*runs, "_chunk", "_t")
+    after = cand.filter(F.col("_t") >= chunk_start + interval_us).groupBy(*runs, "_chunk").agg(F.min("_t").alias("_t"))
+    predecessors = chunks.filter(F.col("_next_chunk").isNotNull()).select(
+        *runs, F.col("_next_chunk").alias("_chunk"), F.col("_chunk").alias("_from")
     )
-    cand = first.select(
-        *keys, "event_time", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"),
-        F.unix_micros("event_time").alias("_t"),
-    ).withColumn("_bucket", F.floor(F.col("_t") / RUN_BUCKET_MICROS))
-    cand = prior_value(cand, keys, "_bucket", ["_t"], "_t", "_prev")
-    starts = F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= interval_us), F.col("_t"))
-    cand = cand.withColumn("_start", starts)
-    cand = prior_running(cand, keys, "_bucket", ["_t"], "_start", "_run", inclusive=True)
-    staged = cand.select(*keys, "partition", "offset", "event_time", "_t", "_run")
-    fields = [f for f in staged.schema.fields if f.name not in ("_t", "_run")]
-    ordered = staged.repartition(*keys, "_run").sortWithinPartitions(*keys, "_run", "_t")
-    return ordered.mapInPandas(_fold(interval_us, [*keys, "_run"]), T.StructType(fields))
+    offered = head.unionByName(after).join(predecessors, [*runs, "_chunk"]).select(
+        *runs, F.col("_from").alias("_chunk"), "_t", F.col("_chunk").alias("_next_chunk"), F.lit(1).alias("_role")
+    )
+    own = cand.select(*runs, "_chunk", "_t", F.lit(None).cast("long").alias("_next_chunk"), F.lit(0).alias("_role"))
+    key_fields = [f for f in cand.schema.fields if f.name in keys]
+    trans_schema = T.StructType([
+        T.StructField("_run", T.LongType()), T.StructField("_chunk", T.LongType()),
+        T.StructField("_entry", T.LongType()), T.StructField("_to_chunk", T.LongType()),
+        T.StructField("_to_entry", T.LongType()), *key_fields,
+    ])
+    jump = _per_chunk(
+        own.unionByName(offered), [*runs, "_chunk"], ["_role", "_t"], _transitions(keys, interval_us, chunk_us), trans_schema
+    )
+    jump = materialize(jump.filter(F.col("_to_chunk").isNotNull()))
+
+    # Pointer doubling over the chunks of each run; a run starts fresh.
+    known = materialize(chunks.filter(F.col("_chunk") == 0).select(*runs, "_chunk", F.col("_first_t").alias("_entry")))
+    while not jump.isEmpty():
+        reached = known.join(jump, [*runs, "_chunk", "_entry"]).select(
+            *runs, F.col("_to_chunk").alias("_chunk"), F.col("_to_entry").alias("_entry")
+        )
+        fresh = reached.join(known, [*runs, "_chunk"], "left_anti")
+        if fresh.isEmpty():
+            break
+        known = materialize(known.unionByName(fresh))
+        again = jump.select(
+            *runs, F.col("_chunk").alias("_to_chunk"), F.col("_entry").alias("_to_entry"),
+            F.col("_to_chunk").alias("_c2"), F.col("_to_entry").alias("_e2"),
+        )
+        jump = materialize(jump.join(again, [*runs, "_to_chunk", "_to_entry"]).select(
+            *runs, "_chunk", "_entry", F.col("_c2").alias("_to_chunk"), F.col("_e2").alias("_to_entry")
+        ))
+
+    chosen = known.select(*runs, "_chunk", F.col("_entry").alias("_chosen"))
+    staged = cand.join(chosen, [*runs, "_chunk"])
+    return _per_chunk(staged, [*runs, "_chunk"], ["_t"], _expand(keys, interval_us), T.StructType(out_fields))

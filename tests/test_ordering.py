@@ -19,7 +19,7 @@ def _events(spark, rows):
     return spark.createDataFrame(
         [(p, o, float(s), site, "u", False, "edit", 0) for p, o, s, site in rows],
         "partition int, offset long, secs double, site string, user_key string, bot boolean, type string, size long",
-    ).selectExpr("partition", "offset", "timestamp_micros(cast(secs * 1000000 as long)) as event_time",
+    ).selectExpr("partition", "offset", "timestamp_micros(cast(round(secs * 1000000) as long)) as event_time",
                  "site", "user_key", "bot", "type", "size")
 
 
@@ -63,6 +63,8 @@ def test_throttle_long_interval(spark, sf001):
     exp = {(rows[i]["partition"], rows[i]["offset"]) for i in throttle(us, 300_000_000)}
     got = {(r["partition"], r["offset"]) for r in feed.throttle(ev, "5 minutes").collect()}
     assert got == exp
+    chunked = {(r["partition"], r["offset"]) for r in feed.throttle(ev, "5 minutes", long_run=50).collect()}
+    assert chunked == exp
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -198,3 +200,32 @@ def test_cache_lapses_match_replay(spark, sf001):
                 exp.add((m, a[0] + dt.timedelta(minutes=5), b[0]))
     got = {(r["metric"], r["lapse_start"], r["lapse_end"]) for r in S.cache_lapses(spark, sf001).collect()}
     assert got == exp
+
+
+def test_throttle_dense_run_spans_chunks(spark):
+    # Made-up dense traffic: an event every 1-7 ms for 90 s, with repeated
+    # timestamps across partitions, so one run covers several chunks.
+    rng = random.Random(3)
+    rows, t, off = [], 0, 0
+    while t < 90_000:
+        for p in range(rng.choice([1, 1, 2])):
+            rows.append((p, off, t / 1000, "s%d" % rng.randint(0, 2)))
+            off += 1
+        t += rng.randint(1, 7)
+    ev = _events(spark, rows)
+    ordered = sorted(rows, key=lambda r: (round(r[2] * 1000), r[0], r[1]))
+    us = [round(r[2] * 1000) * 1000 for r in ordered]
+    exp = {(ordered[i][0], ordered[i][1]) for i in throttle(us, 200_000)}
+    got = {(r["partition"], r["offset"]) for r in feed.throttle(ev, "200 milliseconds", long_run=100).collect()}
+    assert got == exp
+    assert got == {(r["partition"], r["offset"]) for r in feed.throttle(ev, "200 milliseconds").collect()}
+    per_site = {}
+    for r in ordered:
+        per_site.setdefault(r[3], []).append(r)
+    exp_site = set()
+    for items in per_site.values():
+        ts = [round(r[2] * 1000) * 1000 for r in items]
+        exp_site |= {(items[i][0], items[i][1]) for i in throttle(ts, 200_000)}
+    got_site = {(r["partition"], r["offset"]) for r in
+                feed.throttle(ev, "200 milliseconds", keys=("site",), long_run=100).collect()}
+    assert got_site == exp_site
