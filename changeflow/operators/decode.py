@@ -86,11 +86,6 @@ def spread(records: DataFrame) -> DataFrame:
     return records.repartition(cores, *RECORD_KEY)
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record: landed copies share (topic, partition, offset)."""
-    return records.dropDuplicates(list(RECORD_KEY))
-
-
 def decode_records(records: DataFrame, with_meta: bool = False) -> DataFrame:
     """Decode every record of the event topic (copies not yet removed).
 

@@ -6,7 +6,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.operators import lateness
 from changeflow.plans import events as E
 from changeflow.plans import serving as S
 from changeflow.sources.tables import read_table, read_table_stream
