@@ -55,16 +55,31 @@ def stream_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def start_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Start the four live analytics on the event topic, each with its own
-    watermark, checkpoint and sink, run them to the end of the input, and
-    report the rows each one wrote."""
+    """Decode the event topic once into a decoded-events table, then run the
+    four live analytics as separate streams over that table, each with its
+    own watermark, checkpoint and sink; report the rows each one wrote.
+
+    Here every query runs to the end of the landed input in turn; in a live
+    deployment the same queries run side by side on a processing-time
+    trigger, the analytics picking up each decoded micro-batch as it lands.
+    """
+    root = work_dirs(spark, "start_analytics")
+    decoded_dirs = {**root, "checkpoint": f"{root['root']}/decode/checkpoint", "sink": f"{root['root']}/decode/sink"}
+    jobs.stream_decode(_records(spark, base_dir, "change_records"), decoded_dirs)
+    table = f"{decoded_dirs['sink']}/events"
     runs = {
-        "edit_stats": stream_edit_stats,
-        "top_wikis": stream_top_wikis,
-        "bot_ratio": stream_bot_ratio,
-        "spike_alerts": stream_spike_alerts,
+        "edit_stats": jobs.stream_edit_stats,
+        "top_wikis": jobs.stream_top_wikis,
+        "bot_ratio": jobs.stream_bot_ratio,
+        "spike_alerts": jobs.stream_spike_alerts,
     }
-    parts = [fn(spark, base_dir).select(F.lit(name).alias("analytic"), F.col("window_start")) for name, fn in runs.items()]
+    parts = []
+    for name, job in runs.items():
+        dirs = {"root": f"{root['root']}/{name}", "checkpoint": f"{root['root']}/{name}/checkpoint",
+                "sink": f"{root['root']}/{name}/sink"}
+        decoded = spark.readStream.schema(jobs.EVENT_SCHEMA).parquet(table)
+        out = job(decoded, dirs)
+        parts.append(out.select(F.lit(name).alias("analytic"), F.col("window_start")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -44,6 +44,16 @@ def events_stream(records: DataFrame) -> DataFrame:
     return normalize(good, "record")
 
 
+def as_events(source: DataFrame) -> DataFrame:
+    """Canonical events from a stream of landed records (``value`` column), of
+    decoded events (a decoded-events table) or of canonical events."""
+    if "value" in source.columns:
+        return events_stream(source)
+    if "site" in source.columns:
+        return source
+    return normalize(source, "record")
+
+
 def _distinct_in_window(ev: DataFrame, size: str, grace: str, cols: list[str]) -> DataFrame:
     """One row per (window, record): landed copies collapse inside the window state."""
     staged = ev.withWatermark("event_time", grace)
@@ -103,7 +113,7 @@ def stream_ingest(lines: DataFrame, dirs: dict[str, str]) -> DataFrame:
 def stream_edit_stats(records: DataFrame, dirs: dict[str, str], window: str = "1 minute", grace: str = "10 seconds") -> DataFrame:
     """Live edit stats: each window emitted once, after window end + grace."""
     spark = records.sparkSession
-    ev = events_stream(records)
+    ev = as_events(records)
     per_record = _distinct_in_window(ev, window, grace, ["user_key", "size"])
     per_user = per_record.groupBy(F.window("w", window).alias("w"), "user_key").agg(
         F.count(F.lit(1)).alias("n"), F.sum("size").alias("s")
@@ -125,7 +135,7 @@ def stream_top_wikis(
 ) -> DataFrame:
     """Live top sites per window with shares, emitted once per closed window."""
     spark = records.sparkSession
-    ev = events_stream(records)
+    ev = as_events(records)
     per_record = _distinct_in_window(ev, window, grace, ["site"])
     counts = per_record.groupBy(F.window("w", window).alias("w"), "site").agg(F.count(F.lit(1)).alias("edits"))
     lists = counts.groupBy(F.window("w", window).alias("w")).agg(
@@ -147,7 +157,7 @@ def stream_top_wikis(
 def stream_bot_ratio(records: DataFrame, dirs: dict[str, str], window: str = "5 minutes", grace: str = "30 seconds") -> DataFrame:
     """Live bot ratio per window, emitted once after the grace period."""
     spark = records.sparkSession
-    ev = events_stream(records)
+    ev = as_events(records)
     per_record = _distinct_in_window(ev, window, grace, ["bot"])
     agg = per_record.groupBy(F.window("w", window).alias("w")).agg(
         F.count_if(F.col("bot")).alias("bot_edits"), F.count_if(~F.col("bot")).alias("human_edits")
@@ -173,7 +183,7 @@ def stream_spike_alerts(
     trailing baseline, whose last ``history_rows`` counts are kept per site in
     a versioned state table."""
     spark = records.sparkSession
-    ev = events_stream(records)
+    ev = as_events(records)
     per_record = _distinct_in_window(ev, "1 minute", grace, ["site"])
     counts = per_record.groupBy(F.window("w", "1 minute").alias("w"), "site").agg(F.count(F.lit(1)).alias("edits"))
     counts = counts.select("site", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "edits")
@@ -201,7 +211,7 @@ def stream_feed(records: DataFrame, dirs: dict[str, str], interval: str = "200 m
     least ``interval`` after the last passed one; the last passed time is the
     state carried between batches."""
     spark = records.sparkSession
-    ev = events_stream(records)
+    ev = as_events(records)
     interval_us = feed.interval_micros(interval)
     state = BatchVersions(f"{dirs['root']}/state")
     passed = BatchVersions(dirs["sink"])

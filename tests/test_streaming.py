@@ -98,3 +98,13 @@ def test_stream_latest_values_equal_batch(spark, sf001, chunked):
 def test_stream_ingest_equals_batch(spark, sf001, chunked):
     out = jobs.stream_ingest(_stream(spark, chunked, "sse_lines"), work_dirs(spark, "t_ingest"))
     assert _rows(out, ["line_id", "key", "value"]) == _rows(E.ingest_change_stream(spark, sf001), ["line_id", "key", "value"])
+
+
+def test_start_analytics_decodes_once_and_feeds_four_streams(spark, sf001):
+    from changeflow.plans import streams
+
+    out = {r["analytic"]: r["rows"] for r in streams.start_analytics(spark, sf001).collect()}
+    assert set(out) == {"edit_stats", "top_wikis", "bot_ratio", "spike_alerts"}
+    closed = E.closed_edit_stats(spark, sf001).count()
+    assert closed <= out["edit_stats"] <= E.edit_stats(spark, sf001).count()
+    assert out["spike_alerts"] > 0
