@@ -216,6 +216,9 @@ def throttle(
     cand = _candidates(events, keys, interval_us, chunk_us)
     key_fields = [f for f in cand.schema.fields if f.name in keys]
     out_fields = [*key_fields, *[f for f in cand.schema.fields if f.name in ("partition", "offset", "event_time")]]
+    if events.count() < long_run:
+        # Fewer events than a long run has candidates: every run is short.
+        return _short_runs(cand, keys, interval_us, out_fields)
     sizes = cand.groupBy(*runs).agg(F.count(F.lit(1)).alias("_n"))
     long_runs = sizes.filter(F.col("_n") >= long_run).select(*runs)
     if long_runs.isEmpty():
