@@ -3,9 +3,9 @@
 The baseline of a (site, window) row is the mean count of that site's
 previous ``history`` rows, i.e. its previous active windows; empty windows are
 not rows and are skipped, and spike windows enter later baselines like any
-other.  The window function is partitioned by site over per-window counts, so
-a partition holds at most one row per window of the covered time span no
-matter how many events a hot site produces.
+other.  The window function is partitioned by (site, day) over per-window
+counts, so a partition holds at most one day of a site's windows no matter
+how many events a hot site produces or how long the history is.
 """
 
 from __future__ import annotations
@@ -18,12 +18,33 @@ from changeflow.functions.formatting import one_decimal, uuid_from
 EM_DASH = "—"
 
 
-def trailing_baseline(counts: DataFrame, history: int = 5) -> DataFrame:
-    """Add ``baseline`` (0.0 without history) and ``prior`` (rows averaged)."""
-    trailing = Window.partitionBy("site").orderBy("window_start").rowsBetween(-history, -1)
-    return counts.withColumn("baseline", F.coalesce(F.avg("edits").over(trailing), F.lit(0.0))).withColumn(
+def trailing_baseline(counts: DataFrame, history: int = 5, bucket_seconds: int = 86_400) -> DataFrame:
+    """Add ``baseline`` (0.0 without history) and ``prior`` (rows averaged).
+
+    The window runs per (site, day) bucket, so a partition holds at most one
+    bucket of a site's windows however long the history is.  The previous
+    ``history`` rows of a bucket's first rows lie within the previous
+    ``history`` non-empty buckets, so each bucket's last ``history`` rows are
+    carried forward through a per-site window over the small per-bucket
+    table and prepended before the trailing average.
+    """
+    staged = counts.withColumn("_b", F.floor(F.unix_seconds("window_start") / bucket_seconds))
+    last_rows = F.slice(F.sort_array(F.collect_list(F.struct("window_start", "edits")), asc=False), 1, history)
+    tails = staged.groupBy("site", "_b").agg(last_rows.alias("_tail"))
+    before = Window.partitionBy("site").orderBy("_b").rowsBetween(-history, -1)
+    carried = tails.select(
+        "site", "_b", F.slice(F.sort_array(F.flatten(F.collect_list("_tail").over(before)), asc=False), 1, history).alias("_c")
+    )
+    carry_rows = carried.select("site", "_b", F.explode("_c").alias("_r")).select(
+        "site", "_b", F.col("_r.window_start").alias("window_start"), F.col("_r.edits").alias("edits"),
+        F.lit(True).alias("_carried"),
+    )
+    both = staged.withColumn("_carried", F.lit(False)).unionByName(carry_rows, allowMissingColumns=True)
+    trailing = Window.partitionBy("site", "_b").orderBy("window_start").rowsBetween(-history, -1)
+    out = both.withColumn("baseline", F.coalesce(F.avg("edits").over(trailing), F.lit(0.0))).withColumn(
         "prior", F.count("edits").over(trailing).cast("int")
     )
+    return out.filter(~F.col("_carried")).drop("_b", "_carried")
 
 
 def spike_alerts(

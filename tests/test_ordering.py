@@ -120,7 +120,8 @@ def _counts(spark, per_site):
                          "timestamp_seconds(minute * 60 + 60) as window_end", "edits")
 
 
-def test_spike_fixtures(spark):
+@pytest.mark.parametrize("bucket_seconds", [86_400, 120, 60])
+def test_spike_fixtures(spark, bucket_seconds):
     counts = _counts(spark, {
         "a": list(enumerate([2, 2, 2, 2, 2, 5, 7, 30])),
         "b": [(0, 2), (1, 8)],
@@ -128,7 +129,7 @@ def test_spike_fixtures(spark):
         "d": [(0, 2), (11, 9)],
     })
     alerts = {(r["site"], int(r["window_start"].timestamp() // 60)): r for r in
-              spikes.spike_alerts(spikes.trailing_baseline(counts)).collect()}
+              spikes.spike_alerts(spikes.trailing_baseline(counts, bucket_seconds=bucket_seconds)).collect()}
     assert set(alerts) == {("a", 6), ("a", 7), ("b", 1), ("d", 11)}
     assert alerts[("a", 6)]["severity"] == "WARNING" and alerts[("a", 6)]["baseline"] == pytest.approx(2.6)
     assert alerts[("a", 7)]["severity"] == "CRITICAL" and alerts[("a", 7)]["baseline"] == pytest.approx(3.6)
