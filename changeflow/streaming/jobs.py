@@ -13,7 +13,9 @@ differs is only what a stream requires:
   jobs in versioned tables (``runner.BatchVersions``).
 
 Every job takes a streaming DataFrame of landed records or lines plus its
-work folders, runs to the end of the input and returns what it wrote.
+work folders, runs to the end of the input and returns what it wrote; with
+``live`` (a trigger interval) it instead starts continuously and returns the
+running query.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from changeflow.functions import json_fields as J
 from changeflow.operators import decode, feed, history, records, results, spikes
 from changeflow.operators.analytics import ratio_percent, window_minutes
 from changeflow.operators.normalize import normalize
-from changeflow.streaming.runner import BatchVersions, batch_ids, run_until_done
+from changeflow.streaming.runner import BatchVersions, batch_ids, run
 
 EVENT_SCHEMA = (
     "partition int, offset long, event_time timestamp, id string, type string, wiki string, title string, "
@@ -64,7 +66,7 @@ def _distinct_in_window(ev: DataFrame, size: str, grace: str, cols: list[str]) -
 
 # ------------------------------------------------------------ decode and ingest
 
-def stream_decode(records: DataFrame, dirs: dict[str, str], dedup_delay: str = "1 hour") -> DataFrame:
+def stream_decode(records: DataFrame, dirs: dict[str, str], dedup_delay: str = "1 hour", live: str | None = None):
     """Continuously decode the event topic into an events table and a reject
     table (``dirs['sink']/events`` and ``/rejects``).
 
@@ -84,11 +86,11 @@ def stream_decode(records: DataFrame, dirs: dict[str, str], dedup_delay: str = "
         out_rejects.write(J.keep_where(batch, "_bad").select("partition", "offset", "event_time", "excerpt"), batch_id)
         batch.unpersist()
 
-    run_until_done(unique.writeStream.foreachBatch(write), dirs["checkpoint"])
-    return out_events.read_all(spark, EVENT_SCHEMA)
+    return run(unique.writeStream.foreachBatch(write), dirs["checkpoint"], live,
+               lambda: out_events.read_all(spark, EVENT_SCHEMA))
 
 
-def stream_ingest(lines: DataFrame, dirs: dict[str, str]) -> DataFrame:
+def stream_ingest(lines: DataFrame, dirs: dict[str, str], live: str | None = None):
     """The ingest job on a raw line stream: decoded lines published as keyed
     records (``/events``), rejected lines quarantined with excerpts (``/rejects``)."""
     spark = lines.sparkSession
@@ -104,13 +106,15 @@ def stream_ingest(lines: DataFrame, dirs: dict[str, str]) -> DataFrame:
         quarantine.write(bad.select("line_id", "conn_id", F.substring("candidate", 1, 200).alias("excerpt")), batch_id)
         batch.unpersist()
 
-    run_until_done(classified.writeStream.foreachBatch(write), dirs["checkpoint"])
-    return out.read_all(spark, "line_id long, key string, value string")
+    return run(classified.writeStream.foreachBatch(write), dirs["checkpoint"], live,
+               lambda: out.read_all(spark, "line_id long, key string, value string"))
 
 
 # ------------------------------------------------------------ windowed analytics
 
-def stream_edit_stats(records: DataFrame, dirs: dict[str, str], window: str = "1 minute", grace: str = "10 seconds") -> DataFrame:
+def stream_edit_stats(
+    records: DataFrame, dirs: dict[str, str], window: str = "1 minute", grace: str = "10 seconds", live: str | None = None
+):
     """Live edit stats: each window emitted once, after window end + grace."""
     spark = records.sparkSession
     ev = as_events(records)
@@ -126,13 +130,14 @@ def stream_edit_stats(records: DataFrame, dirs: dict[str, str], window: str = "1
         (F.col("_size") / F.col("total_edits")).alias("avg_edit_size"),
         (F.col("total_edits") / window_minutes(F.col("w.start"), F.col("w.end"))).alias("edits_per_minute"),
     )
-    run_until_done(out.writeStream.format("parquet").option("path", dirs["sink"]).outputMode("append"), dirs["checkpoint"])
-    return spark.read.parquet(dirs["sink"])
+    writer = out.writeStream.format("parquet").option("path", dirs["sink"]).outputMode("append")
+    return run(writer, dirs["checkpoint"], live, lambda: spark.read.parquet(dirs["sink"]))
 
 
 def stream_top_wikis(
-    records: DataFrame, dirs: dict[str, str], window: str = "1 minute", grace: str = "10 seconds", n: int = 10
-) -> DataFrame:
+    records: DataFrame, dirs: dict[str, str], window: str = "1 minute", grace: str = "10 seconds", n: int = 10,
+    live: str | None = None,
+):
     """Live top sites per window with shares, emitted once per closed window."""
     spark = records.sparkSession
     ev = as_events(records)
@@ -150,11 +155,13 @@ def stream_top_wikis(
         "window_start", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_e.site").alias("site"),
         (-F.col("_e.neg")).alias("edits"), ratio_percent(-F.col("_e.neg"), F.col("_total")).alias("percentage"),
     )
-    run_until_done(out.writeStream.format("parquet").option("path", dirs["sink"]).outputMode("append"), dirs["checkpoint"])
-    return spark.read.parquet(dirs["sink"])
+    writer = out.writeStream.format("parquet").option("path", dirs["sink"]).outputMode("append")
+    return run(writer, dirs["checkpoint"], live, lambda: spark.read.parquet(dirs["sink"]))
 
 
-def stream_bot_ratio(records: DataFrame, dirs: dict[str, str], window: str = "5 minutes", grace: str = "30 seconds") -> DataFrame:
+def stream_bot_ratio(
+    records: DataFrame, dirs: dict[str, str], window: str = "5 minutes", grace: str = "30 seconds", live: str | None = None
+):
     """Live bot ratio per window, emitted once after the grace period."""
     spark = records.sparkSession
     ev = as_events(records)
@@ -166,8 +173,8 @@ def stream_bot_ratio(records: DataFrame, dirs: dict[str, str], window: str = "5
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "bot_edits", "human_edits",
         ratio_percent(F.col("bot_edits"), F.col("bot_edits") + F.col("human_edits")).alias("bot_percentage"),
     )
-    run_until_done(out.writeStream.format("parquet").option("path", dirs["sink"]).outputMode("append"), dirs["checkpoint"])
-    return spark.read.parquet(dirs["sink"])
+    writer = out.writeStream.format("parquet").option("path", dirs["sink"]).outputMode("append")
+    return run(writer, dirs["checkpoint"], live, lambda: spark.read.parquet(dirs["sink"]))
 
 
 # ------------------------------------------------------------ state across windows
@@ -177,8 +184,8 @@ COUNT_SCHEMA = "site string, window_start timestamp, window_end timestamp, edits
 
 def stream_spike_alerts(
     records: DataFrame, dirs: dict[str, str], grace: str = "30 seconds", history_rows: int = 5,
-    warning: float = 2.5, critical: float = 4.0,
-) -> DataFrame:
+    warning: float = 2.5, critical: float = 4.0, live: str | None = None,
+):
     """Live spike alerts: closed per-site minute counts against the site's
     trailing baseline, whose last ``history_rows`` counts are kept per site in
     a versioned state table."""
@@ -201,12 +208,12 @@ def stream_spike_alerts(
         state.write(newest.select("site", "window_start", "window_end", "edits"), batch_id)
         based.unpersist()
 
-    run_until_done(counts.writeStream.outputMode("append").foreachBatch(step), dirs["checkpoint"])
     schema = "alert_id string, site string, window_start timestamp, severity string, edit_count long, baseline double, detected_at timestamp, message string"
-    return alerts.read_all(spark, schema)
+    return run(counts.writeStream.outputMode("append").foreachBatch(step), dirs["checkpoint"], live,
+               lambda: alerts.read_all(spark, schema))
 
 
-def stream_feed(records: DataFrame, dirs: dict[str, str], interval: str = "200 milliseconds") -> DataFrame:
+def stream_feed(records: DataFrame, dirs: dict[str, str], interval: str = "200 milliseconds", live: str | None = None):
     """Live feed: per micro-batch, events in record-time order pass when at
     least ``interval`` after the last passed one; the last passed time is the
     state carried between batches."""
@@ -228,8 +235,8 @@ def stream_feed(records: DataFrame, dirs: dict[str, str], interval: str = "200 m
         state.write(spark.createDataFrame([(new_last,)], "last_us long"), batch_id)
         out.unpersist()
 
-    run_until_done(ev.select("partition", "offset", "event_time").writeStream.foreachBatch(step), dirs["checkpoint"])
-    return passed.read_all(spark, "partition int, offset long, event_time timestamp")
+    return run(ev.select("partition", "offset", "event_time").writeStream.foreachBatch(step), dirs["checkpoint"], live,
+               lambda: passed.read_all(spark, "partition int, offset long, event_time timestamp"))
 
 
 SNAPSHOT_SCHEMA = (
@@ -243,7 +250,7 @@ RESULT_SCHEMA = (
 )
 
 
-def stream_snapshots(result_records: DataFrame, dirs: dict[str, str], every: str = "60 seconds") -> DataFrame:
+def stream_snapshots(result_records: DataFrame, dirs: dict[str, str], every: str = "60 seconds", live: str | None = None):
     """Continuously turn the stats result stream into sample-and-hold rows.
 
     A tick is written once a result emitted at or after it has arrived; the
@@ -278,7 +285,9 @@ def stream_snapshots(result_records: DataFrame, dirs: dict[str, str], every: str
         state.write(latest.withColumn("last_tick", F.lit(high - 1)), batch_id)
         both.unpersist()
 
-    run_until_done(result_records.writeStream.foreachBatch(step), dirs["checkpoint"])
+    query = run(result_records.writeStream.foreachBatch(step), dirs["checkpoint"], live, lambda: None)
+    if live:
+        return query
     final = state.newest(spark, RESULT_SCHEMA + ", last_tick long")
     done = final.select(F.unix_micros("emitted_at").alias("t"), "last_tick").first()
     if done is not None:
@@ -288,7 +297,7 @@ def stream_snapshots(result_records: DataFrame, dirs: dict[str, str], every: str
     return rows.read_all(spark, SNAPSHOT_SCHEMA)
 
 
-def stream_latest_values(result_records: DataFrame, dirs: dict[str, str]) -> DataFrame:
+def stream_latest_values(result_records: DataFrame, dirs: dict[str, str], live: str | None = None):
     """Continuously keep one row per metric: its newest payload and write time."""
     spark = result_records.sparkSession
     state = BatchVersions(dirs["sink"])
@@ -300,5 +309,5 @@ def stream_latest_values(result_records: DataFrame, dirs: dict[str, str]) -> Dat
         newest = history.latest_per(both, ["metric"], ["written_at", "partition", "offset"], ["written_at", "partition", "offset", "payload"])
         state.write(newest, batch_id)
 
-    run_until_done(result_records.writeStream.foreachBatch(step), dirs["checkpoint"])
-    return state.newest(spark, schema).select("metric", "written_at", "payload")
+    return run(result_records.writeStream.foreachBatch(step), dirs["checkpoint"], live,
+               lambda: state.newest(spark, schema).select("metric", "written_at", "payload"))

@@ -3,6 +3,7 @@
 ``run_until_done`` starts a query with the available-now trigger, so it reads
 everything that has landed, emits what its watermark allows (including the
 final no-data batches) and stops; a restart resumes from its checkpoint.
+``start_live`` runs the same query continuously on a processing-time trigger.
 
 ``BatchVersions`` keeps small per-query state (the last counts of each site,
 the last passed feed event, the latest value of each metric) as one Parquet
@@ -16,7 +17,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changeflow.session import new_work_dir
 
@@ -33,6 +34,21 @@ def run_until_done(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
+def start_live(writer: DataStreamWriter, checkpoint: str, every: str) -> StreamingQuery:
+    """Start the query on a processing-time trigger and return it running."""
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
+def run(writer: DataStreamWriter, checkpoint: str, live: str | None, read):
+    """Run to the end of the landed input and return ``read()``, or, with
+    ``live`` (a trigger interval such as "5 seconds"), start the query
+    continuously and return the running ``StreamingQuery``."""
+    if live:
+        return start_live(writer, checkpoint, live)
+    run_until_done(writer, checkpoint)
+    return read()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

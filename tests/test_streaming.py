@@ -108,3 +108,14 @@ def test_start_analytics_decodes_once_and_feeds_four_streams(spark, sf001):
     closed = E.closed_edit_stats(spark, sf001).count()
     assert closed <= out["edit_stats"] <= E.edit_stats(spark, sf001).count()
     assert out["spike_alerts"] > 0
+
+
+def test_live_trigger_runs_continuously(spark, chunked):
+    dirs = work_dirs(spark, "t_live")
+    query = jobs.stream_bot_ratio(_stream(spark, chunked, "change_records"), dirs, live="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert spark.read.parquet(dirs["sink"]).count() > 0
