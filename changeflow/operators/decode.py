@@ -70,6 +70,19 @@ def _record_text(records: DataFrame) -> DataFrame:
     return records.withColumn("_text", F.when(F.is_valid_utf8(text), text))
 
 
+def _small_scan_cores(df: DataFrame) -> int:
+    """The core count when a batch scan yields fewer tasks than cores, else 0.
+    Streams, and sessions without RDD access (Spark Connect), keep their splits."""
+    if df.isStreaming:
+        return 0
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return 0
+    return cores if parts < cores else 0
+
+
 def spread(records: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer tasks than the cluster has cores.
 
@@ -78,12 +91,8 @@ def spread(records: DataFrame) -> DataFrame:
     record key first, which the copy removal then reuses, so it costs no
     extra shuffle of decoded rows.  Large scans keep their own splits.
     """
-    if records.isStreaming:
-        return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= cores:
-        return records
-    return records.repartition(cores, *RECORD_KEY)
+    cores = _small_scan_cores(records)
+    return records.repartition(cores, *RECORD_KEY) if cores else records
 
 
 def decode_records(records: DataFrame, with_meta: bool = False) -> DataFrame:
@@ -143,12 +152,8 @@ def line_candidate(value: Column) -> Column:
 
 def spread_lines(lines: DataFrame) -> DataFrame:
     """As ``spread``, for raw lines (keyed by line_id)."""
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores, "line_id")
+    cores = _small_scan_cores(lines)
+    return lines.repartition(cores, "line_id") if cores else lines
 
 
 def classify_lines(lines: DataFrame, with_meta: bool = False) -> DataFrame:

@@ -32,13 +32,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder set on the session, if any.  Sessions without a
+    SparkContext (Spark Connect) only have the ``spark.checkpoint.dir`` setting."""
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        found = None
+    return found or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Streaming checkpoints, sink tables and lineage cuts go below it so that a
     lost executor or a restarted job finds them again.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = configured_checkpoint_dir(spark)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     return root
@@ -61,7 +71,7 @@ def materialize(df):
 
     spark = df.sparkSession
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
+    if not configured_checkpoint_dir(spark):
         return kept
     cut = kept.checkpoint(eager=True)
     kept.unpersist()
