@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC timestamps and adaptive execution, which
 # coalesces small shuffle partitions and splits skewed ones at run time.
@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Checkpoint files go once their DataFrame is no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -32,26 +34,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint folder set on the session, if any.  Sessions without a
-    SparkContext (Spark Connect) only have the ``spark.checkpoint.dir`` setting."""
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
-    return found or spark.conf.get("spark.checkpoint.dir", None)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for streaming checkpoints, sink tables and lineage cuts.
 
-    Streaming checkpoints, sink tables and lineage cuts go below it so that a
-    lost executor or a restarted job finds them again.
+    It is the one the session names in ``spark.checkpoint.dir``.  Sessions that
+    name none get a folder in the warehouse, which all executors share as well.
     """
-    root = configured_checkpoint_dir(spark)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return root
+    default = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+    root = spark.conf.get("spark.checkpoint.dir", default)
+    try:
+        context = spark.sparkContext
+    except AttributeError:  # Spark Connect: the server has its own setting
+        return root
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
@@ -59,20 +56,10 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "changeflow", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the shared checkpoint folder, for jobs that read the same rows in several
-    branches.  The rows are persisted while the checkpoint is written, so the
-    plan runs once; a lost executor later re-reads the checkpoint files
-    instead of recomputing the lineage.  Without a checkpoint folder the
-    rows are only persisted.
-    """
-    from pyspark import StorageLevel
-
-    spark = df.sparkSession
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if not configured_checkpoint_dir(spark):
-        return kept
-    cut = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return cut
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for jobs that read the same rows
+    in several branches.  The rows are written to the shared checkpoint folder,
+    so a lost executor re-reads them, and Spark removes the files when the
+    returned DataFrame is garbage (``cleanCheckpoints`` above)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
