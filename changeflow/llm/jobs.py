@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import decontaminate, html, licenses, packing, quality, secrets, shards, simhash, warc
+from changeflow.llm import decontaminate, html, licenses, packing, quality, secrets, shards, simhash, substrings, warc
 from changeflow.session import materialize, new_work_dir
 from changeflow.sources.tables import read_table
 
@@ -55,6 +55,11 @@ def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(line(base), 256).alias("base_sha256"), line(F.col("secrets")).alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document an earlier document has already, and a digest of the rest."""
+    return substrings.without_repeats(read_table(spark, base_dir, "documents"), digest=True).withColumnRenamed("kept", "kept_sha256")
+
+
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality counts of every document and whether it passes the certified rules."""
     scored = materialize(quality.with_signals(read_table(spark, base_dir, "documents"), keep=["doc_id", "lang"]))

@@ -54,7 +54,7 @@ def test_jobs_cover_every_row(spark, data_root, vocabulary):
 
     base = f"{data_root}/odd"
     n = {t: spark.read.parquet(f"{base}/{t}.parquet").count() for t in ("documents", "pages")}
-    for job in (jobs.license_scan, jobs.near_duplicate_groups, jobs.secret_scan, jobs.quality_verdicts):
+    for job in (jobs.license_scan, jobs.near_duplicate_groups, jobs.secret_scan, jobs.repeated_passages, jobs.quality_verdicts):
         assert job(spark, base).count() == n["documents"], job.__name__
     for job in (jobs.page_texts, jobs.page_archive):
         assert job(spark, base).count() == n["pages"], job.__name__
