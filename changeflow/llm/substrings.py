@@ -126,24 +126,22 @@ def first_owners(stretches: list[np.ndarray], owners: np.ndarray) -> list[np.nda
     return np.split(out, np.cumsum(counts)[:-1])
 
 
-def _document_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _text_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = (c.to_pylist() for c in batch.columns)
+        hashes, texts = (c.to_pylist() for c in batch.columns)
         found = [np.unique(anchors((t or "").encode().split())[1]) for t in texts]
-        owner = np.repeat(np.array(ids, np.int64), [len(f) for f in found])
-        yield pa.record_batch([pa.array(np.concatenate([*found, np.zeros(0, np.int64)])), pa.array(owner)], ["anchor", "doc_id"])
+        owner = np.repeat(np.array(hashes, np.int64), [len(f) for f in found])
+        yield pa.record_batch([pa.array(np.concatenate([*found, np.zeros(0, np.int64)])), pa.array(owner)], ["anchor", "text_hash"])
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one shared anchor: (anchor, words, doc_id, text_hash, start)."""
+    """Runs of windows with one shared anchor, of the first document with each text."""
     for batch in batches:
         out: list[list] = [[], [], [], [], []]
-        for doc_id, text, text_hash, shared in zip(*(c.to_pylist() for c in batch.columns)):
-            if not shared:
-                continue
-            hashes, anchor = anchors((text or "").encode().split())
-            if not len(anchor):
+        for doc_id, text, text_hash, first, shared in zip(*(c.to_pylist() for c in batch.columns)):
+            if not shared or doc_id != first:
                 continue
+            hashes, anchor = anchors(text.encode().split())
             short = hashes.astype(np.uint32)
             cuts = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
             begin, end = np.append(0, cuts), np.append(cuts, len(anchor))
@@ -162,7 +160,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Index the stretches of whole anchors, up to INDEX_WORDS at a time."""
 
     def search(rows: list[tuple]) -> pa.RecordBatch:
-        _, keys, words, first, last = zip(*rows)
+        _, words, first, last, keys = zip(*rows)
         owners = first_owners([np.frombuffer(w, np.uint32) for w in words], np.array(first, np.int64))
         kept = [(k, o.tolist()) for k, o, x in zip(keys, owners, last) if o.min() < x]
         return pa.record_batch([pa.array([k for k, _ in kept], pa.int64()), pa.array([o for _, o in kept], pa.list_(pa.int64()))], ["stretch", "owners"])
@@ -174,21 +172,25 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield search(held)
                 held, size = [], 0
             held.append(row)
-            size += len(row[2]) // 4
+            size += len(row[1]) // 4
     if held:
         yield search(held)
 
 
-def _without(doc_id: int | None, text: str | None, text_hash: int, found: list[dict] | None) -> tuple[int, int, str]:
+def _without(doc_id: int | None, text: str | None, first: int | None, found: list[dict] | None) -> tuple[int, int, str]:
     words = (text or "").encode().split()
-    gone = np.zeros(len(words) + 1, np.int64)
-    for f in found or ():
-        if f["text_hash"] == text_hash:
+    if doc_id is None or len(words) < WINDOW:
+        kept = words
+    elif first < doc_id:  # a copy of an earlier document
+        kept = []
+    else:
+        gone = np.zeros(len(words) + 1, np.int64)
+        for f in found or ():
             at = f["start"] + np.flatnonzero(np.array(f["owners"]) < doc_id)
             gone[at] += 1
             gone[at + WINDOW] -= 1
-    keep = np.cumsum(gone[:-1]) == 0
-    kept = words if keep.all() else [w for w, k in zip(words, keep.tolist()) if k]
+        keep = np.cumsum(gone[:-1]) == 0
+        kept = words if keep.all() else [w for w, k in zip(words, keep.tolist()) if k]
     return len(words), len(words) - len(kept), b" ".join(kept).decode()
 
 
@@ -201,21 +203,25 @@ def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     texts have no words.  Rows without an id are left whole and cause no
     removal; rows that repeat an id do not affect each other.
     """
-    source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    every = source.filter("doc_id is not null").mapInArrow(_document_anchors, "anchor bigint, doc_id bigint").repartition("anchor")
-    common = every.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).filter("a < b").select("anchor")
-    shared = every.join(common, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
-    # Both joins to the texts deal them out by id in the same way, so Spark shuffles them once.
-    text_hash = F.xxhash64("text").alias("text_hash")
-    stretches = source.join(shared, "doc_id", "left").select("doc_id", "text", text_hash, "shared").mapInArrow(
+    source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
+    # Equal texts are one owner, so copies of whole documents need no search.
+    owned = source.filter("doc_id is not null").select("text_hash", "text").mapInArrow(_text_anchors, "anchor bigint, text_hash bigint")
+    every = owned.filter("anchor is not null and text_hash is not null").repartition("anchor")
+    common = every.groupBy("anchor").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).filter("a < b").select("anchor")
+    shared = every.join(common, "anchor").groupBy("text_hash").agg(F.collect_set("anchor").alias("shared"))
+    firsts = source.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
+    # Both joins to the texts deal them out in the same way, so Spark shuffles them once.
+    known = source.join(firsts.join(shared, "text_hash", "left"), "text_hash", "left")
+    stretches = known.select("doc_id", "text", "text_hash", "first", "shared").mapInArrow(
         _stretches, "anchor bigint, words binary, doc_id bigint, text_hash bigint, start bigint"
     )
-    stretches = stretches.withColumn("stretch", F.xxhash64("anchor", "words"))
-    distinct = stretches.groupBy("anchor", "stretch", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    owners = distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_search_shard, "stretch bigint, owners array<bigint>")
-    places = stretches.select("stretch", "doc_id", "text_hash", "start").join(owners, "stretch")
-    found = places.groupBy("doc_id").agg(F.collect_list(F.struct("text_hash", "start", "owners")).alias("found"))
-    joined = source.join(found, "doc_id", "left").select("doc_id", "text", text_hash, "found")
+    key = F.xxhash64("anchor", "words").alias("stretch")
+    distinct = stretches.groupBy("anchor", "words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    dealt = distinct.repartition("anchor").sortWithinPartitions("anchor").select("*", key)
+    owners = dealt.mapInArrow(_search_shard, "stretch bigint, owners array<bigint>")
+    places = stretches.select(key, "text_hash", "start").join(owners, "stretch")
+    found = places.groupBy("text_hash").agg(F.collect_list(F.struct("start", "owners")).alias("found"))
+    joined = source.join(firsts.join(found, "text_hash", "left"), "text_hash", "left")
 
     def make():
         if not digest:
@@ -227,4 +233,4 @@ def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 
         return row
 
-    return annotate(joined, ["doc_id", "text", "text_hash", "found"], ["doc_id"], "n_words bigint, n_removed bigint, kept string", make)
+    return annotate(joined, ["doc_id", "text", "first", "found"], ["doc_id"], "n_words bigint, n_removed bigint, kept string", make)
