@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.rows import annotate
-from changeflow.llm.tokens import Tokenizer, read_vocabulary
+from changeflow.llm.tokens import read_vocabulary, tokenizer
 from changeflow.session import materialize
 
 #: Sequences of a bucket that are numbered together.
@@ -27,7 +27,7 @@ def with_token_counts(docs: DataFrame, text: str = "text", vocabulary: str | Non
     content = read_vocabulary(vocabulary)
 
     def make():
-        encode = Tokenizer(content).encode
+        encode = tokenizer(content).encode
         return lambda t: (len(encode(t)) // 2 + 1,)
 
     return annotate(docs, [text], docs.columns if keep is None else keep, "n_tokens bigint", make)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_hexdigest
 
 from changeflow.llm.rows import expand
-from changeflow.llm.tokens import Tokenizer, read_vocabulary
+from changeflow.llm.tokens import Tokenizer, read_vocabulary, tokenizer
 
 ROUNDS = 6
 
@@ -53,12 +53,12 @@ def slots(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _sequences(rows: Iterator[tuple[int | None, str | None]], tokenizer: Tokenizer, length: int) -> Iterator[tuple[int, int, int, bytes]]:
+def _sequences(rows: Iterator[tuple[int | None, str | None]], coder: Tokenizer, length: int) -> Iterator[tuple[int, int, int, bytes]]:
     """Cut the joined tokens of all rows, each closed by an end token, into (doc_id, skipped, n_tokens, ids)."""
-    end = tokenizer.end.to_bytes(2, "little")
+    end = coder.end.to_bytes(2, "little")
     held, first = bytearray(), (-1, 0)
     for doc_id, text in rows:
-        ids = tokenizer.encode(text) + end
+        ids = coder.encode(text) + end
         doc_id = -1 if doc_id is None else doc_id
         if not held:
             first = (doc_id, 0)
@@ -102,8 +102,8 @@ def write_shards(
             yield from zip(*(c.to_pylist() for c in batch.columns))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(content)
-        tokens = sum(len(tokenizer.encode(t)) // 2 + 1 for _, t in rows(batches))
+        encode = tokenizer(content).encode
+        tokens = sum(len(encode(t)) // 2 + 1 for _, t in rows(batches))
         yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([-(-tokens // length)])], ["task", "n"])
 
     # One row per task.
@@ -125,7 +125,7 @@ def write_shards(
             lines = [r.tobytes()[:size] for r in record]
             return pa.record_batch([pa.array(slot // per_shard), pa.array(slot), pa.array(lines, pa.binary())], ["shard", "slot", "record"])
 
-        for x in _sequences(rows(batches), Tokenizer(content), length):
+        for x in _sequences(rows(batches), tokenizer(content), length):
             held.append(x)
             n += 1
             if len(held) == 256:
@@ -137,7 +137,9 @@ def write_shards(
             yield block()
 
     placed = source.mapInArrow(number, "shard bigint, slot bigint, record binary")
-    ordered = placed.select("shard", "slot", F.col("record").cast("string").alias("value")).repartition("shard").sortWithinPartitions("shard", "slot")
+    # As many tasks as shards, so that none grows with the input.
+    dealt = placed.select("shard", "slot", F.col("record").cast("string").alias("value")).repartition(max(1, -(-total // per_shard)), "shard")
+    ordered = dealt.sortWithinPartitions("shard", "slot")
     ordered.select("shard", "value").write.partitionBy("shard").text(path)
     return total
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import struct
 
@@ -65,3 +66,9 @@ class Tokenizer:
             return self._whole(text)
         first, *rest = text.split(" ")
         return self._whole(first) + b"".join(map(self._ids.__getitem__, rest))
+
+
+@functools.lru_cache(maxsize=1)
+def tokenizer(vocabulary: bytes) -> Tokenizer:
+    """The process's tokenizer; tasks that run in the same process share its memory of words."""
+    return Tokenizer(vocabulary)
