@@ -5,14 +5,14 @@ from __future__ import annotations
 import base64
 import functools
 import os
-import struct
+from array import array
 
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: Words whose ids are remembered, the first ones that a task meets.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -55,7 +55,7 @@ class Tokenizer:
         if self.end >= 1 << 16:
             raise ValueError("token ids must fit 16 bits")
         coder = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._whole = lambda text: struct.pack(f"<{len(ids := coder.encode_ordinary(text))}H", *ids)
+        self._whole = lambda text: array("H", coder.encode_ordinary(text)).tobytes()
         self._ids = _Ids(self._whole)
 
     def encode(self, text: str | None) -> bytes:
