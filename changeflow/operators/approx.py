@@ -17,12 +17,23 @@ from changeflow.operators.analytics import with_window
 
 # log2 of the HLL register count: relative error about 1.04 / 2^(k/2) = 1.6%.
 HLL_LG_K = 12
+SKETCH_BUCKETS = 8
+# Users a day's frequent-items sketch tracks: counts are off by at most 3.5 / this share of the events.
+TRACKED_USERS = 100_000
 # Summary size of the quantile sketches: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def distinct_estimate(df: DataFrame, keys: list, value: str, out: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    agg = df.groupBy(*keys).agg(F.hll_sketch_agg(value, lg_k).alias("_sketch"))
+    """Approximate distinct ``value`` per ``keys``.
+
+    A sketch that has seen single values estimates from their order; a merged
+    one does not.  Values are therefore sketched per hash bucket and merged, so
+    the estimate is the same for any partitioning and row order.
+    """
+    bucket = F.pmod(F.xxhash64(value), F.lit(SKETCH_BUCKETS)).alias("_bucket")
+    parts = df.groupBy(*keys, bucket).agg(F.hll_sketch_agg(value, lg_k).alias("_sketch"))
+    agg = parts.groupBy(*keys).agg(F.hll_union_agg("_sketch").alias("_sketch"))
     return agg.select(*keys, F.hll_sketch_estimate("_sketch").alias(out))
 
 
@@ -33,17 +44,18 @@ def distinct_users_per_hour(events: DataFrame) -> DataFrame:
 
 
 def heavy_editors(events: DataFrame, share: float = 0.001) -> DataFrame:
-    """Users with at least ``share`` of a day's events, with their counts.
+    """Users with at least ``share`` of a day's events, with approximate counts.
 
-    Per-(day, user) counts are combined map-side, so the shuffle carries one
-    row per user and task; the day totals are a small aggregate joined on the
-    day.  Counts are exact, which meets any error bound on them.
+    One frequent-items sketch per day, merged map-side, bounds memory however
+    many users there are.  The cut lies at three quarters of ``share``, which the
+    sketch's error cannot bridge: no such user is missed, and none with less
+    than half of it appears.
     """
     day = F.to_date("event_time").alias("day")
-    per_user = events.groupBy(day, "user_key").agg(F.count(F.lit(1)).alias("events_estimate"))
-    totals = events.groupBy(day).agg(F.count(F.lit(1)).alias("_n"))
-    joined = per_user.join(totals, "day")
-    return joined.filter(F.col("events_estimate") >= F.col("_n") * share).select("day", "user_key", "events_estimate")
+    top = F.expr(f"approx_top_k(user_key, {int(2 / share)}, {TRACKED_USERS})")
+    per_day = events.groupBy(day).agg(F.count(F.lit(1)).alias("_n"), top.alias("_top"))
+    users = per_day.select("day", "_n", F.inline("_top").alias("user_key", "events_estimate"))
+    return users.filter(F.col("events_estimate") >= F.col("_n") * share * 0.75).select("day", "user_key", "events_estimate")
 
 
 def lag_quantiles(lags: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -70,29 +70,14 @@ def _record_text(records: DataFrame) -> DataFrame:
     return records.withColumn("_text", F.when(F.is_valid_utf8(text), text))
 
 
-def _small_scan_cores(df: DataFrame) -> int:
-    """The core count when a batch scan yields fewer tasks than cores, else 0.
-    Streams, and sessions without RDD access (Spark Connect), keep their splits."""
-    if df.isStreaming:
-        return 0
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return 0
-    return cores if parts < cores else 0
-
-
 def spread(records: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the cluster has cores.
+    """Hash-partition records on their key before they are decoded.
 
-    A small table stored as one row group is read by one task, which would
-    then decode every record alone.  Such a scan is hash-partitioned on the
-    record key first, which the copy removal then reuses, so it costs no
-    extra shuffle of decoded rows.  Large scans keep their own splits.
+    The copy removal after decoding needs this partitioning anyway and reuses
+    it, so it is the only shuffle, and a table stored as a few large row groups
+    is still decoded by all cores.
     """
-    cores = _small_scan_cores(records)
-    return records.repartition(cores, *RECORD_KEY) if cores else records
+    return records.repartition(*RECORD_KEY)
 
 
 def decode_records(records: DataFrame, with_meta: bool = False) -> DataFrame:
@@ -150,19 +135,13 @@ def line_candidate(value: Column) -> Column:
     return F.when(value.startswith("data:"), stripped).otherwise(value)
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """As ``spread``, for raw lines (keyed by line_id)."""
-    cores = _small_scan_cores(lines)
-    return lines.repartition(cores, "line_id") if cores else lines
-
-
 def classify_lines(lines: DataFrame, with_meta: bool = False) -> DataFrame:
     """Every line with its candidate, decoded fields and outcome.
 
     outcome is "skipped" (empty, or the candidate does not start with "{"),
     "decoded" or "rejected".
     """
-    staged = spread_lines(lines).select(
+    staged = lines.select(
         "line_id", "conn_id", "received_at", line_candidate(F.col("value")).alias("candidate")
     )
     keep = ["line_id", "conn_id", "received_at", "candidate"]

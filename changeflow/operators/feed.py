@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.operators.ordered import adjacent_row, prior_running, prior_value
+from changeflow.session import materialize
 
 # Chunk length in intervals: a chunk's chain has at most this many + 1 steps.
 CHUNK_INTERVALS = 64
@@ -168,71 +169,20 @@ def _candidates(events: DataFrame, keys: list[str], interval_us: int, chunk_us:
     return cand.select(*keys, "partition", "offset", "event_time", "_t", "_run", chunk.alias("_chunk"))
 
 
-def _fold(interval_us: int, cols: list[str]):
-    """Sequential throttle over a partition sorted by (cols, time); a change
-    of ``cols`` (which end with the run) starts afresh.  The state carries
-    across the partition's Arrow batches."""
-
-    def fold(batches):
-        last, last_key = None, None
-        for pdf in batches:
-            times = pdf["_t"].tolist()
-            key_rows = list(zip(*[pdf[k].tolist() for k in cols]))
-            keep = [False] * len(times)
-            for i, t in enumerate(times):
-                if key_rows[i] != last_key or t >= last + interval_us:
-                    keep[i] = True
-                    last, last_key = t, key_rows[i]
-            yield pdf.loc[keep, [c for c in pdf.columns if not c.startswith("_")]]
-
-    return fold
-
-
-def _short_runs(cand: DataFrame, keys: list[str], interval_us: int, out_fields) -> DataFrame:
-    """Runs below the long-run size: each is folded in one sequential pass
-    inside the task that holds it (hash-partitioned by run, then sorted)."""
-    runs = [*keys, "_run"]
-    staged = cand.select(*keys, "partition", "offset", "event_time", "_t", "_run")
-    ordered = staged.repartition(*runs).sortWithinPartitions(*runs, "_t")
-    return ordered.mapInPandas(_fold(interval_us, runs), T.StructType(out_fields))
-
-
-def throttle(
-    events: DataFrame, interval: str = "200 milliseconds", keys: tuple[str, ...] = (), long_run: int = 1 << 20
-) -> DataFrame:
+def throttle(events: DataFrame, interval: str = "200 milliseconds", keys: tuple[str, ...] = ()) -> DataFrame:
     """Events passed by the throttle, in (event_time, partition, offset) order
     within each key: ``keys``, partition, offset, event_time.
 
-    Runs of fewer than ``long_run`` candidates are folded directly; longer
-    runs (a dense feed without a single idle interval) go through the chunked
-    path, so no task ever holds more than ``long_run`` candidates or one chunk.
+    Runs are cut into chunks, which are resolved by pointer doubling, so no
+    task ever holds more than one chunk, however dense the feed is.
     """
-    from changeflow.session import materialize
-
     keys = list(keys)
     runs = [*keys, "_run"]
     interval_us = interval_micros(interval)
     chunk_us = interval_us * CHUNK_INTERVALS
-    cand = _candidates(events, keys, interval_us, chunk_us)
+    cand = materialize(_candidates(events, keys, interval_us, chunk_us))
     key_fields = [f for f in cand.schema.fields if f.name in keys]
     out_fields = [*key_fields, *[f for f in cand.schema.fields if f.name in ("partition", "offset", "event_time")]]
-    if events.count() < long_run:
-        # Fewer events than a long run has candidates: every run is short.
-        return _short_runs(cand, keys, interval_us, out_fields)
-    sizes = cand.groupBy(*runs).agg(F.count(F.lit(1)).alias("_n"))
-    long_runs = sizes.filter(F.col("_n") >= long_run).select(*runs)
-    if long_runs.isEmpty():
-        return _short_runs(cand, keys, interval_us, out_fields)
-    cand = materialize(cand)
-    short = _short_runs(cand.join(long_runs, runs, "left_anti"), keys, interval_us, out_fields)
-    return short.unionByName(_long_runs(cand.join(long_runs, runs, "left_semi"), keys, interval_us, chunk_us, out_fields))
-
-
-def _long_runs(cand: DataFrame, keys: list[str], interval_us: int, chunk_us: int, out_fields) -> DataFrame:
-    """Long runs, chunked and resolved by pointer doubling."""
-    from changeflow.session import materialize
-
-    runs = [*keys, "_run"]
 
     # Non-empty chunks of each run and each chunk's successor in the run.
     chunks = cand.groupBy(*runs, "_chunk").agg(F.min("_t").alias("_first_t"))
@@ -250,7 +200,6 @@ def _long_runs(cand: DataFrame, keys: list[str], interval_us: int, chunk_us: int
         *runs, F.col("_from").alias("_chunk"), "_t", F.col("_chunk").alias("_next_chunk"), F.lit(1).alias("_role")
     )
     own = cand.select(*runs, "_chunk", "_t", F.lit(None).cast("long").alias("_next_chunk"), F.lit(0).alias("_role"))
-    key_fields = [f for f in cand.schema.fields if f.name in keys]
     trans_schema = T.StructType([
         T.StructField("_run", T.LongType()), T.StructField("_chunk", T.LongType()),
         T.StructField("_entry", T.LongType()), T.StructField("_to_chunk", T.LongType()),

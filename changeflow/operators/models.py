@@ -29,7 +29,7 @@ def account_features(events: DataFrame) -> DataFrame:
     """One row per account: behaviour and name features (never the bot flag),
     the label (more than half of its events flagged bot) and ``held_out``
     (UTF-8 byte sum divisible by 5: its label is never trained on)."""
-    per_type = [F.avg((F.col("type") == t).cast("double")).alias(f"share_{t}") for t in EVENT_TYPES]
+    per_type = [F.avg(F.col("type").eqNullSafe(t).cast("double")).alias(f"share_{t}") for t in EVENT_TYPES]
     agg = events.groupBy("user_key").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("site").alias("sites"),

@@ -66,27 +66,31 @@ def _distinct_in_window(ev: DataFrame, size: str, grace: str, cols: list[str]) -
 
 # ------------------------------------------------------------ decode and ingest
 
-def stream_decode(records: DataFrame, dirs: dict[str, str], dedup_delay: str = "1 hour", live: str | None = None):
+def stream_decode(records: DataFrame, dirs: dict[str, str], live: str | None = None):
     """Continuously decode the event topic into an events table and a reject
     table (``dirs['sink']/events`` and ``/rejects``).
 
-    Copies are dropped with streaming dedup state on the record key; state is
-    kept for ``dedup_delay`` of event time behind the newest record.
+    A landed copy is recognised by its record key among what earlier batches
+    wrote, however long ago that was; only their files that reach into the
+    batch's offset range are read.
     """
     spark = records.sparkSession
-    staged = decoded_stream(records).withWatermark("event_time", dedup_delay)
-    unique = staged.dropDuplicates(["topic", "partition", "offset", "event_time"])
     out_events = BatchVersions(f"{dirs['sink']}/events")
     out_rejects = BatchVersions(f"{dirs['sink']}/rejects")
+    key = ["partition", "offset"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        held = batch = batch.dropDuplicates(["topic", *key]).persist()
+        low, high = batch.agg(F.min("offset"), F.max("offset")).first()
+        for out in (out_events, out_rejects):
+            known = out.written_before(spark, batch_id, "partition int, offset long")
+            batch = batch.join(known.filter(F.col("offset").between(low, high)), key, "left_anti")
         good = J.keep_where(batch.withColumn("_ok", ~F.col("_bad")), "_ok")
-        out_events.write(good.select("partition", "offset", "event_time", *decode.EVENT_COLUMNS), batch_id)
-        out_rejects.write(J.keep_where(batch, "_bad").select("partition", "offset", "event_time", "excerpt"), batch_id)
-        batch.unpersist()
+        out_events.write(good.select(*key, "event_time", *decode.EVENT_COLUMNS), batch_id)
+        out_rejects.write(J.keep_where(batch, "_bad").select(*key, "event_time", "excerpt"), batch_id)
+        held.unpersist()
 
-    return run(unique.writeStream.foreachBatch(write), dirs["checkpoint"], live,
+    return run(decoded_stream(records).writeStream.foreachBatch(write), dirs["checkpoint"], live,
                lambda: out_events.read_all(spark, EVENT_SCHEMA))
 
 
@@ -205,7 +209,7 @@ def stream_spike_alerts(
         alerts.write(spikes.spike_alerts(fresh, warning, critical, grace), batch_id)
         keep = Window.partitionBy("site").orderBy(F.desc("window_start"))
         newest = based.withColumn("_r", F.row_number().over(keep)).filter(F.col("_r") <= history_rows)
-        state.write(newest.select("site", "window_start", "window_end", "edits"), batch_id)
+        state.write_state(newest.select("site", "window_start", "window_end", "edits"), batch_id)
         based.unpersist()
 
     schema = "alert_id string, site string, window_start timestamp, severity string, edit_count long, baseline double, detected_at timestamp, message string"
@@ -232,7 +236,7 @@ def stream_feed(records: DataFrame, dirs: dict[str, str], interval: str = "200 m
         passed.write(out, batch_id)
         top = out.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
         new_last = top if top is not None else last
-        state.write(spark.createDataFrame([(new_last,)], "last_us long"), batch_id)
+        state.write_state(spark.createDataFrame([(new_last,)], "last_us long"), batch_id)
         out.unpersist()
 
     return run(ev.select("partition", "offset", "event_time").writeStream.foreachBatch(step), dirs["checkpoint"], live,
@@ -277,12 +281,12 @@ def stream_snapshots(result_records: DataFrame, dirs: dict[str, str], every: str
         both = prior.drop("last_tick").unionByName(stats).persist()
         newest = both.agg(F.max(F.unix_micros("emitted_at"))).first()[0]
         if newest is None:
-            state.write(prior, batch_id)
+            state.write_state(prior, batch_id)
             return
         high = (newest // every_us) * every_us + 1
         emit(both, last_tick, high, batch_id)
         latest = history.latest_per(both, [], ["emitted_at", "partition", "offset"], ["partition", "offset", "emitted_at", *cols])
-        state.write(latest.withColumn("last_tick", F.lit(high - 1)), batch_id)
+        state.write_state(latest.withColumn("last_tick", F.lit(high - 1)), batch_id)
         both.unpersist()
 
     query = run(result_records.writeStream.foreachBatch(step), dirs["checkpoint"], live, lambda: None)
@@ -291,8 +295,9 @@ def stream_snapshots(result_records: DataFrame, dirs: dict[str, str], every: str
     final = state.newest(spark, RESULT_SCHEMA + ", last_tick long")
     done = final.select(F.unix_micros("emitted_at").alias("t"), "last_tick").first()
     if done is not None:
-        # End of input: the ticks up to one period after the newest result.
-        closing_batch = max([0, *batch_ids(spark, dirs["sink"])]) + 1
+        # End of input: the ticks up to one period after the newest result.  They take the place
+        # of the next batch, so a restart writes them anew instead of once more.
+        closing_batch = batch_ids(spark, state.root)[-1] + 1
         emit(final.drop("last_tick"), done["last_tick"], done["t"] + every_us, closing_batch)
     return rows.read_all(spark, SNAPSHOT_SCHEMA)
 
@@ -307,7 +312,7 @@ def stream_latest_values(result_records: DataFrame, dirs: dict[str, str], live:
         writes = results.latest_writes(batch).select("metric", "written_at", "partition", "offset", "payload")
         both = state.latest_before(spark, batch_id, schema).unionByName(writes)
         newest = history.latest_per(both, ["metric"], ["written_at", "partition", "offset"], ["written_at", "partition", "offset", "payload"])
-        state.write(newest, batch_id)
+        state.write_state(newest, batch_id)
 
     return run(result_records.writeStream.foreachBatch(step), dirs["checkpoint"], live,
                lambda: state.newest(spark, schema).select("metric", "written_at", "payload"))

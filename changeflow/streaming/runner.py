@@ -22,8 +22,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from changeflow.session import new_work_dir
 
 
-def work_dirs(spark: SparkSession, name: str) -> dict[str, str]:
-    root = new_work_dir(spark, name)
+def work_dirs(spark: SparkSession, name: str, root: str | None = None) -> dict[str, str]:
+    """Folders of one job.  A job that is started again with the same ``root``
+    goes on where it stopped; without one it gets a fresh folder."""
+    root = root or new_work_dir(spark, name)
     return {"root": root, "checkpoint": os.path.join(root, "checkpoint"), "sink": os.path.join(root, "sink")}
 
 
@@ -56,14 +58,17 @@ def _fs(spark: SparkSession, path: str):
 
 
 def batch_ids(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids that have a completed folder below ``root``."""
+    """Batch ids that have a folder below ``root``.
+
+    Micro-batches run one after another, so every folder but that of the batch
+    under way is complete; unfinished files are invisible to readers."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith("batch_id="):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -73,6 +78,7 @@ class BatchVersions:
 
     def __init__(self, root: str):
         self.root = root
+        self._states: list[int] = []
 
     def path(self, batch_id: int) -> str:
         return os.path.join(self.root, f"batch_id={batch_id}")
@@ -80,6 +86,23 @@ class BatchVersions:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(batch_id))
 
+    def write_state(self, df: DataFrame, batch_id: int) -> None:
+        """Write a version that replaces the earlier ones.  The last two stay,
+        for a retried batch; older ones that this run wrote are removed."""
+        self.write(df, batch_id)
+        self._states = [b for b in self._states if b != batch_id] + [batch_id]
+        for old in self._states[:-2]:
+            fs, p = _fs(df.sparkSession, self.path(old))
+            fs.delete(p, True)
+        self._states = self._states[-2:]
+
+    def written_before(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
+        """The rows of all batches before ``batch_id``."""
+        ids = [b for b in batch_ids(spark, self.root) if b < batch_id]
+        if not ids:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*[self.path(b) for b in ids])
+
     def latest_before(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
         """The newest version written by a batch before ``batch_id`` (empty if none)."""
         earlier = [b for b in batch_ids(spark, self.root) if b < batch_id]
@@ -92,8 +115,4 @@ class BatchVersions:
 
     def read_all(self, spark: SparkSession, schema: str) -> DataFrame:
         """Every batch's rows (for an output table written batch by batch)."""
-        ids = batch_ids(spark, self.root)
-        if not ids:
-            return spark.createDataFrame([], schema)
-        names = [f.split()[0] for f in schema.split(", ")]
-        return spark.read.schema(schema).parquet(*[self.path(b) for b in ids]).select(*names)
+        return self.written_before(spark, 1 << 62, schema)

@@ -3,7 +3,9 @@
 import json
 import math
 
-from changeflow.operators import models
+from pyspark.sql import functions as F
+
+from changeflow.operators import approx, models
 from changeflow.plans import events as E
 
 
@@ -109,3 +111,17 @@ def test_ingest_records_shape(spark, sf001):
         assert v["lengthNew"] == (p["length_new"] or 0) and v["lengthOld"] == (p["length_old"] or 0)
         assert v["user"] == p["user"] and v["bot"] == p["bot"]
         assert v["meta"] is None or isinstance(v["meta"], dict)
+
+
+def test_distinct_estimate_ignores_partitioning_and_order(spark):
+    users = spark.range(5000).selectExpr("'s' as site", "concat('u', id) as user_key")
+    arranged = (users.repartition(1), users.repartition(7), users.orderBy("user_key"))
+    got = {approx.distinct_estimate(df, ["site"], "user_key", "n").first()["n"] for df in arranged}
+    assert len(got) == 1 and abs(got.pop() - 5000) < 250
+
+
+def test_account_without_types_gets_a_score(spark, sf001):
+    ev = E.normalized_events(spark, sf001)
+    name = ev.groupBy("user_key").count().filter("count >= 5").orderBy("user_key").first()["user_key"]
+    blank = ev.withColumn("type", F.when(F.col("user_key") != name, F.col("type")))
+    assert name in {r["user_key"] for r in models.bot_scores(blank).collect()}

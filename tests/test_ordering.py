@@ -63,7 +63,7 @@ def test_throttle_long_interval(spark, sf001):
     exp = {(rows[i]["partition"], rows[i]["offset"]) for i in throttle(us, 300_000_000)}
     got = {(r["partition"], r["offset"]) for r in feed.throttle(ev, "5 minutes").collect()}
     assert got == exp
-    chunked = {(r["partition"], r["offset"]) for r in feed.throttle(ev, "5 minutes", long_run=50).collect()}
+    chunked = {(r["partition"], r["offset"]) for r in feed.throttle(ev, "5 minutes").collect()}
     assert chunked == exp
 
 
@@ -217,7 +217,7 @@ def test_throttle_dense_run_spans_chunks(spark):
     ordered = sorted(rows, key=lambda r: (round(r[2] * 1000), r[0], r[1]))
     us = [round(r[2] * 1000) * 1000 for r in ordered]
     exp = {(ordered[i][0], ordered[i][1]) for i in throttle(us, 200_000)}
-    got = {(r["partition"], r["offset"]) for r in feed.throttle(ev, "200 milliseconds", long_run=100).collect()}
+    got = {(r["partition"], r["offset"]) for r in feed.throttle(ev, "200 milliseconds").collect()}
     assert got == exp
     assert got == {(r["partition"], r["offset"]) for r in feed.throttle(ev, "200 milliseconds").collect()}
     per_site = {}
@@ -228,5 +228,5 @@ def test_throttle_dense_run_spans_chunks(spark):
         ts = [round(r[2] * 1000) * 1000 for r in items]
         exp_site |= {(items[i][0], items[i][1]) for i in throttle(ts, 200_000)}
     got_site = {(r["partition"], r["offset"]) for r in
-                feed.throttle(ev, "200 milliseconds", keys=("site",), long_run=100).collect()}
+                feed.throttle(ev, "200 milliseconds", keys=("site",)).collect()}
     assert got_site == exp_site

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts, whatever the micro-batch
 boundaries: the input is landed as several files and read one file per batch."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -119,3 +120,36 @@ def test_live_trigger_runs_continuously(spark, chunked):
     finally:
         query.stop()
     assert spark.read.parquet(dirs["sink"]).count() > 0
+
+
+RECORD = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+
+
+def _land(spark, folder, part, rows):
+    """Add one file of made-up records (offset, minutes after midnight, text)."""
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    made = [(None, bytearray(v.encode()), "changes.recent", 0, o, start + dt.timedelta(minutes=m), 0) for o, m, v in rows]
+    spark.createDataFrame(made, RECORD).coalesce(1).write.parquet(f"{folder}/change_records.parquet/part={part}")
+
+
+def test_stream_decode_keeps_late_records_and_drops_late_copies(spark, tmp_path):
+    good, bad = '{"id": "1", "type": "edit", "user": "u"}', "{broken"
+    dirs = work_dirs(spark, "late", str(tmp_path / "work"))
+    _land(spark, tmp_path, 0, [(5, 600, good), (6, 600, bad)])
+    _land(spark, tmp_path, 1, [(1, 480, good), (2, 470, bad), (5, 600, good)])  # two hours behind, and a copy
+    for part in (2, 3):  # stopped and started again, the second time without new input
+        out = jobs.stream_decode(_stream(spark, str(tmp_path), "change_records"), dirs)
+        if part == 2:
+            assert _rows(out, ["offset"]) == [(1,), (5,)]
+            _land(spark, tmp_path, 2, [(5, 600, good), (6, 600, bad), (7, 610, good)])
+    out = jobs.stream_decode(_stream(spark, str(tmp_path), "change_records"), dirs)
+    assert _rows(out, ["offset"]) == [(1,), (5,), (7,)]
+    rejects = spark.read.parquet(f"{dirs['sink']}/rejects")
+    assert _rows(rejects, ["offset"]) == [(2,), (6,)]
+
+
+def test_snapshots_are_the_same_after_restarts(spark, sf001, chunked, tmp_path):
+    dirs = work_dirs(spark, "snapshots", str(tmp_path / "work"))
+    for _ in range(2):
+        out = jobs.stream_snapshots(_stream(spark, chunked, "result_records"), dirs)
+        assert _rows(out, ["recorded_at", "total_edits"]) == _rows(S.stats_snapshots(spark, sf001), ["recorded_at", "total_edits"])
