@@ -51,7 +51,8 @@ def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     found = secrets.with_secrets(read_table(spark, base_dir, "documents"), keep=["doc_id"])
     base = F.filter("secrets", lambda s: s["kind"] != "entropy")
     line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    counts = [count(kind) for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(line(base), 256).alias("base_sha256"), line(F.col("secrets")).alias("spans"))
 
 

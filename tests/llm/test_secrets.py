@@ -1,3 +1,5 @@
+import hashlib
+
 import pytest
 
 from changeflow.llm import secrets
@@ -55,3 +57,19 @@ def test_redaction(spark):
     assert done.columns == docs.columns
     assert sorted(map(str, (r["text"] for r in done.collect()))) == ["", "None", "a [secret] b", "clean"]
     assert secrets.with_secrets(docs.limit(0)).count() == 0
+
+
+def test_job_reports_counts_and_places(spark, tmp_path):
+    from changeflow.llm import jobs
+
+    rows = [(1, f"a token={HEX} {KEY}"), (2, None), (3, "key zX9fQ2mL7vRt4Kp8Wb1Ns6Yd3H end")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["doc_id"]: r for r in jobs.secret_scan(spark, str(tmp_path)).collect()}
+    for i, text in rows:
+        found = secrets.find_secrets(text)
+        line = lambda spans: ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
+        base = line(x for x in found if x[0] != "entropy")
+        assert [got[i][f"n_{k}"] for k in secrets.KINDS[:3]] == [sum(x[0] == k for x in found) for k in secrets.KINDS[:3]]
+        assert got[i]["base_sha256"] == hashlib.sha256(base.encode()).hexdigest()
+        assert got[i]["spans"] == line(found)
+    assert got[1]["n_assign"] == got[1]["n_access"] == got[1]["n_hex"] == 1
