@@ -209,7 +209,7 @@ def ingest_change_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_progress(spark: SparkSession, base_dir: str, every: int = 1000) -> DataFrame:
     """Every ``every``-th decoded line (in line order) with its wiki, type and user."""
     use_utc(spark)
-    decoded = decode.parse_lines(read_table(spark, base_dir, "sse_lines"))
+    decoded = materialize(decode.parse_lines(read_table(spark, base_dir, "sse_lines")).select("line_id", "wiki", "type", "user"))
     staged = decoded.withColumn("_bucket", F.floor(F.col("line_id") / ordered.ORDINAL_BUCKET_LINES))
     numbered = ordered.running_ordinal(staged, [], "_bucket", ["line_id"], "ordinal")
     return numbered.filter(F.col("ordinal") % every == 0).select("ordinal", "line_id", "wiki", "type", "user")

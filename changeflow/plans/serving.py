@@ -1,6 +1,11 @@
 """Jobs over the result topics (``result_records``) and the stored snapshot
 tables (``edit_stats_snapshot``, ``bot_ratio_snapshot``): what the serving
-gateway consumes, records, caches and sweeps."""
+gateway consumes, records, caches and sweeps.
+
+Jobs that change a stored table take ``store``, the folder that holds the
+tables they write (see ``sources.stored``).  A table that is not there yet starts
+from the one in ``base_dir``; without ``store`` a run gets a folder of its own.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +14,8 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import history, results
 from changeflow.plans.events import closed_edit_stats, use_utc
+from changeflow.session import new_work_dir
+from changeflow.sources.stored import StoredTable
 from changeflow.sources.tables import read_table
 
 STATS_COLUMNS = ["total_edits", "unique_users", "edits_per_minute", "avg_edit_size"]
@@ -25,6 +32,10 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
+def _stored(spark: SparkSession, store: str | None, name: str) -> StoredTable:
+    return StoredTable(spark, f"{store or new_work_dir(spark, 'tables')}/{name}")
+
+
 # ------------------------------------------------------------ result topics
 
 def stats_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,16 +93,18 @@ def stats_snapshot_rows(spark: SparkSession, base_dir: str, every: str = "60 sec
     return history.with_snapshot_id(held).select(*SNAPSHOT_COLUMNS)
 
 
-def stats_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """At each 60-second tick, the latest stats result received so far."""
-    return stats_snapshot_rows(spark, base_dir)
+def stats_snapshots(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """At each 60-second tick, the latest stats result received so far, recorded once per tick."""
+    return _stored(spark, store, "stats_snapshots").add(stats_snapshot_rows(spark, base_dir), "recorded_at")
 
 
-def bot_ratio_snapshots(spark: SparkSession, base_dir: str, every: str = "300 seconds") -> DataFrame:
-    """At each 300-second tick, the latest bot-ratio result; its window start is dropped."""
+def bot_ratio_snapshots(spark: SparkSession, base_dir: str, every: str = "300 seconds", store: str | None = None) -> DataFrame:
+    """At each 300-second tick, the latest bot-ratio result, recorded once per
+    tick; its window start is dropped."""
     bots = results.bot_ratio_results(_records(spark, base_dir))
     held = history.sample_and_hold(bots, every, "emitted_at", ["partition", "offset"])
-    return history.with_snapshot_id(held).select("id", "bot_edits", "human_edits", "bot_percentage", "recorded_at")
+    rows = history.with_snapshot_id(held).select("id", "bot_edits", "human_edits", "bot_percentage", "recorded_at")
+    return _stored(spark, store, "bot_ratio_snapshots").add(rows, "recorded_at")
 
 
 def stats_history(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
@@ -124,19 +137,24 @@ def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def snapshot_retention(
-    spark: SparkSession, base_dir: str, as_of: str = "2026-03-03T00:00:00Z", keep: str = "24 hours"
+    spark: SparkSession, base_dir: str, as_of: str = "2026-03-03T00:00:00Z", keep: str = "24 hours", store: str | None = None
 ) -> DataFrame:
-    """Rows of both snapshot tables that a sweep at ``as_of`` keeps."""
+    """Delete the rows of both snapshot tables that are older than ``keep`` at
+    ``as_of``, and return the rows that remain."""
     parts = []
     for name in ("edit_stats_snapshot", "bot_ratio_snapshot"):
-        kept = history.retain(_table(spark, base_dir, name), as_of, keep)
+        table = _stored(spark, store, name)
+        kept = table.replace(history.retain(table.read(_table(spark, base_dir, name)), as_of, keep))
         parts.append(kept.select(F.lit(name).alias("source_table"), "id", "recorded_at"))
     return parts[0].unionByName(parts[1])
 
 
-def snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    stored = _table(spark, base_dir, "edit_stats_snapshot")
-    return history.upsert(stored, stats_snapshot_rows(spark, base_dir))
+def snapshot_upsert(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Merge freshly sampled snapshots into the stored table; ``origin`` tells
+    the rows that this run added."""
+    table = _stored(spark, store, "edit_stats_snapshot")
+    stored = table.read(_table(spark, base_dir, "edit_stats_snapshot")).select(*SNAPSHOT_COLUMNS)
+    return table.replace(history.upsert(stored, stats_snapshot_rows(spark, base_dir)))
 
 
 def stale_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,26 +186,29 @@ def snapshot_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def stats_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Recomputed closed windows over the stored results, keyed by window."""
+def stats_backfill(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """Replace the stored results by recomputed closed windows, keyed by window;
+    windows that cannot be recomputed keep their stored result."""
     cols = ["window_end", "total_edits", "unique_users", "avg_edit_size", "edits_per_minute"]
     fresh = closed_edit_stats(spark, base_dir).select("window_start", *[F.col(c).alias(f"n_{c}") for c in cols])
     kept = _latest_stats_per_window(spark, base_dir).select("window_start", *[F.col(c).alias(f"k_{c}") for c in cols])
     joined = fresh.join(kept, "window_start", "full_outer")
     recomputed = F.col("n_window_end").isNotNull()
-    return joined.select(
+    merged = joined.select(
         "window_start",
         *[F.when(recomputed, F.col(f"n_{c}")).otherwise(F.col(f"k_{c}")).alias(c) for c in cols],
         F.when(recomputed, F.lit("recomputed")).otherwise(F.lit("kept")).alias("origin"),
     )
+    return _stored(spark, store, "stats_results").replace(merged)
 
 
-def rebuild_stats_history(spark: SparkSession, base_dir: str, every: str = "60 seconds") -> DataFrame:
+def rebuild_stats_history(spark: SparkSession, base_dir: str, every: str = "60 seconds", store: str | None = None) -> DataFrame:
     """The 60-second snapshot history the gateway would have recorded from the
     closed windows recomputed from the event log."""
     closed = closed_edit_stats(spark, base_dir).withColumn("_available", F.col("window_end") + F.expr("INTERVAL 10 seconds"))
     held = history.sample_and_hold(closed, every, "_available", ["window_start"])
-    return held.select("recorded_at", "window_start", "window_end", *STATS_COLUMNS)
+    rows = held.select("recorded_at", "window_start", "window_end", *STATS_COLUMNS)
+    return _stored(spark, store, "rebuilt_stats_history").add(rows, "recorded_at")
 
 
 # ------------------------------------------------------------ latest-value cache

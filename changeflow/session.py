@@ -56,6 +56,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "changeflow", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) as Hadoop objects, for any store that Spark can reach."""
+    context = spark.sparkContext
+    p = context._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(context._jsc.hadoopConfiguration()), p
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for jobs that read the same rows
     in several branches.  The rows are written to the shared checkpoint folder,

@@ -19,7 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from changeflow.session import new_work_dir
+from changeflow.session import hadoop_path, new_work_dir
 
 
 def work_dirs(spark: SparkSession, name: str, root: str | None = None) -> dict[str, str]:
@@ -51,18 +51,12 @@ def run(writer: DataStreamWriter, checkpoint: str, live: str | None, read):
     return read()
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def batch_ids(spark: SparkSession, root: str) -> list[int]:
     """Batch ids that have a folder below ``root``.
 
     Micro-batches run one after another, so every folder but that of the batch
     under way is complete; unfinished files are invisible to readers."""
-    fs, p = _fs(spark, root)
+    fs, p = hadoop_path(spark, root)
     if not fs.exists(p):
         return []
     out = []
@@ -92,7 +86,7 @@ class BatchVersions:
         self.write(df, batch_id)
         self._states = [b for b in self._states if b != batch_id] + [batch_id]
         for old in self._states[:-2]:
-            fs, p = _fs(df.sparkSession, self.path(old))
+            fs, p = hadoop_path(df.sparkSession, self.path(old))
             fs.delete(p, True)
         self._states = self._states[-2:]
 
