@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from changeflow.operators import analytics, approx, decode, feed, lateness, models, ordered, records, spikes
 from changeflow.operators.normalize import normalize, site_key
 from changeflow.session import materialize
+from changeflow.sources.stored import stored_table
 from changeflow.sources.tables import read_table
 
 
@@ -173,8 +174,14 @@ def late_events_by_site(spark: SparkSession, base_dir: str) -> DataFrame:
     return lateness.late_events_by_site(shared_events(spark, base_dir))
 
 
-def throttled_feed(spark: SparkSession, base_dir: str, interval: str = "200 milliseconds") -> DataFrame:
-    return feed.throttle(shared_events(spark, base_dir), interval)
+def throttled_feed(spark: SparkSession, base_dir: str, interval: str = "200 milliseconds", store: str | None = None) -> DataFrame:
+    """Thin the event topic to one event per ``interval``.  The events that pass
+    are published as keyed JSON in the table ``feed`` of the folder ``store``."""
+    passed = materialize(feed.throttle(shared_events(spark, base_dir), interval)).select("partition", "offset")
+    landed = read_table(spark, base_dir, "change_records").join(passed, ["partition", "offset"], "left_semi")
+    events = decode.decode_records(landed.dropDuplicates(["partition", "offset"]), with_meta=True)
+    published = stored_table(spark, store, "feed").replace(records.event_records(events, ["partition", "offset", "event_time"]))
+    return published.select("partition", "offset", "event_time")
 
 
 def throttled_feed_by_site(spark: SparkSession, base_dir: str, interval: str = "200 milliseconds") -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import history, results
 from changeflow.plans.events import closed_edit_stats, use_utc
-from changeflow.session import new_work_dir
-from changeflow.sources.stored import StoredTable
+from changeflow.sources.stored import stored_table
 from changeflow.sources.tables import read_table
 
 STATS_COLUMNS = ["total_edits", "unique_users", "edits_per_minute", "avg_edit_size"]
@@ -32,10 +31,6 @@ def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
 
 
-def _stored(spark: SparkSession, store: str | None, name: str) -> StoredTable:
-    return StoredTable(spark, f"{store or new_work_dir(spark, 'tables')}/{name}")
-
-
 # ------------------------------------------------------------ result topics
 
 def stats_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +90,7 @@ def stats_snapshot_rows(spark: SparkSession, base_dir: str, every: str = "60 sec
 
 def stats_snapshots(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """At each 60-second tick, the latest stats result received so far, recorded once per tick."""
-    return _stored(spark, store, "stats_snapshots").add(stats_snapshot_rows(spark, base_dir), "recorded_at")
+    return stored_table(spark, store, "stats_snapshots").add(stats_snapshot_rows(spark, base_dir), "recorded_at")
 
 
 def bot_ratio_snapshots(spark: SparkSession, base_dir: str, every: str = "300 seconds", store: str | None = None) -> DataFrame:
@@ -104,7 +99,7 @@ def bot_ratio_snapshots(spark: SparkSession, base_dir: str, every: str = "300 se
     bots = results.bot_ratio_results(_records(spark, base_dir))
     held = history.sample_and_hold(bots, every, "emitted_at", ["partition", "offset"])
     rows = history.with_snapshot_id(held).select("id", "bot_edits", "human_edits", "bot_percentage", "recorded_at")
-    return _stored(spark, store, "bot_ratio_snapshots").add(rows, "recorded_at")
+    return stored_table(spark, store, "bot_ratio_snapshots").add(rows, "recorded_at")
 
 
 def stats_history(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
@@ -143,7 +138,7 @@ def snapshot_retention(
     ``as_of``, and return the rows that remain."""
     parts = []
     for name in ("edit_stats_snapshot", "bot_ratio_snapshot"):
-        table = _stored(spark, store, name)
+        table = stored_table(spark, store, name)
         kept = table.replace(history.retain(table.read(_table(spark, base_dir, name)), as_of, keep))
         parts.append(kept.select(F.lit(name).alias("source_table"), "id", "recorded_at"))
     return parts[0].unionByName(parts[1])
@@ -152,7 +147,7 @@ def snapshot_retention(
 def snapshot_upsert(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Merge freshly sampled snapshots into the stored table; ``origin`` tells
     the rows that this run added."""
-    table = _stored(spark, store, "edit_stats_snapshot")
+    table = stored_table(spark, store, "edit_stats_snapshot")
     stored = table.read(_table(spark, base_dir, "edit_stats_snapshot")).select(*SNAPSHOT_COLUMNS)
     return table.replace(history.upsert(stored, stats_snapshot_rows(spark, base_dir)))
 
@@ -199,7 +194,7 @@ def stats_backfill(spark: SparkSession, base_dir: str, store: str | None = None)
         *[F.when(recomputed, F.col(f"n_{c}")).otherwise(F.col(f"k_{c}")).alias(c) for c in cols],
         F.when(recomputed, F.lit("recomputed")).otherwise(F.lit("kept")).alias("origin"),
     )
-    return _stored(spark, store, "stats_results").replace(merged)
+    return stored_table(spark, store, "stats_results").replace(merged)
 
 
 def rebuild_stats_history(spark: SparkSession, base_dir: str, every: str = "60 seconds", store: str | None = None) -> DataFrame:
@@ -208,7 +203,7 @@ def rebuild_stats_history(spark: SparkSession, base_dir: str, every: str = "60 s
     closed = closed_edit_stats(spark, base_dir).withColumn("_available", F.col("window_end") + F.expr("INTERVAL 10 seconds"))
     held = history.sample_and_hold(closed, every, "_available", ["window_start"])
     rows = held.select("recorded_at", "window_start", "window_end", *STATS_COLUMNS)
-    return _stored(spark, store, "rebuilt_stats_history").add(rows, "recorded_at")
+    return stored_table(spark, store, "rebuilt_stats_history").add(rows, "recorded_at")
 
 
 # ------------------------------------------------------------ latest-value cache

@@ -1,13 +1,18 @@
 """The live jobs run over the landed tables read as streams, to the end of
-the input.  Work folders (checkpoints, sinks, state) go below the session's
-checkpoint folder, one fresh folder per run."""
+the input.  Checkpoints, sinks and state go into the folder ``root``; a job that is
+started again with the same one goes on where it stopped.  Without it a run
+gets a fresh folder below the session's checkpoint folder."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.plans.events import use_utc
+from changeflow.session import hadoop_path
 from changeflow.sources.tables import read_table_stream
 from changeflow.streaming import jobs
 from changeflow.streaming.runner import work_dirs
@@ -18,71 +23,74 @@ def _records(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table_stream(spark, base_dir, name)
 
 
-def stream_decode(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_decode(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_decode"))
+def stream_decode(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.stream_decode(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_decode", root))
+
+
+def stream_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.stream_ingest(_records(spark, base_dir, "sse_lines"), work_dirs(spark, "stream_ingest", root))
+
+
+def stream_edit_stats(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.stream_edit_stats(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_edit_stats", root))
+
 
+def stream_top_wikis(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.stream_top_wikis(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_top_wikis", root))
 
-def stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_ingest(_records(spark, base_dir, "sse_lines"), work_dirs(spark, "stream_ingest"))
 
+def stream_bot_ratio(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.stream_bot_ratio(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_bot_ratio", root))
 
-def stream_edit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_edit_stats(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_edit_stats"))
 
+def stream_spike_alerts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.stream_spike_alerts(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_spike_alerts", root))
 
-def stream_top_wikis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_top_wikis(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_top_wikis"))
 
+def stream_feed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.stream_feed(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_feed", root))
 
-def stream_bot_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_bot_ratio(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_bot_ratio"))
 
+def stream_snapshots(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.stream_snapshots(_records(spark, base_dir, "result_records"), work_dirs(spark, "stream_snapshots", root))
 
-def stream_spike_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_spike_alerts(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_spike_alerts"))
 
+def stream_latest_values(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.stream_latest_values(_records(spark, base_dir, "result_records"), work_dirs(spark, "stream_latest_values", root))
 
-def stream_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_feed(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_feed"))
 
+ANALYTICS = {
+    "edit_stats": jobs.stream_edit_stats,
+    "top_wikis": jobs.stream_top_wikis,
+    "bot_ratio": jobs.stream_bot_ratio,
+    "spike_alerts": jobs.stream_spike_alerts,
+}
 
-def stream_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_snapshots(_records(spark, base_dir, "result_records"), work_dirs(spark, "stream_snapshots"))
 
+def _run_analytics(spark: SparkSession, base_dir: str, root: str | None, live: str | None) -> dict:
+    """Decode the event topic once into a decoded-events table and run each
+    analytic as a stream over that table, with its own watermark, checkpoint and sink."""
+    root = work_dirs(spark, "start_analytics", root)["root"]
+    decode_dirs = work_dirs(spark, "decode", f"{root}/decode")
+    table = f"{decode_dirs['sink']}/events"
+    fs, folder = hadoop_path(spark, table)
+    fs.mkdirs(folder)  # the streams may start before the first events are decoded
+    done = {"decode": jobs.stream_decode(_records(spark, base_dir, "change_records"), decode_dirs, live)}
+    for name, job in ANALYTICS.items():
+        decoded = spark.readStream.schema(f"{jobs.EVENT_SCHEMA}, batch_id int").parquet(table)  # one folder per batch
+        done[name] = job(decoded, work_dirs(spark, name, f"{root}/{name}"), live=live)
+    return done
 
-def stream_latest_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    return jobs.stream_latest_values(_records(spark, base_dir, "result_records"), work_dirs(spark, "stream_latest_values"))
 
+def start_live_analytics(spark: SparkSession, base_dir: str, root: str, every: str = "5 seconds") -> dict[str, StreamingQuery]:
+    """Start the decoder and the four live analytics side by side, and return the running queries by name."""
+    return _run_analytics(spark, base_dir, root, every)
 
-def start_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decode the event topic once into a decoded-events table, then run the
-    four live analytics as separate streams over that table, each with its
-    own watermark, checkpoint and sink; report the rows each one wrote.
 
-    Here every query runs to the end of the landed input in turn; in a live
-    deployment the same queries run side by side on a processing-time
-    trigger, the analytics picking up each decoded micro-batch as it lands.
-    """
-    root = work_dirs(spark, "start_analytics")
-    decoded_dirs = {**root, "checkpoint": f"{root['root']}/decode/checkpoint", "sink": f"{root['root']}/decode/sink"}
-    jobs.stream_decode(_records(spark, base_dir, "change_records"), decoded_dirs)
-    table = f"{decoded_dirs['sink']}/events"
-    runs = {
-        "edit_stats": jobs.stream_edit_stats,
-        "top_wikis": jobs.stream_top_wikis,
-        "bot_ratio": jobs.stream_bot_ratio,
-        "spike_alerts": jobs.stream_spike_alerts,
-    }
-    parts = []
-    for name, job in runs.items():
-        dirs = {"root": f"{root['root']}/{name}", "checkpoint": f"{root['root']}/{name}/checkpoint",
-                "sink": f"{root['root']}/{name}/sink"}
-        decoded = spark.readStream.schema(jobs.EVENT_SCHEMA).parquet(table)
-        out = job(decoded, dirs)
-        parts.append(out.select(F.lit(name).alias("analytic"), F.col("window_start")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("analytic").agg(
+def start_analytics(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the four live analytics to the end of the landed input and report the rows each one wrote."""
+    results = _run_analytics(spark, base_dir, root, None)
+    parts = [results[name].select(F.lit(name).alias("analytic"), "window_start") for name in ANALYTICS]
+    return reduce(DataFrame.unionByName, parts).groupBy("analytic").agg(
         F.count(F.lit(1)).alias("rows"), F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window")
     )

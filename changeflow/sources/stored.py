@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.session import hadoop_path
+from changeflow.session import hadoop_path, new_work_dir
 
 
 class StoredTable:
@@ -49,3 +49,8 @@ class StoredTable:
         stored = self.read(rows.limit(0))
         new = rows.join(stored.select(key), key, "left_anti").select(*stored.columns)
         return self.replace(stored.unionByName(new))
+
+
+def stored_table(spark: SparkSession, store: str | None, name: str) -> StoredTable:
+    """Table ``name`` below the folder ``store``, or in a folder of its own."""
+    return StoredTable(spark, f"{store or new_work_dir(spark, 'tables')}/{name}")

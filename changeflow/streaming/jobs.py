@@ -6,8 +6,10 @@ differs is only what a stream requires:
 * landed copies of a record are removed inside the first windowed aggregate
   (grouping by window and record key), so no separate dedup state, and no
   dedup watermark that could drop an on-time event, is needed;
-* exact distinct users and the top-10 cut are chained aggregates, because
-  ``count(distinct)`` and ranking functions are not streaming operators;
+* exact distinct users are a chained aggregate, because ``count(distinct)`` is
+  not a streaming operator;
+* every result is written twice, as a table (``dirs['sink']``) and as the keyed
+  JSON records of its topic (``dirs['root']/topic``);
 * state that spans windows (the spike history, the feed's last passed event,
   the snapshot tick, each metric's latest value) is kept by ``foreachBatch``
   jobs in versioned tables (``runner.BatchVersions``).
@@ -20,12 +22,15 @@ running query.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions import json_fields as J
-from changeflow.operators import decode, feed, history, records, results, spikes
-from changeflow.operators.analytics import ratio_percent, window_minutes
+from changeflow.operators import decode, feed, history, results, spikes
+from changeflow.operators import records as R
+from changeflow.operators.analytics import ratio_percent, top_wikis, window_minutes
 from changeflow.operators.normalize import normalize
 from changeflow.streaming.runner import BatchVersions, batch_ids, run
 
@@ -105,7 +110,7 @@ def stream_ingest(lines: DataFrame, dirs: dict[str, str], live: str | None = Non
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         ok = J.keep_where(batch.withColumn("_ok", F.col("outcome") == "decoded"), "_ok")
-        out.write(records.event_records(ok, ["line_id"]), batch_id)
+        out.write(R.event_records(ok, ["line_id"]), batch_id)
         bad = J.keep_where(batch.withColumn("_rej", F.col("outcome") == "rejected"), "_rej")
         quarantine.write(bad.select("line_id", "conn_id", F.substring("candidate", 1, 200).alias("excerpt")), batch_id)
         batch.unpersist()
@@ -116,11 +121,34 @@ def stream_ingest(lines: DataFrame, dirs: dict[str, str], live: str | None = Non
 
 # ------------------------------------------------------------ windowed analytics
 
+STATS_SCHEMA = (
+    "window_start timestamp, window_end timestamp, total_edits long, unique_users long, avg_edit_size double, edits_per_minute double"
+)
+TOP_SCHEMA = "window_start timestamp, rank int, site string, edits long, percentage double"
+BOT_RATIO_SCHEMA = "window_start timestamp, window_end timestamp, bot_edits long, human_edits long, bot_percentage double"
+
+
+def _publish(
+    out: DataFrame, schema: str, encode: Callable[[DataFrame], DataFrame], dirs: dict[str, str], live: str | None,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+):
+    """Run the stream ``out`` and write the closed windows of each batch, after
+    ``finish``, as rows and, by ``encode``, as topic records.  A batch that is
+    tried again overwrites what it wrote."""
+    spark = out.sparkSession
+    rows, topic = BatchVersions(dirs["sink"]), BatchVersions(f"{dirs['root']}/topic")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows.write(finish(batch), batch_id)
+        topic.write(encode(rows.read(spark, batch_id, schema)), batch_id)
+
+    return run(out.writeStream.outputMode("append").foreachBatch(write), dirs["checkpoint"], live, lambda: rows.read_all(spark, schema))
+
+
 def stream_edit_stats(
     records: DataFrame, dirs: dict[str, str], window: str = "1 minute", grace: str = "10 seconds", live: str | None = None
 ):
     """Live edit stats: each window emitted once, after window end + grace."""
-    spark = records.sparkSession
     ev = as_events(records)
     per_record = _distinct_in_window(ev, window, grace, ["user_key", "size"])
     per_user = per_record.groupBy(F.window("w", window).alias("w"), "user_key").agg(
@@ -134,8 +162,7 @@ def stream_edit_stats(
         (F.col("_size") / F.col("total_edits")).alias("avg_edit_size"),
         (F.col("total_edits") / window_minutes(F.col("w.start"), F.col("w.end"))).alias("edits_per_minute"),
     )
-    writer = out.writeStream.format("parquet").option("path", dirs["sink"]).outputMode("append")
-    return run(writer, dirs["checkpoint"], live, lambda: spark.read.parquet(dirs["sink"]))
+    return _publish(out, STATS_SCHEMA, R.stats_records, dirs, live)
 
 
 def stream_top_wikis(
@@ -143,31 +170,18 @@ def stream_top_wikis(
     live: str | None = None,
 ):
     """Live top sites per window with shares, emitted once per closed window."""
-    spark = records.sparkSession
     ev = as_events(records)
     per_record = _distinct_in_window(ev, window, grace, ["site"])
     counts = per_record.groupBy(F.window("w", window).alias("w"), "site").agg(F.count(F.lit(1)).alias("edits"))
-    lists = counts.groupBy(F.window("w", window).alias("w")).agg(
-        F.collect_list(F.struct((-F.col("edits")).alias("neg"), F.col("site").alias("site"))).alias("_l"),
-        F.sum("edits").alias("_total"),
-    )
-    top = lists.select(
-        F.col("w.start").alias("window_start"), "_total",
-        F.posexplode(F.slice(F.array_sort("_l"), 1, n)).alias("_pos", "_e"),
-    )
-    out = top.select(
-        "window_start", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_e.site").alias("site"),
-        (-F.col("_e.neg")).alias("edits"), ratio_percent(-F.col("_e.neg"), F.col("_total")).alias("percentage"),
-    )
-    writer = out.writeStream.format("parquet").option("path", dirs["sink"]).outputMode("append")
-    return run(writer, dirs["checkpoint"], live, lambda: spark.read.parquet(dirs["sink"]))
+    counts = counts.select(F.col("w.start").alias("window_start"), "site", "edits")
+    # All sites of a window arrive in the batch that closes it, so the cut can be made there.
+    return _publish(counts, TOP_SCHEMA, R.top_sites_records, dirs, live, lambda batch: top_wikis(batch, n))
 
 
 def stream_bot_ratio(
     records: DataFrame, dirs: dict[str, str], window: str = "5 minutes", grace: str = "30 seconds", live: str | None = None
 ):
     """Live bot ratio per window, emitted once after the grace period."""
-    spark = records.sparkSession
     ev = as_events(records)
     per_record = _distinct_in_window(ev, window, grace, ["bot"])
     agg = per_record.groupBy(F.window("w", window).alias("w")).agg(
@@ -177,8 +191,7 @@ def stream_bot_ratio(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "bot_edits", "human_edits",
         ratio_percent(F.col("bot_edits"), F.col("bot_edits") + F.col("human_edits")).alias("bot_percentage"),
     )
-    writer = out.writeStream.format("parquet").option("path", dirs["sink"]).outputMode("append")
-    return run(writer, dirs["checkpoint"], live, lambda: spark.read.parquet(dirs["sink"]))
+    return _publish(out, BOT_RATIO_SCHEMA, R.bot_ratio_records, dirs, live)
 
 
 # ------------------------------------------------------------ state across windows
@@ -199,7 +212,8 @@ def stream_spike_alerts(
     counts = per_record.groupBy(F.window("w", "1 minute").alias("w"), "site").agg(F.count(F.lit(1)).alias("edits"))
     counts = counts.select("site", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "edits")
     state = BatchVersions(f"{dirs['root']}/state")
-    alerts = BatchVersions(dirs["sink"])
+    alerts, topic = BatchVersions(dirs["sink"]), BatchVersions(f"{dirs['root']}/topic")
+    schema = "alert_id string, site string, window_start timestamp, severity string, edit_count long, baseline double, detected_at timestamp, message string"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         prior = state.latest_before(spark, batch_id, COUNT_SCHEMA).withColumn("_new", F.lit(False))
@@ -207,12 +221,12 @@ def stream_spike_alerts(
         based = spikes.trailing_baseline(both, history_rows).persist()
         fresh = based.filter("_new")
         alerts.write(spikes.spike_alerts(fresh, warning, critical, grace), batch_id)
+        topic.write(R.alert_records(alerts.read(spark, batch_id, schema)), batch_id)
         keep = Window.partitionBy("site").orderBy(F.desc("window_start"))
         newest = based.withColumn("_r", F.row_number().over(keep)).filter(F.col("_r") <= history_rows)
         state.write_state(newest.select("site", "window_start", "window_end", "edits"), batch_id)
         based.unpersist()
 
-    schema = "alert_id string, site string, window_start timestamp, severity string, edit_count long, baseline double, detected_at timestamp, message string"
     return run(counts.writeStream.outputMode("append").foreachBatch(step), dirs["checkpoint"], live,
                lambda: alerts.read_all(spark, schema))
 
@@ -220,26 +234,29 @@ def stream_spike_alerts(
 def stream_feed(records: DataFrame, dirs: dict[str, str], interval: str = "200 milliseconds", live: str | None = None):
     """Live feed: per micro-batch, events in record-time order pass when at
     least ``interval`` after the last passed one; the last passed time is the
-    state carried between batches."""
+    state carried between batches.  Each passed event is written with its JSON."""
     spark = records.sparkSession
-    ev = as_events(records)
+    decoded = decode.decode_records(records, with_meta=True)
+    good = J.keep_where(decoded.withColumn("_ok", ~F.col("_bad")), "_ok")
+    ev = R.event_records(good, ["partition", "offset", "event_time"])
     interval_us = feed.interval_micros(interval)
     state = BatchVersions(f"{dirs['root']}/state")
     passed = BatchVersions(dirs["sink"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
         last = state.latest_before(spark, batch_id, "last_us long").agg(F.max("last_us")).first()[0]
-        fresh = batch.dropDuplicates(["partition", "offset"])
+        held = fresh = batch.dropDuplicates(["partition", "offset"]).persist()
         if last is not None:
             fresh = fresh.filter(F.unix_micros("event_time") >= last + interval_us)
-        out = feed.throttle(fresh, interval).persist()
-        passed.write(out, batch_id)
-        top = out.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
+        out = feed.throttle(fresh.select("partition", "offset", "event_time"), interval)
+        passed.write(held.join(out.select("partition", "offset"), ["partition", "offset"], "left_semi"), batch_id)
+        written = passed.read(spark, batch_id, "event_time timestamp")
+        top = written.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
         new_last = top if top is not None else last
         state.write_state(spark.createDataFrame([(new_last,)], "last_us long"), batch_id)
-        out.unpersist()
+        held.unpersist()
 
-    return run(ev.select("partition", "offset", "event_time").writeStream.foreachBatch(step), dirs["checkpoint"], live,
+    return run(ev.writeStream.foreachBatch(step), dirs["checkpoint"], live,
                lambda: passed.read_all(spark, "partition int, offset long, event_time timestamp"))
 
 

@@ -80,6 +80,10 @@ class BatchVersions:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(batch_id))
 
+    def read(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
+        """The rows of one batch."""
+        return spark.read.schema(schema).parquet(self.path(batch_id))
+
     def write_state(self, df: DataFrame, batch_id: int) -> None:
         """Write a version that replaces the earlier ones.  The last two stay,
         for a retried batch; older ones that this run wrote are removed."""
@@ -102,7 +106,7 @@ class BatchVersions:
         earlier = [b for b in batch_ids(spark, self.root) if b < batch_id]
         if not earlier:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path(earlier[-1]))
+        return self.read(spark, earlier[-1], schema)
 
     def newest(self, spark: SparkSession, schema: str) -> DataFrame:
         return self.latest_before(spark, 1 << 62, schema)

@@ -2,11 +2,15 @@
 boundaries: the input is landed as several files and read one file per batch."""
 
 import datetime as dt
+import json
 import os
+import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.operators.lateness import mark_late
 from changeflow.plans import events as E
 from changeflow.plans import serving as S
 from changeflow.sources.tables import read_table, read_table_stream
@@ -43,41 +47,112 @@ def test_stream_decode_equals_batch(spark, sf001, chunked):
     assert _rows(out, cols) == _rows(E.decode_change_records(spark, sf001), cols)
 
 
+def _topic(spark, dirs):
+    return [(r["window_start"], r["key"], json.loads(r["value"])) for r in spark.read.parquet(f"{dirs['root']}/topic").collect()]
+
+
 def test_stream_edit_stats_within_bounds(spark, sf001, chunked):
-    out = {r["window_start"]: r for r in jobs.stream_edit_stats(
-        _stream(spark, chunked, "change_records"), work_dirs(spark, "t_stats")).collect()}
+    dirs = work_dirs(spark, "t_stats")
+    rows = jobs.stream_edit_stats(_stream(spark, chunked, "change_records"), dirs).collect()
+    out = {r["window_start"]: r for r in rows}
     closed = {r["window_start"]: r for r in E.closed_edit_stats(spark, sf001).collect()}
     full = {r["window_start"]: r for r in E.edit_stats(spark, sf001).collect()}
-    assert set(closed) <= set(out)
-    assert len(out) == len(set(out))
+    assert closed and set(closed) <= set(out)
+    assert len(rows) == len(out)
     for w, r in out.items():
         lo = closed[w]["total_edits"] if w in closed else 0
         assert lo <= r["total_edits"] <= full[w]["total_edits"]
-
-
-def test_stream_top_wikis_and_bot_ratio(spark, sf001, chunked):
-    top = jobs.stream_top_wikis(_stream(spark, chunked, "change_records"), work_dirs(spark, "t_top")).collect()
+    assert sorted((w, k, v["totalEdits"], v["uniqueUsers"]) for w, k, v in _topic(spark, dirs)) == sorted(
+        (w, "stats", r["total_edits"], r["unique_users"]) for w, r in out.items())
+
+
+def _closed(spark, base, size, grace):
+    """On-time events by window, and all events by window, for windows that the stream has closed."""
+    events = E.normalized_events(spark, base)
+    end = max(r["event_time"] for r in events.collect()) - dt.timedelta(seconds=grace)
+    marked = mark_late(events, size, f"{grace} seconds").withColumn("w", F.window("event_time", size))
+    on_time, every = {}, {}
+    for r in marked.collect():
+        if r["w"]["end"] <= end:
+            every.setdefault(r["w"]["start"], []).append(r)
+            if not r["late"]:
+                on_time.setdefault(r["w"]["start"], []).append(r)
+    return on_time, every
+
+
+def test_stream_top_wikis_counts_between_on_time_and_all_events(spark, sf001):
+    dirs = work_dirs(spark, "t_top")
     per = {}
-    for r in top:
+    for r in jobs.stream_top_wikis(read_table_stream(spark, sf001, "change_records"), dirs).collect():
         per.setdefault(r["window_start"], []).append(r)
-    for rows in per.values():
-        assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
-        assert sum(r["percentage"] for r in rows) <= 100 + 1e-9
-    bots = jobs.stream_bot_ratio(_stream(spark, chunked, "change_records"), work_dirs(spark, "t_bot")).collect()
-    full = {r["window_start"]: r for r in E.bot_ratio(spark, sf001).collect()}
-    for r in bots:
-        assert r["bot_edits"] + r["human_edits"] <= full[r["window_start"]]["bot_edits"] + full[r["window_start"]]["human_edits"]
-
-
-def test_stream_feed_and_spikes_equal_batch(spark, sf001, chunked):
-    fed = jobs.stream_feed(_stream(spark, chunked, "change_records"), work_dirs(spark, "t_feed")).collect()
-    times = sorted(r["event_time"] for r in fed)
-    assert all((b - a).total_seconds() >= 0.2 for a, b in zip(times, times[1:]))
-    alerts = jobs.stream_spike_alerts(_stream(spark, chunked, "change_records"), work_dirs(spark, "t_spikes"))
-    batch = E.spike_alerts(spark, sf001)
+    on_time, every = _closed(spark, sf001, "1 minute", 10)
+    assert on_time and set(on_time) <= set(per)
+    for w, rows in per.items():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        assert [(-r["edits"], r["site"].encode()) for r in rows] == sorted((-r["edits"], r["site"].encode()) for r in rows)
+        least, most = (Counter(e["site"] for e in side.get(w, [])) for side in (on_time, every))
+        assert all(least[r["site"]] <= r["edits"] <= most[r["site"]] for r in rows)
+        assert min(10, len(least)) <= len(rows) <= 10
+    assert sorted((w, k, [e["wiki"] for e in v]) for w, k, v in _topic(spark, dirs)) == sorted(
+        (w, "top-wikis", [r["site"] for r in rows]) for w, rows in per.items())
+
+
+def test_stream_bot_ratio_counts_between_on_time_and_all_events(spark, sf001):
+    dirs = work_dirs(spark, "t_bot")
+    rows = {r["window_start"]: r for r in jobs.stream_bot_ratio(read_table_stream(spark, sf001, "change_records"), dirs).collect()}
+    on_time, every = _closed(spark, sf001, "5 minutes", 30)
+    assert on_time and set(on_time) <= set(rows)
+    for w, r in rows.items():
+        for column, flag in (("bot_edits", True), ("human_edits", False)):
+            least, most = (sum(e["bot"] == flag for e in side.get(w, [])) for side in (on_time, every))
+            assert least <= r[column] <= most
+        assert r["bot_percentage"] == r["bot_edits"] / (r["bot_edits"] + r["human_edits"]) * 100.0
+    assert {w: v["botEdits"] for w, _, v in _topic(spark, dirs)} == {w: r["bot_edits"] for w, r in rows.items()}
+
+
+def test_stream_feed_passes_every_event_it_can(spark, sf001):
+    """In a single batch the live feed equals the batch feed; each event is published as JSON."""
+    dirs = work_dirs(spark, "t_feed")
+    fed = jobs.stream_feed(read_table_stream(spark, sf001, "change_records"), dirs)
+    want = _rows(E.throttled_feed(spark, sf001, store=f"{dirs['root']}/batch"), ["partition", "offset", "event_time"])
+    assert want and _rows(fed, ["partition", "offset", "event_time"]) == want
+    published = spark.read.parquet(dirs["sink"]).select("partition", "offset", "key", "value")
+    batch = spark.read.parquet(f"{dirs['root']}/batch/feed/version=1").select(*published.columns)
+    assert _rows(published, published.columns) == _rows(batch, published.columns)
+    assert all({"id", "title", "lengthNew", "lengthOld"} <= set(json.loads(r["value"])) for r in published.collect())
+
+
+def test_stream_feed_keeps_its_distance_between_batches(spark, chunked):
+    times = sorted(r["event_time"] for r in jobs.stream_feed(_stream(spark, chunked, "change_records"), work_dirs(spark, "t_feed")).collect())
+    assert times and all((b - a).total_seconds() >= 0.2 for a, b in zip(times, times[1:]))
+
+
+def test_stream_spikes_equal_batch(spark, sf001, chunked):
+    dirs = work_dirs(spark, "t_spikes")
     cols = ["site", "window_start", "severity", "edit_count"]
-    got, exp = set(_rows(alerts, cols)), set(_rows(batch, cols))
-    assert got <= exp or len(got ^ exp) <= max(2, len(exp) // 10)
+    got = set(_rows(jobs.stream_spike_alerts(_stream(spark, chunked, "change_records"), dirs), cols))
+    exp = set(_rows(E.spike_alerts(spark, sf001), cols))
+    assert got and len(got ^ exp) <= max(2, len(exp) // 10)  # late events count in the batch only
+    assert {(k, w) for w, k, _ in _topic(spark, dirs)} == {(site, w) for site, w, *_ in got}
+
+
+@pytest.mark.parametrize("job, key", [
+    (jobs.stream_edit_stats, ["window_start"]),
+    (jobs.stream_top_wikis, ["window_start", "rank"]),
+    (jobs.stream_bot_ratio, ["window_start"]),
+])
+def test_a_stopped_job_goes_on_where_it_was(spark, chunked, tmp_path, job, key):
+    """Half of the files, a restart without input, then the rest: the same windows as in one run, each once."""
+    want = _rows(job(_stream(spark, chunked, "change_records"), work_dirs(spark, "whole")), key)
+    dirs = work_dirs(spark, "parts", str(tmp_path / "work"))
+    for files in ((0, 1), (), (2, 3)):
+        for part in files:
+            folder = f"change_records.parquet/part={part:02d}"
+            shutil.copytree(f"{chunked}/{folder}", tmp_path / folder)
+        got = _rows(job(_stream(spark, str(tmp_path), "change_records"), dirs), key)
+    assert len(set(got)) == len(got)
+    assert want and {w for w, *_ in got} == {w for w, *_ in want}
 
 
 def test_stream_snapshots_equal_batch(spark, sf001, chunked):
@@ -111,6 +186,22 @@ def test_start_analytics_decodes_once_and_feeds_four_streams(spark, sf001):
     assert out["spike_alerts"] > 0
 
 
+def test_live_analytics_run_side_by_side(spark, sf001, tmp_path):
+    from changeflow.plans import streams
+
+    queries = streams.start_live_analytics(spark, sf001, str(tmp_path), every="1 second")
+    try:
+        assert set(queries) == {"decode", *streams.ANALYTICS}
+        for query in queries.values():  # the decoder comes first
+            query.processAllAvailable()
+            assert query.isActive
+    finally:
+        for query in queries.values():
+            query.stop()
+    for name in streams.ANALYTICS:
+        assert spark.read.parquet(str(tmp_path / name / "sink")).count() > 0
+
+
 def test_live_trigger_runs_continuously(spark, chunked):
     dirs = work_dirs(spark, "t_live")
     query = jobs.stream_bot_ratio(_stream(spark, chunked, "change_records"), dirs, live="1 second")
