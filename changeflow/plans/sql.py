@@ -1,5 +1,6 @@
 """Index of the reference SQL: job name -> DuckDB SQL stating its result."""
 
+from changeflow.plans import archive_sql as A
 from changeflow.plans import events_sql as E
 from changeflow.plans import serving_sql as S
 
@@ -18,6 +19,10 @@ ORACLE_SQL = {
     "top_editors": E.TOP_EDITORS_SQL,
     "user_activity": E.USER_ACTIVITY_SQL,
     "redelivered_events": E.REDELIVERED_EVENTS_SQL,
+    "site_sessions": A.SITE_SESSIONS_SQL,
+    "trending_pages": A.TRENDING_PAGES_SQL,
+    "editor_retention": A.EDITOR_RETENTION_SQL,
+    "archive_changes": A.ARCHIVE_CHANGES_SQL,
     "stats_history": S.STATS_HISTORY_SQL,
     "bot_ratio_history": S.BOT_RATIO_HISTORY_SQL,
     "snapshot_range": S.SNAPSHOT_RANGE_SQL,

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("change_records", "result_records", "sse_lines", "edit_stats_snapshot", "bot_ratio_snapshot", "events")
+TABLES = ("change_records", "result_records", "sse_lines", "edit_stats_snapshot", "bot_ratio_snapshot", "events", "change_archive")
 
 
 def _norm(v):

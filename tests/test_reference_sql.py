@@ -3,10 +3,10 @@
 import pytest
 from compare import assert_same
 
-from changeflow.plans import events, serving
+from changeflow.plans import archive, events, serving
 from changeflow.plans.sql import ORACLE_SQL
 
-JOBS = {**{n: getattr(events, n) for n in dir(events)}, **{n: getattr(serving, n) for n in dir(serving)}}
+JOBS = {name: getattr(module, name) for module in (archive, events, serving) for name in dir(module)}
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
