@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow.operators import history, results
 from changeflow.plans.events import use_utc
 from changeflow.session import hadoop_path
-from changeflow.sources.tables import read_table_stream
+from changeflow.sources.stored import stored_table
+from changeflow.sources.tables import read_table, read_table_stream
 from changeflow.streaming import jobs
-from changeflow.streaming.runner import work_dirs
+from changeflow.streaming.runner import BatchVersions, work_dirs
 
 
 def _records(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -94,3 +96,68 @@ def start_analytics(spark: SparkSession, base_dir: str, root: str | None = None)
     return reduce(DataFrame.unionByName, parts).groupBy("analytic").agg(
         F.count(F.lit(1)).alias("rows"), F.min("window_start").alias("first_window"), F.max("window_start").alias("last_window")
     )
+
+
+TOPIC_SCHEMA = "topic string, window_start timestamp, key string, value string"
+
+
+def _edits(record: str = "value"):
+    """The events that a published result record counts."""
+    number = lambda field: F.coalesce(F.get_json_object(record, f"$.{field}").cast("long"), F.lit(0).cast("long"))
+    sites = F.from_json(record, "array<struct<edits bigint>>")
+    return (
+        F.when(F.col("topic") == results.STATS_TOPIC, number("totalEdits"))
+        .when(F.col("topic") == results.TOP_SITES_TOPIC, F.aggregate(sites, F.lit(0).cast("long"), lambda a, e: a + e["edits"]))
+        .when(F.col("topic") == results.BOT_RATIO_TOPIC, number("botEdits") + number("humanEdits"))
+        .otherwise(number("editCount"))
+    )
+
+
+def lines_to_results(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The whole live service over the raw lines: republish the events, thin them
+    for the feed, and publish the four analytics.  Returns the result records."""
+    root = work_dirs(spark, "lines_to_results", root)["root"]
+    ingest = work_dirs(spark, "ingest", f"{root}/ingest")
+    jobs.stream_ingest(_records(spark, base_dir, "sse_lines"), ingest)
+
+    def published(*unused: str) -> DataFrame:
+        table = spark.readStream.schema(f"{jobs.PUBLISHED_SCHEMA}, batch_id int").parquet(f"{ingest['sink']}/events")
+        return table.drop(*unused)
+
+    jobs.stream_feed(published(), work_dirs(spark, "feed", f"{root}/feed"))
+    topics = []
+    for name, job in ANALYTICS.items():
+        dirs = work_dirs(spark, name, f"{root}/{name}")
+        job(published("key", "value"), dirs)
+        topics.append(BatchVersions(f"{dirs['root']}/topic").read_all(spark, TOPIC_SCHEMA))
+    return reduce(DataFrame.unionByName, topics).withColumn("edits", _edits())
+
+
+def gateway_run(
+    spark: SparkSession, base_dir: str, as_of: str = "2026-03-03T00:00:00Z", keep: str = "24 hours", root: str | None = None
+) -> DataFrame:
+    """The whole serving gateway over the result topics: snapshots of both metrics
+    join their stored tables (below ``root/tables``) once per tick, rows older than
+    ``keep`` at ``as_of`` are deleted, and latest values and alerts are kept.
+
+    Returns what both tables hold; ``origin`` tells the rows that this run added.
+    """
+    root = work_dirs(spark, "gateway_run", root)["root"]
+    received = lambda: _records(spark, base_dir, "result_records")
+    dirs = lambda name: work_dirs(spark, name, f"{root}/{name}")
+    jobs.stream_latest_values(received(), dirs("latest_values"))
+    jobs.stream_alert_log(received(), dirs("alert_log"))
+    taken = {
+        "edit_stats_snapshot": jobs.stream_snapshots(received(), dirs("stats")),
+        "bot_ratio_snapshot": jobs.stream_snapshots(
+            received(), dirs("bot_ratio"), "300 seconds", read_results=results.bot_ratio_results, held_schema=jobs.BOT_RATIO_HELD
+        ),
+    }
+    edits = {"edit_stats_snapshot": F.col("total_edits"), "bot_ratio_snapshot": F.col("bot_edits") + F.col("human_edits")}
+    parts = []
+    for name, fresh in taken.items():
+        table, initial = stored_table(spark, f"{root}/tables", name), read_table(spark, base_dir, name)
+        merged = history.upsert(table.read(initial).select(*initial.columns), fresh)
+        held = table.replace(history.retain(merged, as_of, keep))
+        parts.append(held.select(F.lit(name).alias("source_table"), "id", "recorded_at", edits[name].alias("edits"), "origin"))
+    return reduce(DataFrame.unionByName, parts)

@@ -31,7 +31,7 @@ from changeflow.functions import json_fields as J
 from changeflow.operators import decode, feed, history, results, spikes
 from changeflow.operators import records as R
 from changeflow.operators.analytics import ratio_percent, top_wikis, window_minutes
-from changeflow.operators.normalize import normalize
+from changeflow.operators.normalize import NORMALIZED_COLUMNS, edit_size, normalize, site_key, user_key
 from changeflow.streaming.runner import BatchVersions, batch_ids, run
 
 EVENT_SCHEMA = (
@@ -99,6 +99,14 @@ def stream_decode(records: DataFrame, dirs: dict[str, str], live: str | None = N
                lambda: out_events.read_all(spark, EVENT_SCHEMA))
 
 
+# What the ingest job writes for each decoded line: the canonical event, whose
+# partition is 0, offset the line's id and time that of its receipt, and its record.
+PUBLISHED_SCHEMA = (
+    "line_id long, partition int, offset long, event_time timestamp, site string, user_key string, bot boolean, "
+    "type string, size long, key string, value string"
+)
+
+
 def stream_ingest(lines: DataFrame, dirs: dict[str, str], live: str | None = None):
     """The ingest job on a raw line stream: decoded lines published as keyed
     records (``/events``), rejected lines quarantined with excerpts (``/rejects``)."""
@@ -110,7 +118,12 @@ def stream_ingest(lines: DataFrame, dirs: dict[str, str], live: str | None = Non
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         ok = J.keep_where(batch.withColumn("_ok", F.col("outcome") == "decoded"), "_ok")
-        out.write(R.event_records(ok, ["line_id"]), batch_id)
+        ok = ok.withColumns({
+            "partition": F.lit(0), "offset": F.col("line_id"), "event_time": F.date_trunc("millisecond", "received_at"),
+            "site": site_key(F.col("server_name")), "user_key": user_key(F.col("user")),
+            "size": edit_size(F.col("length_new"), F.col("length_old")),
+        })
+        out.write(R.event_records(ok, ["line_id", *NORMALIZED_COLUMNS]), batch_id)
         bad = J.keep_where(batch.withColumn("_rej", F.col("outcome") == "rejected"), "_rej")
         quarantine.write(bad.select("line_id", "conn_id", F.substring("candidate", 1, 200).alias("excerpt")), batch_id)
         batch.unpersist()
@@ -234,11 +247,15 @@ def stream_spike_alerts(
 def stream_feed(records: DataFrame, dirs: dict[str, str], interval: str = "200 milliseconds", live: str | None = None):
     """Live feed: per micro-batch, events in record-time order pass when at
     least ``interval`` after the last passed one; the last passed time is the
-    state carried between batches.  Each passed event is written with its JSON."""
+    state carried between batches.  Each passed event is written with its JSON.
+    ``records`` are landed records, or events that the ingest job published."""
     spark = records.sparkSession
-    decoded = decode.decode_records(records, with_meta=True)
-    good = J.keep_where(decoded.withColumn("_ok", ~F.col("_bad")), "_ok")
-    ev = R.event_records(good, ["partition", "offset", "event_time"])
+    if "event_time" in records.columns:
+        ev = records.select("partition", "offset", "event_time", "key", "value")
+    else:
+        decoded = decode.decode_records(records, with_meta=True)
+        good = J.keep_where(decoded.withColumn("_ok", ~F.col("_bad")), "_ok")
+        ev = R.event_records(good, ["partition", "offset", "event_time"])
     interval_us = feed.interval_micros(interval)
     state = BatchVersions(f"{dirs['root']}/state")
     passed = BatchVersions(dirs["sink"])
@@ -260,19 +277,18 @@ def stream_feed(records: DataFrame, dirs: dict[str, str], interval: str = "200 m
                lambda: passed.read_all(spark, "partition int, offset long, event_time timestamp"))
 
 
-SNAPSHOT_SCHEMA = (
-    "id long, window_start timestamp, window_end timestamp, total_edits long, unique_users long, "
-    "edits_per_minute double, avg_edit_size double, recorded_at timestamp"
-)
-SNAPSHOT_COLUMNS = [c.split()[0] for c in SNAPSHOT_SCHEMA.split(", ")]
-RESULT_SCHEMA = (
-    "partition int, offset long, emitted_at timestamp, window_start timestamp, window_end timestamp, "
-    "total_edits long, unique_users long, avg_edit_size double, edits_per_minute double"
+# What a snapshot holds of each metric's result.
+STATS_HELD = (
+    "window_start timestamp, window_end timestamp, total_edits long, unique_users long, edits_per_minute double, avg_edit_size double"
 )
+BOT_RATIO_HELD = "bot_edits long, human_edits long, bot_percentage double"
 
 
-def stream_snapshots(result_records: DataFrame, dirs: dict[str, str], every: str = "60 seconds", live: str | None = None):
-    """Continuously turn the stats result stream into sample-and-hold rows.
+def stream_snapshots(
+    result_records: DataFrame, dirs: dict[str, str], every: str = "60 seconds", live: str | None = None,
+    read_results: Callable[[DataFrame], DataFrame] = results.stats_results, held_schema: str = STATS_HELD,
+):
+    """Continuously turn a result stream, by default that of the stats, into sample-and-hold rows.
 
     A tick is written once a result emitted at or after it has arrived; the
     latest result seen so far is the state.  After the input ends, the ticks
@@ -283,19 +299,21 @@ def stream_snapshots(result_records: DataFrame, dirs: dict[str, str], every: str
     every_us = feed.interval_micros(every)
     state = BatchVersions(f"{dirs['root']}/state")
     rows = BatchVersions(dirs["sink"])
-    cols = ["window_start", "window_end", "total_edits", "unique_users", "avg_edit_size", "edits_per_minute"]
+    cols = [c.split()[0] for c in held_schema.split(", ")]
+    result_schema = f"partition int, offset long, emitted_at timestamp, {held_schema}"
+    snapshot_schema = f"id long, {held_schema}, recorded_at timestamp"
 
     def emit(results_df: DataFrame, low_us, high_us, batch_id: int) -> None:
         held = history.sample_and_hold(results_df, every, "emitted_at", ["partition", "offset"], until=F.timestamp_micros(F.lit(high_us)))
         if low_us is not None:
             held = held.filter(F.unix_micros("recorded_at") > low_us)
-        rows.write(history.with_snapshot_id(held).select(*SNAPSHOT_COLUMNS), batch_id)
+        rows.write(history.with_snapshot_id(held).select("id", *cols, "recorded_at"), batch_id)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        stats = results.stats_results(batch).drop("payload")
-        prior = state.latest_before(spark, batch_id, RESULT_SCHEMA + ", last_tick long")
+        new = read_results(batch).select("partition", "offset", "emitted_at", *cols)
+        prior = state.latest_before(spark, batch_id, result_schema + ", last_tick long")
         last_tick = prior.agg(F.max("last_tick")).first()[0]
-        both = prior.drop("last_tick").unionByName(stats).persist()
+        both = prior.drop("last_tick").unionByName(new).persist()
         newest = both.agg(F.max(F.unix_micros("emitted_at"))).first()[0]
         if newest is None:
             state.write_state(prior, batch_id)
@@ -309,14 +327,14 @@ def stream_snapshots(result_records: DataFrame, dirs: dict[str, str], every: str
     query = run(result_records.writeStream.foreachBatch(step), dirs["checkpoint"], live, lambda: None)
     if live:
         return query
-    final = state.newest(spark, RESULT_SCHEMA + ", last_tick long")
+    final = state.newest(spark, result_schema + ", last_tick long")
     done = final.select(F.unix_micros("emitted_at").alias("t"), "last_tick").first()
     if done is not None:
         # End of input: the ticks up to one period after the newest result.  They take the place
         # of the next batch, so a restart writes them anew instead of once more.
         closing_batch = batch_ids(spark, state.root)[-1] + 1
         emit(final.drop("last_tick"), done["last_tick"], done["t"] + every_us, closing_batch)
-    return rows.read_all(spark, SNAPSHOT_SCHEMA)
+    return rows.read_all(spark, snapshot_schema)
 
 
 def stream_latest_values(result_records: DataFrame, dirs: dict[str, str], live: str | None = None):
@@ -333,3 +351,17 @@ def stream_latest_values(result_records: DataFrame, dirs: dict[str, str], live:
 
     return run(result_records.writeStream.foreachBatch(step), dirs["checkpoint"], live,
                lambda: state.newest(spark, schema).select("metric", "written_at", "payload"))
+
+
+def stream_alert_log(result_records: DataFrame, dirs: dict[str, str], live: str | None = None):
+    """Continuously log every alert received, repeated deliveries included."""
+    spark = result_records.sparkSession
+    log = BatchVersions(dirs["sink"])
+    alerts = results.alert_results(result_records).select(
+        "partition", "offset", "emitted_at", "alert_id", "wiki", "severity", "edit_count", "baseline", "detected_at", "message"
+    )
+    schema = (
+        "partition int, offset long, emitted_at timestamp, alert_id string, wiki string, severity string, edit_count long, "
+        "baseline double, detected_at timestamp, message string"
+    )
+    return run(alerts.writeStream.foreachBatch(log.write), dirs["checkpoint"], live, lambda: log.read_all(spark, schema))
