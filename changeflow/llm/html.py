@@ -4,7 +4,9 @@ A page is read as a sequence of words and tags.  Words score positive and tags
 negative, and the article is the contiguous stretch with the highest sum, which
 one linear scan finds.  How much a word or tag counts depends on the element it
 belongs to; the weights come from pages whose own markup labels the article.
-Elements that never hold article text (menus, forms, adverts, ...) are left out.
+Elements that never hold article text (menus, adverts, ...) are left out.  Forms
+and elements with a telling name (``sidebar-right``) are left out too, unless
+the page keeps its article or most of its words in them.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ SPACES = frozenset(("br", "td", "th", "img"))
 INLINE = frozenset("a abbr b cite code em i label mark q s small span strong sub sup td th time u".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NO_TEXT = frozenset("aside button canvas datalist dialog footer form head iframe menu nav noscript object select svg template".split())
+LABELS = frozenset(("label", "legend"))  # left out in forms
 ARTICLE = frozenset(("article", "main"))
 # Words in class, id and role that name page furniture.
 FURNITURE = re.compile(
@@ -37,6 +40,11 @@ FURNITURE = re.compile(
     r"promo\w*|recommended|related|replies|respond|search|share|sharing|sidebar|signup|site-header|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:[-_]+[a-z0-9]+)*"
 )
+# Those of them that hold texts of other authors or pages.
+FOREIGN = re.compile(
+    r"(?!(?:.*[-_])?(?:has|no|with|without)[-_])(?:.*[-_])?(?:ads?|advert\w*|comments?|consent|cookies?|disqus|gdpr|promo\w*|recommended|related|"
+    r"replies|respond|sponsor\w*)(?:[-_].*)?"
+)
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""\s(?:hidden(?=[\s/>=]|$)|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
 PIECE = re.compile(
@@ -49,13 +57,46 @@ PIECE = re.compile(
 )
 
 
-def _furniture(name: str, attributes: str) -> bool:
-    if name in NO_TEXT:
-        return True
+def _furniture(name: str, attributes: str) -> str:
+    """``always`` for an element that never holds article text, ``named`` for one
+    that only looks so, ``foreign`` if it seems to hold texts of others, else empty."""
+    if name in NO_TEXT and name != "form":
+        return "always"
     if not attributes or name in ("html", "body", "article", "main"):
-        return False
-    names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower().split()
-    return any(map(FURNITURE.fullmatch, names)) or bool(HIDDEN.search(attributes))
+        return "named" if name == "form" else ""
+    if HIDDEN.search(attributes):
+        return "always"
+    names = [n for n in " ".join("".join(x) for x in NAMES.findall(attributes)).lower().split() if FURNITURE.fullmatch(n)]
+    if name != "form" and any(map(FOREIGN.fullmatch, names)):
+        return "foreign"
+    return "named" if names or name == "form" else ""
+
+
+class _Part:
+    """An article or a piece of furniture: its place among the pieces of a page
+    and its words outside links, first without those in foreign elements, then all."""
+
+    def __init__(self, name: str, kind: str, depth: int, start: int, words: list[int]):
+        self.name, self.kind, self.depth, self.start, self.end = name, kind, depth, start, start
+        self.words = tuple(words)
+
+    def close(self, end: int, words: list[int]) -> None:
+        self.end = end
+        self.words = (words[0] - self.words[0], words[1] - self.words[1])
+
+
+def _left_out(parts: list[_Part], words: list[int]) -> Iterator[_Part]:
+    """The furniture that holds neither the page's article nor most of its words."""
+    count = 0 if words[0] else 1  # foreign elements count if there is nothing else
+    bodies = []
+    for name in ARTICLE:
+        body = max((p for p in parts if p.name == name), key=lambda p: p.words, default=None)
+        if body and (body.words[0] or 2 * body.words[1] > words[1]):
+            bodies.append(body)
+    for p in parts:
+        if p.kind and not any(p.start <= b.start and b.end <= p.end for b in bodies):
+            if 2 * p.words[count] <= words[count] or (p.kind == "foreign" and not count):
+                yield p
 
 
 def read_page(page: str | None) -> Iterator[tuple[str, str, str, bool]]:
@@ -68,20 +109,33 @@ def read_page(page: str | None) -> Iterator[tuple[str, str, str, bool]]:
     stack: list[str] = []
     open_tags: Counter = Counter()
     hidden = None  # depth of the element whose content is left out
+    pieces: list[tuple[str, str, str, bool]] = []
+    parts: list[_Part] = []
+    open_parts: list[_Part] = []
+    words = [0, 0]
+    foreign = 0  # open foreign elements
 
     def close(depth: int) -> None:
-        nonlocal hidden
+        nonlocal hidden, foreign
         for name in stack[depth:]:
             open_tags[name] -= 1
         del stack[depth:]
         if hidden is not None and depth <= hidden:
             hidden = None
+        while open_parts and depth <= open_parts[-1].depth:
+            part = open_parts.pop()
+            part.close(len(pieces), words)
+            foreign -= part.kind == "foreign"
 
     for m in PIECE.finditer(page or ""):
         _, slash, name, attributes, text = m.groups()
         if text:
             if hidden is None:
-                yield "text", stack[-1] if stack else "body", text, bool(open_tags["article"])
+                pieces.append(("text", stack[-1] if stack else "body", text, bool(open_tags["article"])))
+                if not open_tags["a"]:
+                    n = len(text.split())
+                    words[1] += n
+                    words[0] += 0 if foreign else n
             continue
         if not name:
             continue
@@ -90,7 +144,7 @@ def read_page(page: str | None) -> Iterator[tuple[str, str, str, bool]]:
             if open_tags[name]:
                 close(len(stack) - 1 - stack[::-1].index(name))
             if name in BLOCKS and hidden is None:
-                yield "end", name, "", False
+                pieces.append(("end", name, "", False))
             continue
         if name in BLOCKS and open_tags["p"]:  # a block ends an open paragraph
             for depth in range(len(stack) - 1, -1, -1):
@@ -101,12 +155,25 @@ def read_page(page: str | None) -> Iterator[tuple[str, str, str, bool]]:
         if hidden is None:
             outside = not (open_tags["article"] or open_tags["main"])
             kind, space = "block" if name in BLOCKS else "tag", " " if name in SPACES else ""
-            yield kind, name, space, bool(open_tags["article"]) or name == "article"
-            if name not in VOID and (_furniture(name, attributes) or (name == "header" and outside)):
-                hidden = len(stack)
+            pieces.append((kind, name, space, bool(open_tags["article"]) or name == "article"))
+            if name not in VOID:
+                role = _furniture(name, attributes)
+                if role == "always" or (name in LABELS and open_tags["form"]):
+                    hidden = len(stack)
+                elif role or name in ARTICLE or (name == "header" and outside):
+                    parts.append(_Part(name, role or ("named" if name == "header" else ""), len(stack), len(pieces), words))
+                    open_parts.append(parts[-1])
+                    foreign += role == "foreign"
         if name not in VOID:
             stack.append(name)
             open_tags[name] += 1
+    close(0)
+    done = 0
+    for part in _left_out(parts, words):
+        if part.start >= done:
+            yield from pieces[done : part.start]
+            done = part.end
+    yield from pieces[done:]
 
 
 def _known(name: str) -> str:

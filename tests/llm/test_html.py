@@ -30,6 +30,29 @@ def test_page_without_article_element(weights):
     assert html.main_text(page, weights) == TEXT
 
 
+BODY = "<h1>Blue whales</h1><p>They sing &amp; dive all night long.</p><p>Nobody knows why they do it.</p>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form action='x'><label>Your name</label><input><select><option>One</select>{BODY}<button>Send</button></form>",
+        f"<form><div class='sidebar'><p>Most read</p></div><article>{BODY}</article></form>",
+        f"<div class='sidebar-right'>{BODY}</div><div class='menu'><a>Home</a></div>",
+        f"<main><div class='content-with-sidebar'><article>{BODY}</article></div></main>",
+        f"<div>The Daily Whale</div><div class='promo-page'><article>{BODY}</article></div>",
+    ],
+)
+def test_text_inside_a_form_or_a_named_wrapper(weights, page):
+    assert html.main_text(page, weights).removeprefix("The Daily Whale\n") == TEXT
+
+
+def test_long_comments_stay_out(weights):
+    comments = "".join(f"<article><p>Whale fan {i} says that they are really great animals.</p></article>" for i in range(40))
+    assert html.main_text(f"<div>{BODY}</div><div class='comments-area'>{comments}</div>", weights) == TEXT
+    assert html.main_text(f"<form><article>{BODY}</article><div class='comments-area'>{comments}</div></form>", weights) == TEXT
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<", "<p", "<!--", "<script>x", "</p></p>", "<nav>menu</nav>"])
 def test_odd_pages_without_text(weights, page):
     assert html.main_text(page, weights).strip("<") == ""
