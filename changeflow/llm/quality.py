@@ -3,8 +3,9 @@
 Every document gets four scores between 0 and 1 (symbols, shouting, repeated
 lines, repeated words).  A cutoff on a score rejects documents above it.  The
 cutoffs are not guessed: documents that people labelled as good form a holdout,
-and a cutoff is used only if the exact binomial test on that holdout proves
-that it rejects at most the allowed share of good documents of its stratum.
+and a set of cutoffs is used only if the exact binomial test on that holdout
+proves that together they reject at most the allowed share of good documents of
+their stratum.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SYMBOLS = b"#*$%&|<>"
 SHOUTING = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ!"
 # Cutoffs a rule may take, loosest first.  Fixed before any label is seen.
 CUTOFFS = tuple(x / 20 for x in range(19, 0, -1))
+# The order in which rules are tightened, also fixed beforehand.  Repetition comes last, since lists and refrains have it too.
+STEPS = tuple((rule, cutoff) for rules in (RULES[:2], RULES[2:]) for cutoff in CUTOFFS for rule in rules)
 WINDOW = 5
 
 
@@ -78,18 +81,18 @@ def tail(k: int, n: int, p: float) -> float:
     return min(1.0, math.exp(top) * sum(math.exp(x - top) for x in log))
 
 
-def certified(rejected: Sequence[int], n: int, risk: float, level: float) -> float | None:
-    """The tightest cutoff proven to reject at most ``risk`` of the good documents.
+def certified(rejected: Sequence[int], n: int, risk: float, level: float, steps: Sequence = CUTOFFS) -> float | None:
+    """The tightest of ``steps`` proven to reject at most ``risk`` of the good documents.
 
-    ``rejected[i]`` of the ``n`` holdout documents lie above ``CUTOFFS[i]``.
-    The cutoffs are tested from loose to tight and testing stops at the first
+    ``rejected[i]`` of the ``n`` holdout documents are rejected at ``steps[i]``.
+    The steps are tested from loose to tight and testing stops at the first
     that fails, so the sequence as a whole errs with probability ``level``.
     """
     best = None
-    for cutoff, k in zip(CUTOFFS, rejected):
+    for step, k in zip(steps, rejected):
         if k >= risk * n or tail(k, n, risk) > level:
             break
-        best = cutoff
+        best = step
     return best
 
 
@@ -103,21 +106,24 @@ def fit_cutoffs(
     """Choose cutoffs from labelled good documents (rows with the ``SIGNALS`` columns).
 
     ``risk`` is the share of good documents that all rules together may reject
-    in a stratum, ``error`` the probability that any promise fails.  Both are
-    divided over the rules and strata (union bound).  Strata not named share
-    the group ``other``.  A rule without enough labels gets no cutoff and
-    rejects nothing.  Only counts reach the driver: one row per stratum.
+    in a stratum, ``error`` the probability that any promise fails, divided over
+    the strata (union bound).  In each stratum the rules are tightened in the
+    order of ``STEPS``, and every step is tested on what all cutoffs up to it
+    reject together.  Strata not named share the group ``other``.  A rule
+    without enough labels gets no cutoff and rejects nothing.  Only counts reach
+    the driver: one row per stratum.
     """
     group = F.when(F.col(stratum).isin(*strata), F.col(stratum)).otherwise("other")
-    above = [F.count_if(F.col(r) > c).alias(f"{r}_{i}") for r in RULES for i, c in enumerate(CUTOFFS)]
-    tests = len(RULES) * (len(strata) + 1)
+    # The first step that rejects a document; all later ones do too.
+    first = F.least(*[F.when(F.col(rule) > cutoff, i).otherwise(len(STEPS)) for i, (rule, cutoff) in enumerate(STEPS)])
     out = {}
-    for row in holdout.groupBy(group.alias("stratum")).agg(F.count("*").alias("n"), *above).collect():
-        for rule in RULES:
-            counts = [row[f"{rule}_{i}"] for i in range(len(CUTOFFS))]
-            cutoff = certified(counts, row["n"], risk / len(RULES), error / tests)
-            if cutoff is not None:
-                out[row["stratum"], rule] = cutoff
+    firsts = holdout.select(group.alias("stratum"), first.alias("first"))
+    counts = [F.count_if(F.col("first") <= i).alias(f"step_{i}") for i in range(len(STEPS))]
+    for row in firsts.groupBy("stratum").agg(F.count("*").alias("n"), *counts).collect():
+        rejected = [row[f"step_{i}"] for i in range(len(STEPS))]
+        last = certified(rejected, row["n"], risk, error / (len(strata) + 1), range(len(STEPS)))
+        if last is not None:
+            out |= {(row["stratum"], rule): cutoff for rule, cutoff in STEPS[: last + 1]}
     return out
 
 

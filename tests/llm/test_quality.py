@@ -49,6 +49,22 @@ def test_junk_goes_and_good_stays(spark):
     assert kept == {i for i, *_ in good}
 
 
+def test_few_labels_are_enough_for_all_rules_together(spark):
+    zeros = [f"0.0D as {r}" for r in quality.RULES]
+    clean = spark.range(113).selectExpr("'es' as lang", *zeros)
+    assert quality.fit_cutoffs(clean) == {("es", r): quality.CUTOFFS[-1] for r in quality.RULES}
+    assert quality.fit_cutoffs(clean.limit(112)) == {}
+
+
+def test_rules_share_one_risk(spark):
+    # Each rule alone would reject 3% of the good documents, two together 6%.
+    share = lambda k, r: f"if(id % 100 in ({3 * k}, {3 * k + 1}, {3 * k + 2}), 0.5D, 0.0D) as {r}"
+    good = spark.range(10000).selectExpr("'en' as lang", *[share(k, r) for k, r in enumerate(quality.RULES)])
+    cutoffs = quality.fit_cutoffs(good)
+    over = [f"{r} > {c}" for (_, r), c in cutoffs.items()]
+    assert good.filter(" or ".join(over)).count() == 300
+
+
 def test_no_labels_reject_only_by_base_checks(spark):
     docs = spark.createDataFrame([(1, "# " * 9 + "a b c d", "en"), (2, "a", "en")], "doc_id bigint, text string, lang string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
