@@ -28,6 +28,8 @@ SHOUTING = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ!"
 CUTOFFS = tuple(x / 20 for x in range(19, 0, -1))
 # The order in which rules are tightened, also fixed beforehand.  Repetition comes last, since lists and refrains have it too.
 STEPS = tuple((rule, cutoff) for rules in (RULES[:2], RULES[2:]) for cutoff in CUTOFFS for rule in rules)
+# Languages with cutoffs of their own.
+STRATA = ("en", "de", "fr", "es")
 WINDOW = 5
 
 
@@ -99,7 +101,7 @@ def certified(rejected: Sequence[int], n: int, risk: float, level: float, steps:
 def fit_cutoffs(
     holdout: DataFrame,
     stratum: str = "lang",
-    strata: Sequence[str] = ("en", "de", "fr", "es"),
+    strata: Sequence[str] = STRATA,
     risk: float = 0.04,
     error: float = 0.05,
 ) -> dict[tuple[str, str], float]:
@@ -127,9 +129,12 @@ def fit_cutoffs(
     return out
 
 
-def verdict(cutoffs: dict[tuple[str, str], float], stratum: str = "lang", prefix: str = "") -> F.Column:
-    """True for documents that pass the base checks and every certified cutoff."""
-    named = sorted({s for s, _ in cutoffs} - {"other"})
+def verdict(cutoffs: dict[tuple[str, str], float], stratum: str = "lang", prefix: str = "", strata: Sequence[str] = STRATA) -> F.Column:
+    """True for documents that pass the base checks and every certified cutoff.
+
+    ``strata`` are those that the cutoffs were fitted for.  One without a cutoff
+    has no limit; only strata not named take the cutoffs of ``other``.
+    """
     by_rule = defaultdict(dict)
     for (name, rule), cutoff in cutoffs.items():
         by_rule[rule][name] = cutoff
@@ -137,7 +142,7 @@ def verdict(cutoffs: dict[tuple[str, str], float], stratum: str = "lang", prefix
     over = F.lit(False)
     for rule, of in by_rule.items():
         limit = F.lit(of.get("other", 1.0))
-        for name in named:
+        for name in strata:
             limit = F.when(key == name, F.lit(of.get(name, 1.0))).otherwise(limit)
         over = over | (F.col(prefix + rule) > limit)
     return ~base_failed(prefix) & ~over

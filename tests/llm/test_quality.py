@@ -65,6 +65,14 @@ def test_rules_share_one_risk(spark):
     assert good.filter(" or ".join(over)).count() == 300
 
 
+def test_cutoffs_of_other_languages_do_not_reach_a_named_one(spark):
+    scores = ["20L as n_words", "0L as n_repeat_words", *[f"0.5D as {r}" for r in quality.RULES]]
+    docs = spark.createDataFrame([("es",), ("it",), (None,)], "lang string").selectExpr("lang", *scores)
+    cutoffs = {("other", r): 0.05 for r in quality.RULES}
+    assert [r["lang"] for r in docs.filter(quality.verdict(cutoffs)).collect()] == ["es"]
+    assert [r["lang"] for r in docs.filter(quality.verdict(cutoffs, strata=["it"])).collect()] == ["it"]
+
+
 def test_no_labels_reject_only_by_base_checks(spark):
     docs = spark.createDataFrame([(1, "# " * 9 + "a b c d", "en"), (2, "a", "en")], "doc_id bigint, text string, lang string")
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
