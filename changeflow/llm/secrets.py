@@ -34,9 +34,10 @@ CLASSES = (
 ALLOWED = (
     re.compile(r"[A-Za-z_/=+-]+"),  # words, paths and rulers without any digit
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
-    re.compile(r"(?i).*(example|sample|dummy|placeholder|x{6}|0123456789|abcdefgh).*"),  # documentation
     re.compile(r"([A-Za-z]+|[0-9]{1,4})([-_/=+]+([A-Za-z]+|[0-9]{1,4}))*"),  # slugs and dates
 )
+# Marks a value as documentation, but not what stands beside it in an assignment or path.
+SAMPLE = re.compile(r"example|sample|dummy|placeholder|x{6}|0123456789|abcdefgh", re.IGNORECASE)
 # n * log2(n) for the counts that a window can hold.
 _NLOGN = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -62,6 +63,31 @@ def random_stretches(token: str, least: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _is_sample(token: str, start: int, end: int) -> bool:
+    """Whether the part between slashes that holds the stretch is documentation.
+
+    That is the part with most of the stretch; of several that hold a whole
+    window, one that is no documentation decides.
+    """
+    parts = [(min(p.end(), end) - max(p.start(), start), not SAMPLE.search(p[0])) for p in re.finditer("[^/]+", token)]
+    return not max((min(n, WINDOW), real) for n, real in parts)[1]
+
+
+def _random_places(token: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of the stretches of a token that are random and not allowed."""
+    if any(a.fullmatch(token) for a in ALLOWED):
+        return
+    sample = SAMPLE.search(token)
+    if sample and "=" in token:  # names and values are judged apart
+        for m in re.finditer("[^=]{%d,}" % WINDOW, token):
+            yield from ((m.start() + s, m.start() + e) for s, e in _random_places(m[0]))
+        return
+    least = next(e for kind, e in CLASSES if kind.fullmatch(token))
+    for start, end in random_stretches(token, least) if least else ():
+        if not (sample and _is_sample(token, start, end)):
+            yield start, end
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in the text, in text order; end is exclusive."""
     text = text or ""
@@ -70,11 +96,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        token = m[0]
-        if any(a.fullmatch(token) for a in ALLOWED):
-            continue
-        least = next(e for kind, e in CLASSES if kind.fullmatch(token))
-        for start, end in random_stretches(token, least) if least else ():
+        for start, end in _random_places(m[0]):
             start, end = start + m.start(), end + m.start()
             if not any(s <= start and end <= e for s, _, e in known):
                 found.append((start, 3, end))

@@ -34,6 +34,19 @@ def test_random_tokens_are_found_and_ordinary_ones_are_not():
         assert [x for x in secrets.find_secrets(text) if x[0] == "entropy"] == [], text
 
 
+@pytest.mark.parametrize("around", ["/srv/sample/{}", "EXAMPLE_APP_KEY={}", "{}/example", "a=dummy/b={}", "/sample/EXAMPLEq7Zt5Lm2Xc9Vb4Nw8Rk1/{}"])
+@pytest.mark.parametrize("key", ["zX9fQ2mL7vRt4Kp8Wb1Ns6Yd3H", "zX9fQ2mL7/vRt4Kp8Wb1Ns6Yd3H+q5Jc0"])
+def test_a_sample_folder_or_name_does_not_hide_a_key(around, key):
+    text = f"see {around.format(key)} end"
+    at = text.index(key)
+    assert any(s <= at and at + len(key) <= e for _, s, e in secrets.find_secrets(text)), secrets.find_secrets(text)
+
+
+def test_sample_values_stay():
+    for text in ("key=EXAMPLEzX9fQ2mL7vRt4Kp8Wb1N", "/srv/keys/zX9fQ2mL7vRt4Kp8-sample", "wJalrXUtnFEMI/K7MDENG/bPxRfiCYzEXAMPLEKEY"):
+        assert secrets.find_secrets(text) == [], text
+
+
 def test_window_entropy_equals_direct_computation():
     import math
     import random
