@@ -9,13 +9,17 @@ the bound are aligned, and the alignment stays inside the band.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable
 
 import numpy as np
+import pyarrow.fs
+import pyarrow.parquet
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.rows import annotate, expand
+from changeflow.session import new_work_dir
 
 Q = 10
 #: Edits allowed per character of a passage.
@@ -157,17 +161,30 @@ def align(pattern: np.ndarray, text: np.ndarray, low: int, high: int, edits: int
     return (end - back[0], end, cost) if back else None
 
 
-def passage_blocks(benchmark: DataFrame, item: str = "item_id", text: str = "text", block_chars: int = BLOCK_CHARS) -> list[list[tuple[int, str]]]:
-    """The passages in blocks of about ``block_chars`` characters.
+def passage_blocks(benchmark: DataFrame, item: str = "item_id", text: str = "text", block_chars: int = BLOCK_CHARS) -> list[str]:
+    """Write the passages in blocks of about ``block_chars`` characters; returns their paths.
 
-    One block is searched for per pass over the documents, so what a task
-    holds stays bounded however large the benchmark is.
+    One block is searched for per pass over the documents, and the tasks read
+    it from the shared checkpoint folder.  So what a task holds stays bounded
+    however large the benchmark is, and no passage reaches the driver.
     """
+    spark = benchmark.sparkSession
     rows = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).filter("text is not null")
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = -(-total // block_chars)
-    part = F.pmod(F.xxhash64("item", "text"), F.lit(max(n, 1)))
-    return [[(r["item"], r["text"]) for r in rows.filter(part == i).collect()] for i in range(n)]
+    if not total:
+        return []
+    folder = new_work_dir(spark, "passages")
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(-(-total // block_chars)))
+    rows.withColumn("block", part).repartition("block").write.partitionBy("block").parquet(folder)
+    blocks = spark.read.parquet(folder).select("block").distinct().collect()
+    return [f"{folder}/block={i}" for i in sorted(r["block"] for r in blocks)]
+
+
+def read_block(path: str) -> list[tuple[int, str]]:
+    """The (item, text) pairs of a block that :func:`passage_blocks` wrote."""
+    store, name = pyarrow.fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    table = pyarrow.parquet.read_table(name, columns=["item", "text"], filesystem=store, partitioning=None)
+    return list(zip(*(c.to_pylist() for c in table.columns)))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc_id: str = "doc_id", block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -181,8 +198,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc
     out = docs.sparkSession.createDataFrame([], fields)
     for block in passage_blocks(benchmark, text="text", block_chars=block_chars):
 
-        def make(block: Sequence = block):
-            index = PassageIndex(block)
+        def make(block: str = block):
+            index = PassageIndex(read_block(block))
             return lambda d, t: ((d, *hit) for hit in index.find(t))
 
         out = out.union(expand(docs, [doc_id, text], fields, make))
@@ -193,8 +210,8 @@ def without_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     """The documents in which no benchmark passage occurs, with all their columns."""
     for block in passage_blocks(benchmark, block_chars=block_chars):
 
-        def make(block: Sequence = block):
-            index = PassageIndex(block)
+        def make(block: str = block):
+            index = PassageIndex(read_block(block))
             return lambda t: (bool(index.find(t)),)
 
         docs = annotate(docs, [text], docs.columns, "_leaked boolean", make).filter("not _leaked").drop("_leaked")

@@ -74,3 +74,15 @@ def test_tables(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 4]
     assert d.find_passages(docs, bench.limit(0)).count() == 0
     assert d.find_passages(docs.limit(0), bench).count() == 0
+
+
+def test_passages_do_not_pass_through_the_driver(spark, monkeypatch):
+    rows = [(i, f"passage {i} " * 20) for i in range(50)]
+    bench = spark.createDataFrame(rows, "item_id bigint, text string")
+    seen = []
+    collect = type(bench).collect
+    monkeypatch.setattr(type(bench), "collect", lambda self: seen.extend(out := collect(self)) or out)
+    blocks = d.passage_blocks(bench, block_chars=1000)
+    assert not any(isinstance(value, str) for row in seen for value in row)
+    assert len(blocks) > 5
+    assert sorted(row for block in blocks for row in d.read_block(block)) == rows
