@@ -1,5 +1,5 @@
 """The operators applied to the stored tables ``documents``, ``pages``,
-``benchmark`` and ``labels``: each job takes the session and the folder of the
+``embeddings``, ``benchmark`` and ``labels``: each job takes the session and the folder of the
 tables and returns one result table."""
 
 from __future__ import annotations
@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import decontaminate, html, licenses, packing, quality, secrets, shards, simhash, substrings, warc
+from changeflow.llm import (
+    decontaminate, divergence, html, impact_search, licenses, packing, quality, resampling, secrets, shards, simhash, substrings, warc,
+)
 from changeflow.session import materialize, new_work_dir
 from changeflow.sources.tables import read_table
 
@@ -77,3 +79,18 @@ def packed_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places in documents where a benchmark passage occurs."""
     return decontaminate.find_passages(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the words that set each one off."""
+    return divergence.source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every 50th embedding the five others with the greatest inner products."""
+    return impact_search.top_inner_products(read_table(spark, base_dir, "embeddings"))
+
+
+def target_sample(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that it resembles the benchmark texts."""
+    return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
