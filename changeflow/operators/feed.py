@@ -1,49 +1,39 @@
 """Live feed thinning: pass an event only if at least ``interval`` of record
 time has passed since the last passed event.
 
-The rule is sequential; it is made parallel without ever putting more than
-one chunk of time into a task:
+The rule is sequential, but what happened before a stretch of time matters to
+it only through the first event that the stretch passes, and chains that start
+at different events soon meet.  So the work is split by time:
 
 1. Of events sharing a timestamp only the first (by partition, offset) can
    pass, so each distinct timestamp leaves one candidate (combined map-side).
-2. A gap of at least ``interval`` since the previous candidate always admits
-   the next one, so candidates split into runs that are independent (found
-   with the bucketed window helpers of ``ordered``).
-3. A run is cut into chunks of ``CHUNK_INTERVALS`` intervals.  Whatever
-   happened before, the first event a chunk passes is one of its candidates
-   in its first interval, or its first candidate after that, or none.  For
-   each of these entry states the chunk's chain of passed candidates is
-   followed (vectorised with ``searchsorted``) to the entry state of the next
-   chunk: a transition table with a bounded number of rows per chunk.
-   Runs below a size limit skip this and are folded directly, one
-   sequential pass per run.
-4. The actual path through a run's chunks is resolved by pointer doubling:
-   round r knows the states of the first 2^r chunks of every run and the
-   2^r-step transitions, so log2(chunks per run) rounds of joins on the small
-   table suffice; each round is checkpointed to cut the lineage.  Runs that
-   fit in one chunk need no round at all.
-5. Each chunk expands its chosen chain into the passed events.
+2. Candidates are dealt out by stretches of ``STRETCH`` intervals.  Each
+   stretch reports which of its events would pass last, for every event that
+   could pass first; equal answers are merged, which leaves a few rows.
+3. These few rows are read in time order, which gives the time from which
+   each stretch may pass events.
+4. Each stretch marks the events it passes.
+
+Steps 2 and 4 treat all stretches of an Arrow batch at once, so a feed with
+many sparse keys costs no more than a dense one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.operators.ordered import adjacent_row, prior_running, prior_value
 from changeflow.session import materialize
 
-# Chunk length in intervals: a chunk's chain has at most this many + 1 steps.
-CHUNK_INTERVALS = 64
-# Candidates per bucket of the run-finding window functions.
-RUN_BUCKET_MICROS = 3_600_000_000
-# Chunks per bucket when finding a chunk's successor.
-CHUNK_BUCKET = 4096
-# Entry state meaning "the chunk passes nothing".
-NONE = int(np.iinfo(np.int64).min)
+#: Length of a stretch in intervals, which bounds the events that it passes.
+STRETCH = 256
+#: The threshold of a feed that has passed nothing yet.
+START = -(1 << 62)
 
 _UNIT_MICROS = {
     "microsecond": 1, "millisecond": 1_000, "second": 1_000_000, "minute": 60_000_000,
@@ -57,177 +47,151 @@ def interval_micros(interval: str) -> int:
     return int(float(amount) * _UNIT_MICROS[unit.lower().rstrip("s")])
 
 
-def _chain_end(times: np.ndarray, start: np.ndarray, interval_us: int) -> np.ndarray:
-    """Index of the last candidate passed by chains starting at indexes
-    ``start`` of sorted ``times``; all chains advance together."""
-    idx = start.copy()
-    while len(idx):
-        nxt = np.searchsorted(times, times[idx] + interval_us, side="left")
-        live = nxt < len(times)
-        if not live.any():
-            break
-        idx = np.where(live, nxt, idx)
-    return idx
-
-
-def _transitions(keys: list[str], interval_us: int, chunk_us: int):
-    """Per chunk: every entry state and the next chunk's entry it leads to."""
-
-    def step(pdf: pd.DataFrame) -> pd.DataFrame:
-        own = pdf[pdf["_role"] == 0]
-        times = np.sort(own["_t"].to_numpy(dtype=np.int64))
-        run, chunk = int(pdf["_run"].iloc[0]), int(pdf["_chunk"].iloc[0])
-        head = int(np.searchsorted(times, run + chunk * chunk_us + interval_us, side="left"))
-        entries = np.arange(min(head + 1, len(times)))
-        thresholds = times[_chain_end(times, entries, interval_us)] + interval_us
-        offered = pdf[pdf["_role"] == 1]
-        if len(offered):
-            nxt_chunk = int(offered["_next_chunk"].iloc[0])
-            nxt = np.sort(offered["_t"].to_numpy(dtype=np.int64))
-            pos = np.searchsorted(nxt, thresholds, side="left")
-            targets = np.where(pos < len(nxt), nxt[np.minimum(pos, len(nxt) - 1)], NONE)
-            targets = np.append(targets, nxt[0])
-        else:
-            nxt_chunk = None
-            targets = np.full(len(entries) + 1, NONE, dtype=np.int64)
-        out = pd.DataFrame({
-            "_run": run,
-            "_chunk": chunk,
-            "_entry": np.append(times[entries], NONE),
-            "_to_chunk": pd.array([nxt_chunk] * (len(entries) + 1), dtype="Int64"),
-            "_to_entry": targets,
-        })
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out
-
-    return step
-
-
-def _expand(keys: list[str], interval_us: int):
-    """Per chunk: the candidates passed from the chosen entry state."""
-
-    def expand(pdf: pd.DataFrame) -> pd.DataFrame:
-        entry = int(pdf["_chosen"].iloc[0])
-        pdf = pdf.sort_values("_t")
-        times = pdf["_t"].to_numpy(dtype=np.int64)
-        keep = np.zeros(len(times), dtype=bool)
-        if entry != NONE:
-            i = int(np.searchsorted(times, entry, side="left"))
-            while i < len(times):
-                keep[i] = True
-                i = int(np.searchsorted(times, times[i] + interval_us, side="left"))
-        return pdf.loc[keep, [*keys, "partition", "offset", "event_time"]]
-
-    return expand
-
-
-def _groups(batches, cols: list[str]):
-    """Consecutive groups of equal ``cols`` from sorted Arrow batches; a group
-    that runs over a batch boundary is carried into the next batch."""
-    carry = None
-    for pdf in batches:
-        if carry is not None:
-            pdf = pd.concat([carry, pdf], ignore_index=True)
-        if pdf.empty:
+def _starts(rows: pd.DataFrame, group: list[str]) -> np.ndarray:
+    """Where a new group begins in sorted rows."""
+    first = np.zeros(len(rows), bool)
+    first[:1] = True
+    for c in group:
+        codes = pd.factorize(rows[c], use_na_sentinel=False)[0]
+        first[1:] |= codes[1:] != codes[:-1]
+    return first
+
+
+def whole_groups(frames: Iterator[pd.DataFrame], group: list[str]) -> Iterator[pd.DataFrame]:
+    """The sorted rows of ``frames`` cut so that no group is split."""
+    held: list[pd.DataFrame] = []
+    for rows in frames:
+        if rows.empty:
             continue
-        keys = pdf[cols]
-        ids = (keys != keys.shift()).any(axis=1).cumsum()
-        last = ids.iloc[-1]
-        done = ids != last
-        for _, g in pdf[done].groupby(ids[done], sort=False):
-            yield g
-        carry = pdf[~done]
-    if carry is not None and not carry.empty:
-        yield carry
-
-
-def _per_chunk(df: DataFrame, cols: list[str], order: list[str], fn, schema) -> DataFrame:
-    """Apply ``fn`` to each chunk group: the rows are hash-partitioned by chunk
-    and sorted, and each task walks its groups in one pass."""
-
-    def run(batches):
-        for g in _groups(batches, cols):
-            out = fn(g)
-            if len(out):
-                yield out
-
-    return df.repartition(*cols).sortWithinPartitions(*cols, *order).mapInPandas(run, schema)
-
-
-def _candidates(events: DataFrame, keys: list[str], interval_us: int, chunk_us: int) -> DataFrame:
-    """One candidate per distinct timestamp, with its run and chunk."""
-    first = events.groupBy(*keys, "event_time").agg(F.min(F.struct("partition", "offset")).alias("_first"))
-    cand = first.select(
-        *keys, "event_time", F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"),
-        F.unix_micros("event_time").alias("_t"),
-    ).withColumn("_bucket", F.floor(F.col("_t") / RUN_BUCKET_MICROS))
-    cand = prior_value(cand, keys, "_bucket", ["_t"], "_t", "_prev")
-    starts = F.when(F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= interval_us), F.col("_t"))
-    cand = prior_running(cand.withColumn("_start", starts), keys, "_bucket", ["_t"], "_start", "_run", inclusive=True)
-    chunk = F.floor((F.col("_t") - F.col("_run")) / chunk_us).cast("long")
-    return cand.select(*keys, "partition", "offset", "event_time", "_t", "_run", chunk.alias("_chunk"))
+        edge = pd.concat([*(h.tail(1) for h in held[-1:]), rows])
+        starts = np.flatnonzero(_starts(edge, group))
+        last = int(starts[-1]) - len(held[-1:])  # first row of the last group; below 0 if it began before
+        if last >= 0:
+            done = pd.concat([*held, rows.iloc[:last]], ignore_index=True)
+            if len(done):
+                yield done
+            held = []
+        held.append(rows.iloc[max(last, 0) :])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
+def _jumps(at: np.ndarray, group: np.ndarray, interval_us: int, span: int) -> np.ndarray:
+    """For each event the next one that its feed passes, or itself if there is none.
+
+    ``at`` is the time inside the group's stretch; groups are laid out one
+    after another on a common axis, far enough apart not to touch.
+    """
+    axis = group * span + at
+    after = np.searchsorted(axis, axis + interval_us)
+    own = np.arange(len(axis))
+    inside = after < len(axis)
+    inside[inside] = group[after[inside]] == group[inside]
+    return np.where(inside, after, own)
+
+
+def _summarize(keys: list[str], interval_us: int, stretch_us: int):
+    """Per stretch: ``last``, the event passed last, if events up to ``first`` are the first to pass."""
+    group = [*keys, "_stretch"]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(frames, group):
+            starts = _starts(rows, group)
+            number, time = np.cumsum(starts) - 1, rows["_t"].to_numpy()
+            at = time - rows["_stretch"].to_numpy() * stretch_us
+            last = _jumps(at, number, interval_us, stretch_us + 2 * interval_us)
+            for _ in range(STRETCH.bit_length()):
+                last = last[last]
+            # A feed that passed something earlier is open again within one interval.
+            early = at < interval_us
+            can_start = early | starts | np.concatenate([[False], early[:-1]])
+            rows, number, last = rows[can_start], number[can_start], last[can_start]
+            merged = np.append((number[1:] == number[:-1]) & (last[1:] == last[:-1]), False)
+            yield rows[~merged].assign(_last=time[last[~merged]]).rename(columns={"_t": "_first"})[[*group, "_first", "_last"]]
+
+    return run
+
+
+def _follow(keys: list[str], interval_us: int):
+    """Per stretch, in time order: the time from which it may pass events."""
+    group = [*keys, "_stretch"]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, since = None, START
+        for rows in whole_groups(frames, group):
+            starts = _starts(rows, group)
+            ends = [*np.flatnonzero(starts)[1:].tolist(), len(rows)]
+            fresh = _starts(rows, keys)[starts].tolist() if keys else [False] * len(ends)
+            if keys and key == tuple(rows[keys].iloc[0]):
+                fresh[0] = False
+            first, last = rows["_first"].tolist(), rows["_last"].tolist()
+            out, i = [], 0
+            for end, new in zip(ends, fresh):
+                since = START if new else since
+                out.append(since)
+                while i < end and first[i] < since:
+                    i += 1
+                if i < end:
+                    since = last[i] + interval_us
+                i = end
+            key = tuple(rows[keys].iloc[-1]) if keys else None
+            yield rows.loc[starts, group].assign(_t=out)
+
+    return run
+
+
+def _mark(keys: list[str], interval_us: int, stretch_us: int, columns: list[str]):
+    """The events that each stretch passes; its first row holds the time from which it may."""
+    group = [*keys, "_stretch"]
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_groups(frames, group):
+            number = np.cumsum(_starts(rows, group)) - 1
+            own = rows["partition"].notna().to_numpy()
+            since = rows["_t"].to_numpy()[~own]
+            rows, number = rows[own], number[own]
+            time = rows["_t"].to_numpy()
+            jump = _jumps(time - rows["_stretch"].to_numpy() * stretch_us, number, interval_us, stretch_us + 2 * interval_us)
+            open_ = time >= since[number]
+            passed = open_ & ~np.concatenate([[False], open_[:-1] & (number[1:] == number[:-1])])
+            for _ in range(STRETCH.bit_length()):  # each step doubles the length of the marked chains
+                passed[jump[passed]] = True
+                jump = jump[jump]
+            yield rows.loc[passed, columns]
+
+    return run
+
+
+def _sorted(df: DataFrame, by: list[str], order: list[str]) -> DataFrame:
+    """Rows dealt out by ``by`` and sorted by it, then by ``order``."""
+    dealt = df.repartition(*by) if by else df.repartition(1)
+    return dealt.sortWithinPartitions(*by, *order)
 
 
 def throttle(events: DataFrame, interval: str = "200 milliseconds", keys: tuple[str, ...] = ()) -> DataFrame:
     """Events passed by the throttle, in (event_time, partition, offset) order
     within each key: ``keys``, partition, offset, event_time.
 
-    Runs are cut into chunks, which are resolved by pointer doubling, so no
-    task ever holds more than one chunk, however dense the feed is.
+    A task holds the distinct timestamps of one stretch, however dense the
+    feed is.  The rows that are read in time order are a few per stretch with
+    events, so they grow with the time covered and not with the events.
     """
     keys = list(keys)
-    runs = [*keys, "_run"]
+    group = [*keys, "_stretch"]
     interval_us = interval_micros(interval)
-    chunk_us = interval_us * CHUNK_INTERVALS
-    cand = materialize(_candidates(events, keys, interval_us, chunk_us))
-    key_fields = [f for f in cand.schema.fields if f.name in keys]
-    out_fields = [*key_fields, *[f for f in cand.schema.fields if f.name in ("partition", "offset", "event_time")]]
-
-    # Non-empty chunks of each run and each chunk's successor in the run.
-    chunks = cand.groupBy(*runs, "_chunk").agg(F.min("_t").alias("_first_t"))
-    chunks = chunks.withColumn("_cb", F.floor(F.col("_chunk") / CHUNK_BUCKET))
-    chunks = adjacent_row(chunks, runs, "_cb", ["_chunk"], "_chunk", "_next_chunk", "next").drop("_cb")
-
-    # Each chunk's possible entry candidates, offered to the chunk before it.
-    chunk_start = F.col("_run") + F.col("_chunk") * chunk_us
-    head = cand.filter(F.col("_t") < chunk_start + interval_us).select(*runs, "_chunk", "_t")
-    after = cand.filter(F.col("_t") >= chunk_start + interval_us).groupBy(*runs, "_chunk").agg(F.min("_t").alias("_t"))
-    predecessors = chunks.filter(F.col("_next_chunk").isNotNull()).select(
-        *runs, F.col("_next_chunk").alias("_chunk"), F.col("_chunk").alias("_from")
-    )
-    offered = head.unionByName(after).join(predecessors, [*runs, "_chunk"]).select(
-        *runs, F.col("_from").alias("_chunk"), "_t", F.col("_chunk").alias("_next_chunk"), F.lit(1).alias("_role")
-    )
-    own = cand.select(*runs, "_chunk", "_t", F.lit(None).cast("long").alias("_next_chunk"), F.lit(0).alias("_role"))
-    trans_schema = T.StructType([
-        T.StructField("_run", T.LongType()), T.StructField("_chunk", T.LongType()),
-        T.StructField("_entry", T.LongType()), T.StructField("_to_chunk", T.LongType()),
-        T.StructField("_to_entry", T.LongType()), *key_fields,
-    ])
-    jump = _per_chunk(
-        own.unionByName(offered), [*runs, "_chunk"], ["_role", "_t"], _transitions(keys, interval_us, chunk_us), trans_schema
-    )
-    jump = materialize(jump.filter(F.col("_to_chunk").isNotNull()))
-
-    # Pointer doubling over the chunks of each run; a run starts fresh.
-    known = materialize(chunks.filter(F.col("_chunk") == 0).select(*runs, "_chunk", F.col("_first_t").alias("_entry")))
-    while not jump.isEmpty():
-        reached = known.join(jump, [*runs, "_chunk", "_entry"]).select(
-            *runs, F.col("_to_chunk").alias("_chunk"), F.col("_to_entry").alias("_entry")
-        )
-        fresh = reached.join(known, [*runs, "_chunk"], "left_anti")
-        if fresh.isEmpty():
-            break
-        known = materialize(known.unionByName(fresh))
-        again = jump.select(
-            *runs, F.col("_chunk").alias("_to_chunk"), F.col("_entry").alias("_to_entry"),
-            F.col("_to_chunk").alias("_c2"), F.col("_to_entry").alias("_e2"),
-        )
-        jump = materialize(jump.join(again, [*runs, "_to_chunk", "_to_entry"]).select(
-            *runs, "_chunk", "_entry", F.col("_c2").alias("_to_chunk"), F.col("_e2").alias("_to_entry")
-        ))
-
-    chosen = known.select(*runs, "_chunk", F.col("_entry").alias("_chosen"))
-    staged = cand.join(chosen, [*runs, "_chunk"])
-    return _per_chunk(staged, [*runs, "_chunk"], ["_t"], _expand(keys, interval_us), T.StructType(out_fields))
+    stretch_us = interval_us * STRETCH
+    first = events.groupBy(*keys, F.unix_micros("event_time").alias("_t")).agg(F.min(F.struct("partition", "offset")).alias("_e"))
+    stretch = F.floor(F.col("_t") / F.lit(stretch_us)).cast("long")
+    cand = materialize(first.select(*keys, stretch.alias("_stretch"), "_t", "_e.partition", "_e.offset"))
+    fields = {f.name: f for f in cand.schema}
+    schema = lambda *names: T.StructType([fields.get(n, T.StructField(n, T.LongType())) for n in names])
+
+    summary = _sorted(cand.select(*group, "_t"), group, ["_t"]).mapInPandas(_summarize(keys, interval_us, stretch_us), schema(*group, "_first", "_last"))
+    since = _sorted(summary, keys, ["_stretch", "_first"]).mapInPandas(_follow(keys, interval_us), schema(*group, "_t"))
+    marked = cand.unionByName(since, allowMissingColumns=True)
+    columns = [*keys, "partition", "offset", "_t"]
+    # Of equal times the row without a partition, that of the stretch, comes first.
+    at = F.when(F.col("partition").isNotNull(), F.col("_t"))
+    ordered = marked.withColumn("_at", at).repartition(*group).sortWithinPartitions(*group, F.asc_nulls_first("_at")).drop("_at")
+    passed = ordered.mapInPandas(_mark(keys, interval_us, stretch_us, columns), schema(*columns))
+    return passed.select(*keys, "partition", "offset", F.timestamp_micros("_t").alias("event_time"))
