@@ -45,7 +45,3 @@ def uuid_from(*parts: Column) -> Column:
         F.substring(h, 17, 4),
         F.substring(h, 21, 12),
     )
-
-
-def epoch_millis(ts: Column) -> Column:
-    return F.unix_millis(ts)

@@ -78,12 +78,26 @@ def is_scalar(k: Column) -> Column:
     return k.isin("STRING", "DECIMAL", "DOUBLE", "FLOAT", "BOOLEAN", *_INT_KINDS)
 
 
-def as_text(value: Column, k: Column) -> tuple[Column, Column]:
+# Everything up to the next number outside a string, and that number.
+_TO_NUMBER = r'((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)?'
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON ``text`` with every number turned into a string of its characters."""
+    marked = F.regexp_replace(text, _TO_NUMBER, "$1\u0001$2\u0001")
+    return F.replace(F.replace(marked, F.lit("\u0001\u0001"), F.lit("")), F.lit("\u0001"), F.lit('"'))
+
+
+def as_text(value: Column, k: Column, written: Column | None = None) -> tuple[Column, Column]:
     """A text field: strings as given, numbers and booleans as their JSON text.
 
+    A VARIANT holds a number's value and not how it was written; ``written``
+    is the text of a number with a fraction or exponent.
     Returns ``(value, bad)``; objects and arrays are bad.
     """
     text = F.when(is_scalar(k), F.try_variant_get(value, "$", "string"))
+    if written is not None:
+        text = F.when(k.isin("DECIMAL", "DOUBLE", "FLOAT"), written).otherwise(text)
     return text, k.isin("OBJECT", "ARRAY")
 
 
@@ -142,11 +156,13 @@ def excerpt(text: Column, chars: int = 200) -> Column:
 #
 # A spec lists (output name, JSON path, rule).  Rules: "text", "flag",
 # "long0" (absent reads 0), "double0", "int32", "object" (an object or absent;
-# the VARIANT is returned), "object_check" (an object or absent; no output).
+# the VARIANT is returned).
 
-def decode_fields(df, obj_col: str, keep: list[str], spec: list[tuple[str, str, str]]):
+def decode_fields(df, obj_col: str, keep: list[str], spec: list[tuple[str, str, str]], raw_col: str | None = None):
     """Typed fields of the JSON object VARIANT ``obj_col`` plus ``_bad``.
 
+    ``raw_col`` has the JSON text, from which text fields take odd numbers as written.
+
     The work is staged in three projections (field VARIANT, JSON kind, typed
     value) so that each expression stays small enough for code generation and
     every field is extracted once.
@@ -155,15 +171,16 @@ def decode_fields(df, obj_col: str, keep: list[str], spec: list[tuple[str, str,
 
     obj = F.col(obj_col)
     members = [member(obj, path).alias(f"_v{i}") for i, (_, path, _) in enumerate(spec)]
-    staged = df.select(*keep, obj.isNull().alias("_missing"), *members)
+    raw = [F.col(raw_col).alias("_raw")] if raw_col else []
+    staged = df.select(*keep, *raw, obj.isNull().alias("_missing"), *members)
     kinds = [kind(F.col(f"_v{i}")).alias(f"_k{i}") for i in range(len(spec))]
-    staged = staged.select(*keep, "_missing", *[f"_v{i}" for i in range(len(spec))], *kinds)
+    staged = staged.select(*keep, *(["_raw"] if raw else []), "_missing", *[f"_v{i}" for i in range(len(spec))], *kinds)
     values = []
     bad = F.col("_missing")
-    for i, (name, _, rule) in enumerate(spec):
+    for i, (name, path, rule) in enumerate(spec):
         v, k = F.col(f"_v{i}"), F.col(f"_k{i}")
         if rule == "text":
-            value, wrong = as_text(v, k)
+            value, wrong = as_text(v, k, F.get_json_object(quote_numbers(F.col("_raw")), path) if raw else None)
         elif rule == "flag":
             value, wrong = as_flag(v, k)
         elif rule == "long0":
@@ -172,13 +189,12 @@ def decode_fields(df, obj_col: str, keep: list[str], spec: list[tuple[str, str,
             value, wrong = as_double(v, k)
         elif rule == "int32":
             value, wrong = as_int32(v, k)
-        elif rule in ("object", "object_check"):
+        elif rule == "object":
             value, wrong = F.when(k == "OBJECT", v), ~(absent_or_null(k) | (k == "OBJECT"))
         else:
             raise ValueError(f"unknown rule {rule!r}")
         bad = bad | F.coalesce(wrong, F.lit(False))
-        if rule != "object_check":
-            values.append(value.alias(name))
+        values.append(value.alias(name))
     return staged.select(*keep, *values, bad.alias("_bad"))
 
 

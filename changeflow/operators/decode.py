@@ -58,8 +58,8 @@ def decode_text(df: DataFrame, text_col: str, keep: list[str], with_meta: bool =
     as VARIANT when asked), and ``_bad``: true for a reject.  The JSON is
     parsed once per row.
     """
-    parsed = df.select(*keep, J.json_object(F.col(text_col)).alias("_obj"))
-    decoded = J.decode_fields(parsed, "_obj", keep, EVENT_SPEC)
+    parsed = df.select(*keep, F.col(text_col).alias("_json"), J.json_object(F.col(text_col)).alias("_obj"))
+    decoded = J.decode_fields(parsed, "_obj", keep, EVENT_SPEC, "_json")
     cols = [*keep, *EVENT_COLUMNS, *(["meta", "length"] if with_meta else []), "_bad"]
     return decoded.select(*cols)
 

@@ -60,8 +60,8 @@ def _records_of(records: DataFrame, topic: str) -> DataFrame:
 def _decode_object(records: DataFrame, topic: str, spec) -> DataFrame:
     staged = _records_of(records, topic)
     keep = ["topic", "partition", "offset", "emitted_at", "key", "payload"]
-    parsed = staged.select(*keep, J.json_object(F.col("_text")).alias("_obj"))
-    return J.decode_fields(parsed, "_obj", keep, spec)
+    parsed = staged.select(*keep, "_text", J.json_object(F.col("_text")).alias("_obj"))
+    return J.decode_fields(parsed, "_obj", keep, spec, "_text")
 
 
 def _good(d: DataFrame) -> DataFrame:

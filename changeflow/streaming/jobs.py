@@ -3,15 +3,11 @@
 They use the same decoding and the same window rules as the batch jobs; what
 differs is only what a stream requires:
 
-* landed copies of a record are removed inside the first windowed aggregate
-  (grouping by window and record key), so no separate dedup state, and no
-  dedup watermark that could drop an on-time event, is needed;
-* exact distinct users are a chained aggregate, because ``count(distinct)`` is
-  not a streaming operator;
+* windows wait for the slowest partition of the topic, and counts, the spike
+  history and the feed's last passed event are keyed state (``windows``);
 * every result is written twice, as a table (``dirs['sink']``) and as the keyed
   JSON records of its topic (``dirs['root']/topic``);
-* state that spans windows (the spike history, the feed's last passed event,
-  the snapshot tick, each metric's latest value) is kept by ``foreachBatch``
+* the snapshot tick and each metric's latest value are kept by ``foreachBatch``
   jobs in versioned tables (``runner.BatchVersions``).
 
 Every job takes a streaming DataFrame of landed records or lines plus its
@@ -24,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions import json_fields as J
@@ -33,6 +29,7 @@ from changeflow.operators import records as R
 from changeflow.operators.analytics import ratio_percent, top_wikis, window_minutes
 from changeflow.operators.normalize import NORMALIZED_COLUMNS, edit_size, normalize, site_key, user_key
 from changeflow.streaming.runner import BatchVersions, batch_ids, run
+from changeflow.streaming.windows import closed_counts, live_throttle
 
 EVENT_SCHEMA = (
     "partition int, offset long, event_time timestamp, id string, type string, wiki string, title string, "
@@ -61,14 +58,6 @@ def as_events(source: DataFrame) -> DataFrame:
     return normalize(source, "record")
 
 
-def _distinct_in_window(ev: DataFrame, size: str, grace: str, cols: list[str]) -> DataFrame:
-    """One row per (window, record): landed copies collapse inside the window state."""
-    staged = ev.withWatermark("event_time", grace)
-    return staged.groupBy(F.window("event_time", size).alias("w"), "partition", "offset").agg(
-        *[F.first(c).alias(c) for c in cols]
-    )
-
-
 # ------------------------------------------------------------ decode and ingest
 
 def stream_decode(records: DataFrame, dirs: dict[str, str], live: str | None = None):
@@ -158,24 +147,27 @@ def _publish(
     return run(out.writeStream.outputMode("append").foreachBatch(write), dirs["checkpoint"], live, lambda: rows.read_all(spark, schema))
 
 
+def _may_repeat(source: DataFrame) -> bool:
+    """Landed records can be there twice; tables that a job wrote have no copies."""
+    return "value" in source.columns
+
+
 def stream_edit_stats(
     records: DataFrame, dirs: dict[str, str], window: str = "1 minute", grace: str = "10 seconds", live: str | None = None
 ):
     """Live edit stats: each window emitted once, after window end + grace."""
-    ev = as_events(records)
-    per_record = _distinct_in_window(ev, window, grace, ["user_key", "size"])
-    per_user = per_record.groupBy(F.window("w", window).alias("w"), "user_key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("size").alias("s")
-    )
-    stats = per_user.groupBy(F.window("w", window).alias("w")).agg(
-        F.sum("n").alias("total_edits"), F.count(F.lit(1)).alias("unique_users"), F.sum("s").alias("_size")
-    )
-    out = stats.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "total_edits", "unique_users",
-        (F.col("_size") / F.col("total_edits")).alias("avg_edit_size"),
-        (F.col("total_edits") / window_minutes(F.col("w.start"), F.col("w.end"))).alias("edits_per_minute"),
-    )
-    return _publish(out, STATS_SCHEMA, R.stats_records, dirs, live)
+    per_user = closed_counts(as_events(records), F.col("user_key"), window, grace, _may_repeat(records), F.col("size"))
+
+    def stats(batch: DataFrame) -> DataFrame:
+        total = batch.groupBy("window_start", "window_end").agg(
+            F.sum("n").alias("total_edits"), F.count(F.lit(1)).alias("unique_users"), F.sum("size").alias("_size")
+        )
+        return total.select(
+            "window_start", "window_end", "total_edits", "unique_users", (F.col("_size") / F.col("total_edits")).alias("avg_edit_size"),
+            (F.col("total_edits") / window_minutes(F.col("window_start"), F.col("window_end"))).alias("edits_per_minute"),
+        )
+
+    return _publish(per_user, STATS_SCHEMA, R.stats_records, dirs, live, stats)
 
 
 def stream_top_wikis(
@@ -183,97 +175,60 @@ def stream_top_wikis(
     live: str | None = None,
 ):
     """Live top sites per window with shares, emitted once per closed window."""
-    ev = as_events(records)
-    per_record = _distinct_in_window(ev, window, grace, ["site"])
-    counts = per_record.groupBy(F.window("w", window).alias("w"), "site").agg(F.count(F.lit(1)).alias("edits"))
-    counts = counts.select(F.col("w.start").alias("window_start"), "site", "edits")
+    counts = closed_counts(as_events(records), F.col("site"), window, grace, _may_repeat(records))
     # All sites of a window arrive in the batch that closes it, so the cut can be made there.
-    return _publish(counts, TOP_SCHEMA, R.top_sites_records, dirs, live, lambda batch: top_wikis(batch, n))
+    top = lambda batch: top_wikis(batch.select("window_start", F.col("name").alias("site"), F.col("n").alias("edits")), n)
+    return _publish(counts, TOP_SCHEMA, R.top_sites_records, dirs, live, top)
 
 
 def stream_bot_ratio(
     records: DataFrame, dirs: dict[str, str], window: str = "5 minutes", grace: str = "30 seconds", live: str | None = None
 ):
     """Live bot ratio per window, emitted once after the grace period."""
-    ev = as_events(records)
-    per_record = _distinct_in_window(ev, window, grace, ["bot"])
-    agg = per_record.groupBy(F.window("w", window).alias("w")).agg(
-        F.count_if(F.col("bot")).alias("bot_edits"), F.count_if(~F.col("bot")).alias("human_edits")
-    )
-    out = agg.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "bot_edits", "human_edits",
-        ratio_percent(F.col("bot_edits"), F.col("bot_edits") + F.col("human_edits")).alias("bot_percentage"),
-    )
-    return _publish(out, BOT_RATIO_SCHEMA, R.bot_ratio_records, dirs, live)
+    by_kind = closed_counts(as_events(records), F.col("bot").cast("string"), window, grace, _may_repeat(records))
+
+    def ratio(batch: DataFrame) -> DataFrame:
+        count = lambda kind: F.sum(F.when(F.col("name") == kind, F.col("n")).otherwise(0))
+        total = batch.groupBy("window_start", "window_end").agg(count("true").alias("bot_edits"), count("false").alias("human_edits"))
+        return total.withColumn("bot_percentage", ratio_percent(F.col("bot_edits"), F.col("bot_edits") + F.col("human_edits")))
 
+    return _publish(by_kind, BOT_RATIO_SCHEMA, R.bot_ratio_records, dirs, live, ratio)
 
-# ------------------------------------------------------------ state across windows
 
-COUNT_SCHEMA = "site string, window_start timestamp, window_end timestamp, edits long"
+ALERT_SCHEMA = (
+    "alert_id string, site string, window_start timestamp, severity string, edit_count long, baseline double, "
+    "detected_at timestamp, message string"
+)
 
 
 def stream_spike_alerts(
     records: DataFrame, dirs: dict[str, str], grace: str = "30 seconds", history_rows: int = 5,
     warning: float = 2.5, critical: float = 4.0, live: str | None = None,
 ):
-    """Live spike alerts: closed per-site minute counts against the site's
-    trailing baseline, whose last ``history_rows`` counts are kept per site in
-    a versioned state table."""
-    spark = records.sparkSession
-    ev = as_events(records)
-    per_record = _distinct_in_window(ev, "1 minute", grace, ["site"])
-    counts = per_record.groupBy(F.window("w", "1 minute").alias("w"), "site").agg(F.count(F.lit(1)).alias("edits"))
-    counts = counts.select("site", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "edits")
-    state = BatchVersions(f"{dirs['root']}/state")
-    alerts, topic = BatchVersions(dirs["sink"]), BatchVersions(f"{dirs['root']}/topic")
-    schema = "alert_id string, site string, window_start timestamp, severity string, edit_count long, baseline double, detected_at timestamp, message string"
+    """Live spike alerts: closed per-site minute counts against the mean of the
+    site's previous ``history_rows`` counts, which the stream's state keeps."""
+    counts = closed_counts(as_events(records), F.col("site"), "1 minute", grace, _may_repeat(records), history=history_rows)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        prior = state.latest_before(spark, batch_id, COUNT_SCHEMA).withColumn("_new", F.lit(False))
-        both = prior.unionByName(batch.withColumn("_new", F.lit(True)))
-        based = spikes.trailing_baseline(both, history_rows).persist()
-        fresh = based.filter("_new")
-        alerts.write(spikes.spike_alerts(fresh, warning, critical, grace), batch_id)
-        topic.write(R.alert_records(alerts.read(spark, batch_id, schema)), batch_id)
-        keep = Window.partitionBy("site").orderBy(F.desc("window_start"))
-        newest = based.withColumn("_r", F.row_number().over(keep)).filter(F.col("_r") <= history_rows)
-        state.write_state(newest.select("site", "window_start", "window_end", "edits"), batch_id)
-        based.unpersist()
+    def alerts(batch: DataFrame) -> DataFrame:
+        return spikes.spike_alerts(batch.withColumnsRenamed({"name": "site", "n": "edits"}), warning, critical, grace)
 
-    return run(counts.writeStream.outputMode("append").foreachBatch(step), dirs["checkpoint"], live,
-               lambda: alerts.read_all(spark, schema))
+    return _publish(counts, ALERT_SCHEMA, R.alert_records, dirs, live, alerts)
 
 
 def stream_feed(records: DataFrame, dirs: dict[str, str], interval: str = "200 milliseconds", live: str | None = None):
-    """Live feed: per micro-batch, events in record-time order pass when at
-    least ``interval`` after the last passed one; the last passed time is the
-    state carried between batches.  Each passed event is written with its JSON.
-    ``records`` are landed records, or events that the ingest job published."""
+    """Live feed: events pass in record-time order when at least ``interval``
+    after the last passed one, whose time is the stream's state.  Each passed
+    event is written with its JSON.  ``records`` are landed records, or events
+    that the ingest job published."""
     spark = records.sparkSession
     if "event_time" in records.columns:
-        ev = records.select("partition", "offset", "event_time", "key", "value")
+        ev = records
     else:
         decoded = decode.decode_records(records, with_meta=True)
         good = J.keep_where(decoded.withColumn("_ok", ~F.col("_bad")), "_ok")
         ev = R.event_records(good, ["partition", "offset", "event_time"])
-    interval_us = feed.interval_micros(interval)
-    state = BatchVersions(f"{dirs['root']}/state")
     passed = BatchVersions(dirs["sink"])
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        last = state.latest_before(spark, batch_id, "last_us long").agg(F.max("last_us")).first()[0]
-        held = fresh = batch.dropDuplicates(["partition", "offset"]).persist()
-        if last is not None:
-            fresh = fresh.filter(F.unix_micros("event_time") >= last + interval_us)
-        out = feed.throttle(fresh.select("partition", "offset", "event_time"), interval)
-        passed.write(held.join(out.select("partition", "offset"), ["partition", "offset"], "left_semi"), batch_id)
-        written = passed.read(spark, batch_id, "event_time timestamp")
-        top = written.agg(F.max(F.unix_micros("event_time")).alias("m")).first()["m"]
-        new_last = top if top is not None else last
-        state.write_state(spark.createDataFrame([(new_last,)], "last_us long"), batch_id)
-        held.unpersist()
-
-    return run(ev.writeStream.foreachBatch(step), dirs["checkpoint"], live,
+    return run(live_throttle(ev, interval).writeStream.foreachBatch(passed.write), dirs["checkpoint"], live,
                lambda: passed.read_all(spark, "partition int, offset long, event_time timestamp"))
 
 

@@ -5,8 +5,8 @@ everything that has landed, emits what its watermark allows (including the
 final no-data batches) and stops; a restart resumes from its checkpoint.
 ``start_live`` runs the same query continuously on a processing-time trigger.
 
-``BatchVersions`` keeps small per-query state (the last counts of each site,
-the last passed feed event, the latest value of each metric) as one Parquet
+``BatchVersions`` keeps results and small per-query state (the snapshot tick,
+the latest value of each metric) as one Parquet
 folder per micro-batch.  A batch reads the newest version written by an
 earlier batch and overwrites its own folder, so a retried batch recomputes
 the same rows: writes are idempotent and nothing is lost or repeated.
@@ -21,6 +21,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changeflow.session import hadoop_path, new_work_dir
 
+#: Keyed state needs this store, which also keeps state on disk rather than in memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def work_dirs(spark: SparkSession, name: str, root: str | None = None) -> dict[str, str]:
     """Folders of one job.  A job that is started again with the same ``root``
@@ -45,6 +48,7 @@ def run(writer: DataStreamWriter, checkpoint: str, live: str | None, read):
     """Run to the end of the landed input and return ``read()``, or, with
     ``live`` (a trigger interval such as "5 seconds"), start the query
     continuously and return the running ``StreamingQuery``."""
+    SparkSession.active().conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     if live:
         return start_live(writer, checkpoint, live)
     run_until_done(writer, checkpoint)

@@ -8,6 +8,7 @@ import shutil
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from changeflow.operators.lateness import mark_late
@@ -15,7 +16,8 @@ from changeflow.plans import events as E
 from changeflow.plans import serving as S
 from changeflow.sources.tables import read_table, read_table_stream
 from changeflow.streaming import jobs
-from changeflow.streaming.runner import work_dirs
+from changeflow.streaming.runner import BatchVersions, run, work_dirs
+from changeflow.streaming.windows import closed_counts
 
 
 @pytest.fixture(scope="module")
@@ -123,17 +125,59 @@ def test_stream_feed_passes_every_event_it_can(spark, sf001):
     assert all({"id", "title", "lengthNew", "lengthOld"} <= set(json.loads(r["value"])) for r in published.collect())
 
 
-def test_stream_feed_keeps_its_distance_between_batches(spark, chunked):
-    times = sorted(r["event_time"] for r in jobs.stream_feed(_stream(spark, chunked, "change_records"), work_dirs(spark, "t_feed")).collect())
-    assert times and all((b - a).total_seconds() >= 0.2 for a, b in zip(times, times[1:]))
+def test_stream_feed_equals_batch_over_many_small_batches(spark, sf0001, tmp_path):
+    """Records that arrive in order of time, eight files with a restart after four."""
+    ordered = read_table(spark, sf0001, "change_records").orderBy("timestamp", "partition", "offset").coalesce(1)
+    cuts = ordered.withColumn("part", F.ntile(8).over(Window.orderBy("timestamp"))).persist()
+    dirs = work_dirs(spark, "feed", str(tmp_path / "work"))
+    for parts in (range(1, 5), range(5, 9)):
+        for part in parts:
+            cuts.filter(F.col("part") == part).drop("part").coalesce(1).write.parquet(f"{tmp_path}/change_records.parquet/part={part}")
+        fed = jobs.stream_feed(_stream(spark, str(tmp_path), "change_records"), dirs)
+    cols = ["partition", "offset", "event_time"]
+    assert _rows(fed, cols) == _rows(E.throttled_feed(spark, sf0001), cols)
+
+
+def test_windows_wait_for_slow_partitions(spark, sf0001, tmp_path):
+    """One file for every two partitions, each with the whole day: no on-time event is lost."""
+    records = read_table(spark, sf0001, "change_records")
+    for part in range(3):
+        records.filter(F.col("partition") % 3 == part).coalesce(1).write.parquet(f"{tmp_path}/change_records.parquet/part={part}")
+    rows = jobs.stream_edit_stats(_stream(spark, str(tmp_path), "change_records"), work_dirs(spark, "slow")).collect()
+    got = {r["window_start"]: r["total_edits"] for r in rows}
+    closed = {r["window_start"]: r["total_edits"] for r in E.closed_edit_stats(spark, sf0001).collect()}
+    every = {r["window_start"]: r["total_edits"] for r in E.edit_stats(spark, sf0001).collect()}
+    assert len(rows) == len(got) and set(closed) <= set(got)
+    assert all(closed.get(w, 0) <= n <= every[w] for w, n in got.items())
+
+
+def test_windows_close_by_the_slowest_active_partition(spark, tmp_path):
+    """Made-up events: partition 1 is three minutes behind, partition 2 soon falls silent."""
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    schema = "partition int, offset long, event_time timestamp, site string"
+    want = Counter()
+    for file in range(12):
+        rows = [(0, file, start + dt.timedelta(minutes=file + 3), "a"), (1, file, start + dt.timedelta(minutes=file), "b")]
+        rows += [(2, file, start, "c")] if file < 2 else []
+        want.update((r[2].replace(tzinfo=None), r[3]) for r in rows)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/in/part={file:02d}")
+    events = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    counts = closed_counts(events, F.col("site"), "1 minute", "10 seconds", copies=False, patience=3)
+    out = BatchVersions(f"{tmp_path}/out")
+    run(counts.writeStream.foreachBatch(out.write), f"{tmp_path}/checkpoint", None, lambda: None)
+    rows = spark.read.parquet(out.root).collect()
+    end = start.replace(tzinfo=None) + dt.timedelta(minutes=14) - dt.timedelta(seconds=70)
+    assert {(r["window_start"], r["name"]): r["n"] for r in rows} == {k: n for k, n in want.items() if k[0] <= end}
+    assert len({r["window_start"] for r in rows}) == len({(r["window_start"], r["batch_id"]) for r in rows})
+    assert {r["window_start"].minute for r in rows if r["batch_id"] < 12} == set(range(10))
 
 
 def test_stream_spikes_equal_batch(spark, sf001, chunked):
     dirs = work_dirs(spark, "t_spikes")
-    cols = ["site", "window_start", "severity", "edit_count"]
-    got = set(_rows(jobs.stream_spike_alerts(_stream(spark, chunked, "change_records"), dirs), cols))
-    exp = set(_rows(E.spike_alerts(spark, sf001), cols))
-    assert got and len(got ^ exp) <= max(2, len(exp) // 10)  # late events count in the batch only
+    cols = ["site", "window_start", "severity", "edit_count", "baseline", "message"]
+    got = _rows(jobs.stream_spike_alerts(_stream(spark, chunked, "change_records"), dirs), cols)
+    end = E.normalized_events(spark, sf001).agg(F.max("event_time")).first()[0]
+    assert got and got == _rows(E.spike_alerts(spark, sf001).filter(F.col("detected_at") <= end), cols)
     assert {(k, w) for w, k, _ in _topic(spark, dirs)} == {(site, w) for site, w, *_ in got}
 
 
@@ -141,6 +185,7 @@ def test_stream_spikes_equal_batch(spark, sf001, chunked):
     (jobs.stream_edit_stats, ["window_start"]),
     (jobs.stream_top_wikis, ["window_start", "rank"]),
     (jobs.stream_bot_ratio, ["window_start"]),
+    (jobs.stream_spike_alerts, ["window_start", "site", "edit_count"]),
 ])
 def test_a_stopped_job_goes_on_where_it_was(spark, chunked, tmp_path, job, key):
     """Half of the files, a restart without input, then the rest: the same windows as in one run, each once."""
