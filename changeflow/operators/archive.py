@@ -58,6 +58,39 @@ def active_editors(events: DataFrame) -> DataFrame:
     return events.filter(~F.col("bot") & F.col("user").isNotNull()).select("user", F.to_date("event_time").alias("day")).distinct()
 
 
+def daily_editors(events: DataFrame) -> DataFrame:
+    """One row per day, site and human user with events there: distinct users that add up over days and sites."""
+    human = events.filter(~F.col("bot") & F.col("user").isNotNull())
+    return human.select(F.to_date("event_time").alias("day"), site_key(F.col("server_name")).alias("site"), "user").distinct()
+
+
+def editor_counts(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Exact distinct users per site and day (``editors_day``) and over the
+    ``days`` days up to it (``editors_week``); null ``site`` stands for all
+    sites together.  ``daily`` comes from :func:`daily_editors`.
+
+    A user counts for a run of days after each active one, which ends early if
+    the next active day begins a run of its own.  Only the ends of the runs are
+    added up, so no user is compared or copied per day.
+    """
+    newest = daily.select(F.unix_date(F.max("day"))).scalar()
+    rows = daily.select("site", "user", F.unix_date("day").alias("d"))
+    everywhere = rows.select(F.lit(None).cast("string").alias("site"), "user", "d").distinct()
+    following = F.lead("d").over(Window.partitionBy("site", "user").orderBy("d"))
+    runs = rows.union(everywhere).withColumn("_end", F.least(F.col("d") + days, following))
+    edge = lambda at, step, active: F.struct(at.alias("d"), F.lit(step).alias("step"), F.lit(active).alias("active"))
+    edges = runs.select("site", F.explode(F.array(edge(F.col("d"), 1, 1), edge(F.col("_end"), -1, 0))).alias("e"))
+    changes = edges.groupBy("site", F.col("e.d").alias("d")).agg(F.sum("e.step").alias("step"), F.sum("e.active").alias("editors_day"))
+    site = Window.partitionBy("site").orderBy("d")
+    level = changes.select(
+        "site", "d", "editors_day", F.sum("step").over(site).alias("editors_week"), F.coalesce(F.lead("d").over(site) - 1, "d").alias("_until")
+    )
+    filled = level.filter("editors_week > 0").select("*", F.explode(F.sequence("d", "_until")).alias("_day")).filter(F.col("_day") <= newest)
+    return filled.select(
+        "site", F.date_from_unix_date("_day").alias("day"), F.when(F.col("_day") == F.col("d"), F.col("editors_day")).otherwise(0).alias("editors_day"), "editors_week"
+    )
+
+
 def cohort_activity(active: DataFrame) -> DataFrame:
     """Users per first active day (``cohort_day``) and active day."""
     first = F.min("day").over(Window.partitionBy("user"))

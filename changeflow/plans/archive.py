@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from changeflow.operators import analytics, archive, records, spikes
 from changeflow.plans.events import change_events, events_of, use_utc
 from changeflow.session import materialize
-from changeflow.sources.stored import stored_table
+from changeflow.sources.stored import day_table, stored_table
 from changeflow.sources.tables import read_table
 
+EDITOR_COLUMNS = ("event_time", "server_name", "user", "bot")
+
 
 def _archive(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
@@ -35,6 +37,20 @@ def editor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.retention(materialize(cohorts))
 
 
+def active_editors(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
+    """People who edit each site, and all sites together, per day and week.
+
+    The table ``daily_editors`` keeps a folder for each day.  A later run reads
+    events from the newest stored day on and writes only the days since then.
+    """
+    table = day_table(spark, store, "daily_editors")
+    newest = table.newest()
+    events = [_archive(spark, base_dir), change_events(spark, base_dir)]
+    recent = [df.filter(F.col("event_time") >= F.lit(newest)) if newest else df for df in events]
+    table.write_days(archive.daily_editors(recent[0].select(*EDITOR_COLUMNS).union(recent[1].select(*EDITOR_COLUMNS))))
+    return archive.editor_counts(table.read())
+
+
 def spike_alerts_forecast(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Alerts against what is usual for the site at that hour, so that a daily
     rise raises none.  They are also published as keyed JSON in the table ``alert_records``."""

@@ -73,3 +73,15 @@ WITH dec AS ({DECODED_EVENTS_SQL}), new AS (
 SELECT DISTINCT * FROM change_archive
 UNION ALL SELECT * FROM new WHERE event_id NOT IN (SELECT event_id FROM change_archive)
 """
+
+ACTIVE_EDITORS_SQL = f"""
+WITH dec AS ({DECODED_EVENTS_SQL}), every AS (
+  SELECT event_time, server_name, "user", bot FROM change_archive UNION ALL SELECT event_time, server_name, "user", bot FROM dec
+), human AS (
+  SELECT DISTINCT epoch_us(event_time) // 86400000000 AS d, coalesce(server_name, 'unknown') AS site, "user" FROM every WHERE NOT bot AND "user" IS NOT NULL
+), keyed AS (SELECT * FROM human UNION SELECT d, NULL, "user" FROM human
+), days AS (SELECT unnest(range(min(d), max(d) + 1)) AS d FROM human)
+SELECT k.site, DATE '1970-01-01' + CAST(days.d AS INTEGER) AS day, count(DISTINCT CASE WHEN k.d = days.d THEN "user" END) AS editors_day,
+       count(DISTINCT "user") AS editors_week
+FROM days JOIN keyed k ON k.d BETWEEN days.d - 6 AND days.d GROUP BY k.site, days.d
+"""

@@ -22,6 +22,7 @@ ORACLE_SQL = {
     "site_sessions": A.SITE_SESSIONS_SQL,
     "trending_pages": A.TRENDING_PAGES_SQL,
     "editor_retention": A.EDITOR_RETENTION_SQL,
+    "active_editors": A.ACTIVE_EDITORS_SQL,
     "archive_changes": A.ARCHIVE_CHANGES_SQL,
     "stats_history": S.STATS_HISTORY_SQL,
     "bot_ratio_history": S.BOT_RATIO_HISTORY_SQL,

@@ -33,6 +33,10 @@ def stream_ingest(spark: SparkSession, base_dir: str, root: str | None = None) -
     return jobs.stream_ingest(_records(spark, base_dir, "sse_lines"), work_dirs(spark, "stream_ingest", root))
 
 
+def stream_ingest_progress(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.stream_ingest_progress(_records(spark, base_dir, "sse_lines"), work_dirs(spark, "stream_ingest_progress", root))
+
+
 def stream_edit_stats(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     return jobs.stream_edit_stats(_records(spark, base_dir, "change_records"), work_dirs(spark, "stream_edit_stats", root))
 

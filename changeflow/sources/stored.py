@@ -9,9 +9,11 @@ them is up to the owner of the folder.  One job at a time may write a table.
 
 from __future__ import annotations
 
+import datetime
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.session import hadoop_path, new_work_dir
 
@@ -54,3 +56,33 @@ class StoredTable:
 def stored_table(spark: SparkSession, store: str | None, name: str) -> StoredTable:
     """Table ``name`` below the folder ``store``, or in a folder of its own."""
     return StoredTable(spark, f"{store or new_work_dir(spark, 'tables')}/{name}")
+
+
+class DayTable:
+    """A table with a folder for each ``day``, below ``path``.
+
+    Writing replaces the days that the new rows have and leaves the others as
+    they are, so the cost of a run grows with its own days only.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def newest(self):
+        """The last stored day, or None; taken from the folder names."""
+        fs, folder = hadoop_path(self.spark, self.path)
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((datetime.date.fromisoformat(n.removeprefix("day=")) for n in names if n.startswith("day=")), default=None)
+
+    def write_days(self, rows: DataFrame) -> None:
+        dealt = rows.repartition("day", F.pmod(F.xxhash64(*rows.columns), F.lit(16)))  # a large day is written by several tasks
+        dealt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+
+def day_table(spark: SparkSession, store: str | None, name: str) -> DayTable:
+    """Day table ``name`` below the folder ``store``, or in a folder of its own."""
+    return DayTable(spark, f"{store or new_work_dir(spark, 'tables')}/{name}")

@@ -18,13 +18,14 @@ running query.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions import json_fields as J
-from changeflow.operators import decode, feed, history, results, spikes
+from changeflow.operators import decode, feed, history, ordered, results, spikes
 from changeflow.operators import records as R
 from changeflow.operators.analytics import ratio_percent, top_wikis, window_minutes
 from changeflow.operators.normalize import NORMALIZED_COLUMNS, edit_size, normalize, site_key, user_key
@@ -121,6 +122,43 @@ def stream_ingest(lines: DataFrame, dirs: dict[str, str], live: str | None = Non
                lambda: out.read_all(spark, "line_id long, key string, value string"))
 
 
+PROGRESS_SCHEMA = "ordinal long, line_id long, wiki string, type string, user string"
+
+
+def stream_ingest_progress(
+    lines: DataFrame, dirs: dict[str, str], every: int = 1000, live: str | None = None, report: Callable[[int], None] | None = None
+):
+    """Running count of decoded events while lines arrive, in line order: a row
+    for every ``every``-th event and one for the last.
+
+    Each batch also stores its last event, whose number the next batch goes on
+    from, also after a restart.  ``report`` gets the count after each batch;
+    by default it is logged.
+    """
+    spark = lines.sparkSession
+    report = report or (lambda n: logging.getLogger(__name__).info("%d events decoded", n))
+    marks = BatchVersions(dirs["sink"])
+    columns = [c.split()[0] for c in PROGRESS_SCHEMA.split(", ")]
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        before = marks.latest_before(spark, batch_id, PROGRESS_SCHEMA).orderBy(F.desc("ordinal")).limit(1)
+        start = (before.first() or [0])[0]
+        held = batch.withColumn("_bucket", F.floor(F.col("line_id") / ordered.ORDINAL_BUCKET_LINES)).persist()
+        numbered = ordered.running_ordinal(held, [], "_bucket", ["line_id"], "ordinal").withColumn("ordinal", F.col("ordinal") + start)
+        last = start + held.count()
+        kept = numbered.filter((F.col("ordinal") % every == 0) | (F.col("ordinal") == last)).select(*columns)
+        marks.write(kept if last > start else before, batch_id)
+        held.unpersist()
+        report(last)
+
+    def read() -> DataFrame:
+        rows = marks.read_all(spark, PROGRESS_SCHEMA).distinct()
+        return rows.filter((F.col("ordinal") % every == 0) | (F.col("ordinal") == rows.select(F.max("ordinal")).scalar()))
+
+    decoded = decode.parse_lines(lines).select("line_id", "wiki", "type", "user")
+    return run(decoded.writeStream.foreachBatch(count), dirs["checkpoint"], live, read)
+
+
 # ------------------------------------------------------------ windowed analytics
 
 STATS_SCHEMA = (

@@ -2,10 +2,12 @@
 
 import pytest
 from compare import duck_rows, spark_rows
+from pyspark.sql import functions as F
 
 from changeflow.operators import archive as O
 from changeflow.plans import archive as A
 from changeflow.plans.archive_sql import FORECAST_ALERTS_SQL
+from changeflow.sources.tables import read_table
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -35,3 +37,14 @@ def test_a_gap_of_exactly_the_limit_starts_a_session(spark):
     events = spark.createDataFrame([("s", t) for t in at], "site string, t string").selectExpr("site", "timestamp(t) as event_time")
     got = [(r["events"], r["length_seconds"], r["peak_per_minute"]) for r in O.site_sessions(events).orderBy("session_start").collect()]
     assert got == [(2, 299.999, 1), (2, 0.0, 2)]
+
+
+def test_active_editors_reads_old_days_from_its_table(spark, sf0001, tmp_path):
+    """The second run finds no events of old days and still counts whole weeks."""
+    first = A.active_editors(spark, sf0001, store=str(tmp_path)).collect()
+    newest = max(r["day"] for r in first)
+    for name in ("change_archive", "change_records"):
+        recent = F.col("event_time" if name == "change_archive" else "timestamp") >= F.lit(newest)
+        read_table(spark, sf0001, name).filter(recent).write.parquet(f"{tmp_path}/in/{name}.parquet")
+    again = A.active_editors(spark, f"{tmp_path}/in", store=str(tmp_path)).collect()
+    assert first and sorted(map(repr, first)) == sorted(map(repr, again))

@@ -221,6 +221,19 @@ def test_stream_ingest_equals_batch(spark, sf001, chunked):
     assert _rows(out, ["line_id", "key", "value"]) == _rows(E.ingest_change_stream(spark, sf001), ["line_id", "key", "value"])
 
 
+def test_ingest_progress_goes_on_after_a_restart(spark, sf001, chunked, tmp_path):
+    """Two files, a restart with two more: numbers go on, and every batch reports its count."""
+    dirs, reports = work_dirs(spark, "progress", str(tmp_path / "work")), []
+    for files in ((0, 1), (), (2, 3)):
+        for part in files:
+            shutil.copytree(f"{chunked}/sse_lines.parquet/part={part:02d}", tmp_path / f"sse_lines.parquet/part={part:02d}")
+        got = jobs.stream_ingest_progress(_stream(spark, str(tmp_path), "sse_lines"), dirs, every=50, report=reports.append)
+    total = E.parse_change_lines(spark, sf001).count()
+    rows, marks = _rows(got, got.columns), _rows(E.ingest_progress(spark, sf001, every=50), got.columns)
+    assert [r for r in rows if r[0] % 50 == 0] == marks and rows[-1][0] == total == reports[-1]
+    assert len(rows) == len(marks) + (total % 50 > 0) and len(reports) >= 4 and reports == sorted(reports)
+
+
 def test_start_analytics_decodes_once_and_feeds_four_streams(spark, sf001):
     from changeflow.plans import streams
 
