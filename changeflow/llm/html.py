@@ -40,11 +40,16 @@ FURNITURE = re.compile(
     r"promo\w*|recommended|related|replies|respond|search|share|sharing|sidebar|signup|site-header|social|sponsor\w*|subscribe|toolbar|widget)"
     r"(?:[-_]+[a-z0-9]+)*"
 )
-# Those of them that hold texts of other authors or pages.
-FOREIGN = re.compile(
-    r"(?!(?:.*[-_])?(?:has|no|with|without)[-_])(?:.*[-_])?(?:ads?|advert\w*|comments?|consent|cookies?|disqus|gdpr|promo\w*|recommended|related|"
-    r"replies|respond|sponsor\w*)(?:[-_].*)?"
+# Words that name texts of other authors or pages, and words that such names are made of beside them.  Other
+# names with these words tell what a text is about: ``category-advertising``, ``recipe-cookies``.
+FOREIGN = re.compile(r"ads?|advert\w*|comments?|consent|cookies?|disqus|gdpr|promo\w*|recommended|related|replies|respond|sponsor\w*")
+COMPANIONS = frozenset(
+    "area article articles banner bar block body bottom box container content feed footer form group header inner item left link links list "
+    "main message modal module notice page pages panel placeholder popup post posts reader right section sidebar site slot stories story "
+    "text thread title top unit user widget wrap wrapper".split()
 )
+# Classes that blog software gives an entry itself.
+ENTRY = frozenset(("h-entry", "hentry", "type-page", "type-post"))
 NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""\s(?:hidden(?=[\s/>=]|$)|aria-hidden\s*=\s*["']?true)""", re.IGNORECASE)
 PIECE = re.compile(
@@ -57,6 +62,12 @@ PIECE = re.compile(
 )
 
 
+def _foreign(name: str) -> bool:
+    parts = [p for p in re.split("[-_]+", name) if not p.isdigit()]
+    telling = [p for p in parts if FOREIGN.fullmatch(p)]
+    return bool(telling) and all(p in COMPANIONS or p in telling for p in parts)
+
+
 def _furniture(name: str, attributes: str) -> str:
     """``always`` for an element that never holds article text, ``named`` for one
     that only looks so, ``foreign`` if it seems to hold texts of others, else empty."""
@@ -66,8 +77,11 @@ def _furniture(name: str, attributes: str) -> str:
         return "named" if name == "form" else ""
     if HIDDEN.search(attributes):
         return "always"
-    names = [n for n in " ".join("".join(x) for x in NAMES.findall(attributes)).lower().split() if FURNITURE.fullmatch(n)]
-    if name != "form" and any(map(FOREIGN.fullmatch, names)):
+    names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower().split()
+    if ENTRY.intersection(names):
+        return "named" if name == "form" else ""
+    names = [n for n in names if FURNITURE.fullmatch(n)]
+    if name != "form" and any(map(_foreign, names)):
         return "foreign"
     return "named" if names or name == "form" else ""
 
@@ -213,24 +227,28 @@ def learn_weights(pages: DataFrame, text: str = "html") -> dict[tuple[str, str],
     return weights
 
 
-def main_text(page: str | None, weights: dict[tuple[str, str], float]) -> str:
-    """The blocks of the best-scoring stretch, one per line; empty if the page has no words."""
-    pieces = []
+def best_stretch(scores: Sequence[float]) -> tuple[int, int]:
+    """Start and end of the contiguous stretch with the highest sum, (0, 0) if none is positive."""
     best = total = 0.0
     start = first = last = 0
-    for kind, name, text, _ in read_page(page):
-        pieces.append((kind, text))
-        if kind == "end":
-            continue
-        key = ("word" if kind == "text" else "tag", _known(name))
-        score = weights.get(key, weights[key[0], ""])
-        if kind == "text":
-            score *= len(text.split())
+    for i, score in enumerate(scores):
         if total <= 0:
-            total, start = 0.0, len(pieces) - 1
+            total, start = 0.0, i
         total += score
         if total > best:
-            best, first, last = total, start, len(pieces)
+            best, first, last = total, start, i + 1
+    return first, last
+
+
+def main_text(page: str | None, weights: dict[tuple[str, str], float]) -> str:
+    """The blocks of the best-scoring stretch, one per line; empty if the page has no words."""
+    pieces, scores = [], []
+    for kind, name, text, _ in read_page(page):
+        pieces.append((kind, text))
+        key = ("word" if kind == "text" else "tag", _known(name))
+        score = 0.0 if kind == "end" else weights.get(key, weights[key[0], ""])
+        scores.append(score * len(text.split()) if kind == "text" else score)
+    first, last = best_stretch(scores)
     blocks, parts = [], []
     for kind, text in [*pieces[first:last], ("end", "")]:
         if kind in ("text", "tag"):

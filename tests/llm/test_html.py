@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from changeflow.llm import html
@@ -47,6 +49,21 @@ def test_text_inside_a_form_or_a_named_wrapper(weights, page):
     assert html.main_text(page, weights).removeprefix("The Daily Whale\n") == TEXT
 
 
+@pytest.mark.parametrize("name", ["post hentry category-advertising", "tag-cookies", "post tag-comments", "recipe-cookies", "hentry comments"])
+def test_names_of_subjects_are_no_furniture(weights, name):
+    page = f"<div>The Daily Whale</div><div class='{name}'>{BODY}</div><div class='comments-area'><p>First of all the fans here!</p></div>"
+    assert html.main_text(page, weights).removeprefix("The Daily Whale\n") == TEXT
+
+
+def test_scan_finds_the_best_of_all_stretches():
+    rng = random.Random(5)
+    for _ in range(300):
+        scores = [rng.randint(-6, 5) for _ in range(rng.randint(0, 14))]
+        first, last = html.best_stretch(scores)
+        every = [sum(scores[i:j]) for i in range(len(scores)) for j in range(i, len(scores) + 1)]
+        assert sum(scores[first:last]) == max(every, default=0)
+
+
 def test_long_comments_stay_out(weights):
     comments = "".join(f"<article><p>Whale fan {i} says that they are really great animals.</p></article>" for i in range(40))
     assert html.main_text(f"<div>{BODY}</div><div class='comments-area'>{comments}</div>", weights) == TEXT
