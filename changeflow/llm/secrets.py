@@ -94,11 +94,13 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    known = list(found)
+    known, covered = sorted(found, reverse=True), 0  # both kinds of places are walked through in text order
     for m in CANDIDATE.finditer(text):
         for start, end in _random_places(m[0]):
             start, end = start + m.start(), end + m.start()
-            if not any(s <= start and end <= e for s, _, e in known):
+            while known and known[-1][0] <= start:
+                covered = max(covered, known.pop()[2])
+            if end > covered:
                 found.append((start, 3, end))
     return [(KINDS[k], s, e) for s, k, e in sorted(found)]
 

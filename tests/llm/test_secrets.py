@@ -1,4 +1,6 @@
 import hashlib
+import re
+import time
 
 import pytest
 
@@ -86,3 +88,14 @@ def test_job_reports_counts_and_places(spark, tmp_path):
         assert got[i]["base_sha256"] == hashlib.sha256(base.encode()).hexdigest()
         assert got[i]["spans"] == line(found)
     assert got[1]["n_assign"] == got[1]["n_access"] == got[1]["n_hex"] == 1
+
+
+def test_long_lists_of_hashes_take_linear_time():
+    """40,000 made-up hashes, half of them upper-case, which only their randomness gives away."""
+    rows = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(40_000)]
+    text = "\n".join(r.upper() if i % 2 else r for i, r in enumerate(rows))
+    start = time.process_time()
+    found = secrets.find_secrets(text)
+    assert time.process_time() - start < 60
+    plain = sum(bool(re.search("[0-9a-f]{24}", line)) for line in text.split("\n"))
+    assert sum(kind == "hex" for kind, *_ in found) == plain >= 20_000 and [s for _, s, _ in found] == sorted(s for _, s, _ in found)
