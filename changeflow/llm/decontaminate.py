@@ -47,6 +47,17 @@ def grams(points: np.ndarray) -> np.ndarray:
     return eight[:-2] * MIX**2 + two[8:]
 
 
+def runs(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal hashes at consecutive places ``at`` begin, and their lengths.
+
+    Repeated characters, such as indentation, make long runs; all else has length 1.
+    """
+    new = np.ones(len(at), bool)
+    new[1:] = (hashes[at[1:]] != hashes[at[:-1]]) | (at[1:] != at[:-1] + 1)
+    first = np.flatnonzero(new)
+    return at[first], np.diff(np.append(first, len(at)))
+
+
 class PassageIndex:
     """Q-grams of benchmark passages, for search in texts."""
 
@@ -60,12 +71,14 @@ class PassageIndex:
         sizes = np.array([len(t) for t in self.texts], np.int64)
         self.edits = np.minimum((sizes * EDITS).astype(np.int64), sizes // Q - 1)
         self.least = sizes + 1 - Q * (self.edits + 1)
+        self.solid = np.array([np.count_nonzero(t != 32) for t in self.texts], np.int64)
         each = [grams(t) for t in self.texts]
-        hashes = np.concatenate(each) if each else np.zeros(0, np.uint64)
+        found = [runs(g, np.arange(len(g))) for g in each]
+        hashes = np.concatenate([g[at] for g, (at, _) in zip(each, found)]) if each else np.zeros(0, np.uint64)
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
-        self.passage = np.repeat(np.arange(len(each)), [len(g) for g in each])[order]
-        self.offset = np.concatenate([np.arange(len(g)) for g in each])[order] if each else np.zeros(0, np.int64)
+        self.passage = np.repeat(np.arange(len(each)), [len(at) for at, _ in found])[order]
+        self.offset, self.length = (np.concatenate(x)[order] if each else np.zeros(0, np.int64) for x in (zip(*found) if each else ((), ())))
         self.known = np.zeros(1 << TABLE_BITS, bool)
         self.known[self._slot(self.hashes)] = True
 
@@ -77,25 +90,39 @@ class PassageIndex:
         """(passage, band) pairs that share enough q-grams with the text.
 
         Band b of a passage covers the diagonals from b * (edits + 1) on, twice
-        as many as edits can span, so every diagonal lies in two bands.
+        as many as edits can span, so every diagonal lies in two bands.  A run
+        of equal q-grams in the text counts each one of the passage once a band.
         """
-        lowest = -2 - max(len(t) for t in self.texts)
-        span = len(points) - lowest + 2
+        lowest = -3 - max(len(t) for t in self.texts)
+        span = len(points) - lowest + 3
         keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for start in range(0, len(points) - Q + 1, SLICE):
             hashes = grams(points[start : start + SLICE + Q - 1])
-            at = np.flatnonzero(self.known[self._slot(hashes)])
+            at, length = runs(hashes, np.flatnonzero(self.known[self._slot(hashes)]))
             low = np.searchsorted(self.hashes, hashes[at], "left")
             n = np.searchsorted(self.hashes, hashes[at], "right") - low
             place = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-            passage = self.passage[place]
-            band = (np.repeat(at + start, n) - self.offset[place]) // (self.edits[passage] + 1)
-            key = passage * span + band - lowest
-            new, more = np.unique(np.concatenate([key, key - 1]), return_counts=True)
-            keys, inverse = np.unique(np.concatenate([keys, new]), return_inverse=True)
+            passage, offset, most = self.passage[place], self.offset[place], self.length[place]
+            first, last = np.repeat(at + start, n), np.repeat(at + start + length - 1, n)
+            width = self.edits[passage] + 1
+            bottom, top = (first - offset - most + 1) // width - 1, (last - offset) // width
+            n = top - bottom + 1
+            pair = np.repeat(np.arange(len(n)), n)
+            band = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - bottom, n)
+            # The places of the passage's run that lie on a diagonal of the band.
+            high = np.minimum(last[pair] - band * width[pair], (offset + most - 1)[pair])
+            more = high - np.maximum(first[pair] - (band + 2) * width[pair] + 1, offset[pair]) + 1
+            keys, inverse = np.unique(np.concatenate([keys, passage[pair] * span + band - lowest]), return_inverse=True)
             counts = np.bincount(inverse, np.concatenate([counts, more]), len(keys))
         keys = keys[counts >= self.least[keys // span]]
-        return keys // span, keys % span + lowest
+        passage, band = keys // span, keys % span + lowest
+        # An edit adds or removes at most one character that is no space.
+        edits, solid = self.edits[passage], np.concatenate([[0], np.cumsum(points != 32)])
+        start = band * (edits + 1) - edits
+        end = start + 4 * edits + 2 + np.array([len(t) for t in self.texts])[passage]
+        inside = solid[np.clip(end, 0, len(points))] - solid[np.clip(start, 0, len(points))]
+        enough = inside >= self.solid[passage] - edits
+        return passage[enough], band[enough]
 
     def find(self, text: str | None) -> list[tuple[int, int, int, int]]:
         """(item, start, end, edits) of each place where a passage occurs, in text order."""
@@ -144,14 +171,22 @@ def _ends(pattern: np.ndarray, text: np.ndarray, low: int, high: int, edits: int
     return (int(at[best]), int(cost[best])) if cost[best] <= edits else None
 
 
+def _find(text: np.ndarray, part: np.ndarray) -> int:
+    """Where the code points of ``part`` first stand in ``text``, or -1."""
+    whole, wanted = text.tobytes(), part.tobytes()
+    at = whole.find(wanted)
+    while at > 0 and at % 4:  # this one begins inside a code point
+        at = whole.find(wanted, at + 1)
+    return at // 4
+
+
 def align(pattern: np.ndarray, text: np.ndarray, low: int, high: int, edits: int) -> tuple[int, int, int] | None:
     """(start, end, edits) of the pattern in the text within a band of diagonals, or None."""
     first, last = max(low, 0), min(high, len(text) - len(pattern))
-    if first <= last:  # unedited passages show on a single diagonal
-        same = np.lib.stride_tricks.sliding_window_view(text[first : last + len(pattern)], len(pattern)) == pattern
-        exact = np.flatnonzero(same.all(axis=1))
-        if len(exact):
-            return first + int(exact[0]), first + int(exact[0]) + len(pattern), 0
+    if first <= last:  # unedited passages are searched for as they are
+        at = _find(text[first : last + len(pattern)], pattern)
+        if at >= 0:
+            return first + at, first + at + len(pattern), 0
     hit = _ends(pattern, text, low, high, edits)
     if not hit:
         return None

@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -86,3 +87,23 @@ def test_passages_do_not_pass_through_the_driver(spark, monkeypatch):
     assert not any(isinstance(value, str) for row in seen for value in row)
     assert len(blocks) > 5
     assert sorted(row for block in blocks for row in d.read_block(block)) == rows
+
+
+def test_runs_of_spaces_and_long_passages_stay_cheap():
+    """Indented made-up code as passages, against texts with very many spaces."""
+    rng = random.Random(7)
+    code = lambda: "\n".join(" " * rng.randint(8, 40) + f"value_{rng.random()} = call({rng.random()})" for _ in range(20))
+    passages = [(i, code()) for i in range(200)]
+    index = d.PassageIndex(passages)
+    start = time.process_time()
+    assert index.find(" " * 100_000) == []
+    at = 50_000
+    assert index.find(" " * at + "|" + passages[7][1].strip() + "|" + " " * at) == [(7, at + 1, at + 1 + len(passages[7][1].strip()), 0)]
+    assert time.process_time() - start < 20
+    long = "".join(rng.choice("abcdefgh ") for _ in range(100_000))
+    assert d.PassageIndex([(1, long)]).find("x. " + long + " y") == [(1, 3, 3 + len(long.strip()), 0)]
+
+
+def test_passages_of_repeated_grams_are_still_found():
+    passage = "ha " * 30
+    assert d.PassageIndex([(1, passage)]).find("he said: " + "ha " * 29 + "ha!")[0][0] == 1
