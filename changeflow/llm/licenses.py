@@ -24,7 +24,7 @@ FREEDOM = {
     "bsl-1": 0.95, "cc-by": 0.8, "cc-by-nc": 0.2, "cc-by-nc-nd": 0.1, "cc-by-nc-sa": 0.15, "cc-by-nd": 0.2,
     "cc-by-sa": 0.6, "cc0": 1.0, "epl-2": 0.6, "gpl-2": 0.4, "gpl-3": 0.4, "isc": 0.95, "lgpl-2.1": 0.5,
     "lgpl-3": 0.5, "mit": 0.95, "mpl-2": 0.6, "unlicense": 1.0, "zlib": 0.95,
-}
+}
 #: Freedom of a licence that is named but not in the list.
 UNKNOWN = 0.1
 #: What an exception adds to the licence before WITH.
@@ -47,12 +47,39 @@ NOTICES = {
     "bsd 2 clause": "bsd-2-clause",
     "isc license": "isc",
     "this is free and unencumbered software released into the public domain": "unlicense",
+    "gnu general public license as published by the free software foundation either version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation version 2": "gpl-2",
+    "gnu general public license as published by the free software foundation either version 3": "gpl-3",
+    "gnu general public license as published by the free software foundation version 3": "gpl-3",
+    "gnu lesser general public license as published by the free software foundation either version 2 1": "lgpl-2.1",
+    "gnu lesser general public license as published by the free software foundation either version 3": "lgpl-3",
+    "mozilla public license v 2 0": "mpl-2",
+    "eclipse public license v 2 0": "epl-2",
+    "boost software license version 1 0": "bsl-1",
+    "artistic license 2 0": "artistic-2",
+    "redistributions in binary form must reproduce the above copyright notice": "bsd-2-clause",
+    "distribute this software for any purpose with or without fee is hereby granted provided that": "isc",
+    "distribute this software for any purpose with or without fee is hereby granted the software": "0bsd",
+    "altered source versions must be plainly marked as such": "zlib",
+    "creative commons attribution 4 0": "cc-by",
+    "creative commons attribution 3 0": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noncommercial 4 0": "cc-by-nc",
+    "creative commons attribution noncommercial 3 0": "cc-by-nc",
+    "creative commons attribution noncommercial sharealike": "cc-by-nc-sa",
+    "creative commons attribution noncommercial noderivatives": "cc-by-nc-nd",
+    "cc by nc sa": "cc-by-nc-sa",
+    "cc by nc nd": "cc-by-nc-nd",
     "cc0 1 0": "cc0",
     "cc by sa": "cc-by-sa",
     "cc by nd": "cc-by-nd",
     "cc by 4 0": "cc-by",
     "cc by 3 0": "cc-by",
 }
+#: Notices whose words are also part of the longer notice of another licence.
+PART_OF = {"bsd-2-clause": "bsd-3-clause"}
 TAG = "spdx license identifier"
 TAG_LINE = re.compile(r"spdx-license-identifier\s*:[ \t]*([^\r\n]*)", re.ASCII | re.IGNORECASE)
 PART = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+-]*|(.)")
@@ -63,7 +90,7 @@ WORDS = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else c + 32 if 65
 
 def label_of(identifier: str) -> str:
     """Our label for a licence identifier, e.g. ``Apache-2.0`` -> ``apache-2``."""
-    name = re.sub(r"(-only|-or-later|\+)$", "", identifier.lower())
+    name = re.sub(r"(-only|-or-later|\+)?\.*$", "", identifier.lower())
     for short in (name, re.sub(r"\.0$", "", name), re.sub(r"-\d+(\.\d+)*$", "", name)):
         if short in FREEDOM:
             return short
@@ -137,7 +164,7 @@ class LicenseScanner:
         text = text or ""
         words = text.encode().translate(WORDS).split()
         line = f" {b' '.join(words).decode()} "
-        starts, base, labels, freedom = [], set(), set(), []
+        starts, base, labels = [], set(), set()
         tagged = False
         for end, (phrase, label) in self.automaton.iter(line):
             if phrase in BASE_PHRASES:
@@ -145,8 +172,9 @@ class LicenseScanner:
                 base.add(label)
             if label:
                 labels.add(label)
-                freedom.append(FREEDOM[label])
             tagged = tagged or phrase == TAG
+        labels -= {short for short, whole in PART_OF.items() if whole in labels}
+        freedom = [FREEDOM[label] for label in labels]
         for m in TAG_LINE.finditer(text) if tagged else ():
             if found := evaluate(m[1]):
                 labels |= found[0]

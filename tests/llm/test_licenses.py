@@ -53,3 +53,41 @@ def test_tags_and_notices(spark):
     assert got[rows[1][1]]["labels"] == ["gpl-3"]
     assert got["plain"]["freedom"] == got[None]["freedom"] == 0.0
     assert licenses.with_licenses(docs.limit(0)).count() == 0
+
+
+NOTICES = {
+    "0bsd": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED",
+    "agpl-3": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3",
+    "apache-2": "Licensed under the Apache License, Version 2.0 (the \"License\")",
+    "artistic-2": "under the Artistic License 2.0",
+    "bsd-2-clause": "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions",
+    "bsd-3-clause": "Redistributions in binary form must reproduce the above copyright notice. 3. Neither the name of the copyright holder nor the names of its contributors",
+    "bsl-1": "Distributed under the Boost Software License, Version 1.0.",
+    "cc-by": "under a Creative Commons Attribution 4.0 International License",
+    "cc-by-nc": "under a Creative Commons Attribution-NonCommercial 4.0 International License",
+    "cc-by-nc-nd": "under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    "cc-by-nc-sa": "under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "cc-by-nd": "under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    "cc-by-sa": "under the Creative Commons Attribution-ShareAlike License",
+    "cc0": "marked with CC0 1.0 Universal",
+    "epl-2": "under the terms of the Eclipse Public License v. 2.0",
+    "gpl-2": "the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+    "gpl-3": "the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "isc": "copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above",
+    "lgpl-2.1": "the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",
+    "lgpl-3": "the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    "mpl-2": "subject to the terms of the Mozilla Public License, v. 2.0.",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "zlib": "2. Altered source versions must be plainly marked as such, and must not be misrepresented",
+}
+
+
+def test_every_known_licence_is_recognised_by_its_notice():
+    assert NOTICES.keys() == licenses.FREEDOM.keys()
+    scanner = licenses.LicenseScanner()
+    assert {label: scanner.scan(text)[5] for label, text in NOTICES.items()} == {label: [label] for label in NOTICES}
+
+
+def test_a_full_stop_ends_an_identifier():
+    assert licenses.LicenseScanner().scan("SPDX-License-Identifier: MIT.")[5] == ["mit"]
