@@ -24,8 +24,10 @@ from changeflow.session import materialize
 TERMS = byte_table(digits=False)
 #: (source, term) counts that a task holds before it hands its stripes on.
 HELD = 1_000_000
-#: Terms that a task compares at once, and terms dealt to one group of rows.
-BLOCK, GROUP = 2048, 65_536
+#: Terms that a task compares at once.
+BLOCK = 2048
+#: Terms dealt to one group of rows; small vocabularies are cut finer, into up to PARTS groups.
+GROUP, PARTS = 65_536, 64
 #: Shares are counted in parts of this number, with ``SMOOTH`` added to each count.
 SCALE_HIGH, SCALE_LOW = 100_000, 10_000
 SMOOTH = 5
@@ -174,7 +176,8 @@ def source_divergence(
         F.sort_array(F.collect_list(F.struct("source", F.coalesce("n", F.lit(0).cast("bigint")).alias("n")))).alias("s")
     )
     # Each part of a language gets its own copy of the totals, sorted before its stripes.
-    parts = -(-kept.count() // GROUP) or 1
+    n_terms = kept.count()
+    parts = max(-(-n_terms // GROUP), min(-(-n_terms // BLOCK), PARTS), 1)
     heads = totals.join(terms, "lang", "left").select(
         "lang", F.explode(F.sequence(*[F.lit(i).cast("bigint") for i in (0, parts - 1)])).alias("part"), F.lit(None).cast("string").alias("term"),
         F.coalesce("terms", F.lit(0).cast("bigint")).alias("docs"), F.col("s.source").alias("sources"), F.col("s.n").alias("counts"),
