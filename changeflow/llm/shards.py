@@ -11,10 +11,13 @@ stopped at slot s goes on at byte ``s % per_shard * stride`` of shard
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +25,11 @@ from xxhash import xxh64_hexdigest
 
 from changeflow.llm.rows import expand
 from changeflow.llm.tokens import Tokenizer, read_vocabulary, tokenizer
+from changeflow.session import new_work_dir
 
 ROUNDS = 6
+#: Layout of what a record has before its tokens.
+HEAD = "<qii"
 
 
 def record_type(length: int) -> np.dtype:
@@ -88,12 +94,12 @@ def write_shards(
     """Write all documents as token sequences into the new folder ``path``; returns their number.
 
     Documents are joined per task, in the order read, and only the last
-    sequence of a task is padded (with end tokens).  The first pass counts the
-    sequences of each task, which gives every sequence its number; the second
-    writes them, and fails rather than misplace any if the input was dealt out
-    differently.  Null and empty texts contribute their end token; a missing id
-    is written as -1.
+    sequence of a task is padded (with end tokens).  Texts are encoded once:
+    their sequences wait, compressed, in the checkpoint folder until all tasks
+    have told how many they have, which gives every sequence its number.  Null
+    and empty texts contribute their end token; a missing id is written as -1.
     """
+    spark = docs.sparkSession
     content = read_vocabulary(vocabulary)
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
 
@@ -101,46 +107,41 @@ def write_shards(
         for batch in batches:
             yield from zip(*(c.to_pylist() for c in batch.columns))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(content).encode
-        tokens = sum(len(encode(t)) // 2 + 1 for _, t in rows(batches))
-        yield pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([-(-tokens // length)])], ["task", "n"])
-
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, n = TaskContext.get().partitionId(), 0
+        sequences = _sequences(rows(batches), tokenizer(content), length)
+        while held := [struct.pack(HEAD, *head) + ids for *head, ids in islice(sequences, 256)]:
+            yield pa.record_batch([pa.repeat(pa.scalar(task, pa.int64()), len(held)), pa.array(range(n, n + len(held)), pa.int64()), pa.array(held)], ["task", "n", "record"])
+            n += len(held)
+
+    waiting = new_work_dir(spark, "sequences")
+    source.mapInArrow(encode, "task bigint, n bigint, record binary").write.options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": 9}).parquet(waiting)
+    sequences = spark.read.parquet(waiting)
     # One row per task.
-    counts = {r["task"]: r["n"] for r in source.mapInArrow(count, "task bigint, n bigint").collect()}
+    counts = {r["task"]: r["count"] for r in sequences.groupBy("task").count().collect()}
     starts, total = {}, 0
     for task in sorted(counts):
         starts[task], total = total, total + counts[task]
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, n = TaskContext.get().partitionId(), 0
-        held = []
-
-        def block() -> pa.RecordBatch:
-            record = np.zeros(len(held), record_type(length))
-            for i, (first, skipped, real, ids) in enumerate(held):
-                record[i] = first, skipped, real, np.frombuffer(ids, "<u2"), 10
-            size = record.dtype.itemsize - 1  # the writer adds the newline
-            slot = slots(starts[task] + n - len(held) + np.arange(len(held)), total, key)
-            lines = [r.tobytes()[:size] for r in record]
-            return pa.record_batch([pa.array(slot // per_shard), pa.array(slot), pa.array(lines, pa.binary())], ["shard", "slot", "record"])
-
-        for x in _sequences(rows(batches), tokenizer(content), length):
-            held.append(x)
-            n += 1
-            if len(held) == 256:
-                yield block()
-                held = []
-        if n != counts.get(task, 0):
-            raise RuntimeError("the input was dealt out differently in the second pass; run the job again")
-        if held:
-            yield block()
-
-    placed = source.mapInArrow(number, "shard bigint, slot bigint, record binary")
-    # As many tasks as shards, so that none grows with the input.
-    dealt = placed.select("shard", "slot", F.col("record").cast("string").alias("value")).repartition(max(1, -(-total // per_shard)), "shard")
-    ordered = dealt.sortWithinPartitions("shard", "slot")
-    ordered.select("shard", "value").write.partitionBy("shard").text(path)
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(6).compress  # records are shuffled one by one
+        for batch in batches:
+            first = np.fromiter(map(starts.__getitem__, batch["task"].to_pylist()), np.int64, len(batch))
+            slot = slots(first + batch["n"].to_numpy(), total, key)
+            yield pa.record_batch([pa.array(slot), pa.array((compress(r.as_buffer()) for r in batch["record"]), pa.binary())], ["slot", "record"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand_one = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for i in range(0, len(batch), 256):
+                part = batch.slice(i, 256)
+                yield pa.record_batch([part["shard"], pa.array(map(expand_one, part["record"].to_pylist()), pa.binary())], ["shard", "record"])
+
+    placed = sequences.mapInArrow(place, "slot bigint, record binary").withColumn("shard", F.floor(F.col("slot") / per_shard))
+    # One task for each range of slots, so that none grows with the input.
+    dealt = placed.repartitionById(max(1, -(-total // per_shard)), F.col("shard").cast("int")).sortWithinPartitions("slot")
+    lines = dealt.select("shard", "record").mapInArrow(unpack, "shard bigint, record binary")
+    lines.select("shard", F.col("record").cast("string").alias("value")).write.partitionBy("shard").text(path)  # the writer adds the newline
     return total
 
 
