@@ -5,6 +5,7 @@ gets a fresh folder below the session's checkpoint folder."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,9 +103,6 @@ def start_analytics(spark: SparkSession, base_dir: str, root: str | None = None)
     )
 
 
-TOPIC_SCHEMA = "topic string, window_start timestamp, key string, value string"
-
-
 def _edits(record: str = "value"):
     """The events that a published result record counts."""
     number = lambda field: F.coalesce(F.get_json_object(record, f"$.{field}").cast("long"), F.lit(0).cast("long"))
@@ -133,10 +131,34 @@ def lines_to_results(spark: SparkSession, base_dir: str, root: str | None = None
     for name, job in ANALYTICS.items():
         dirs = work_dirs(spark, name, f"{root}/{name}")
         job(published("key", "value"), dirs)
-        topics.append(BatchVersions(f"{dirs['root']}/topic").read_all(spark, TOPIC_SCHEMA))
+        published_results = BatchVersions(f"{dirs['root']}/topic").read_all(spark, jobs.TOPIC_SCHEMA)
+        topics.append(published_results.select("topic", "window_start", "key", "value"))
     return reduce(DataFrame.unionByName, topics).withColumn("edits", _edits())
 
 
+def published_stream(spark: SparkSession, root: str) -> DataFrame:
+    """What :func:`lines_to_results` published below ``root``, read back as a stream of topic records."""
+    topics = [spark.readStream.schema(f"{jobs.TOPIC_SCHEMA}, batch_id int").parquet(f"{root}/{name}/topic") for name in ANALYTICS]
+    binary = [F.col(c).cast("binary").alias(c) for c in ("key", "value")]
+    return reduce(DataFrame.unionByName, topics).select(*binary, "topic", "partition", "offset", "timestamp", F.lit(0).alias("timestampType"))
+
+
+def _gateway(spark: SparkSession, received: Callable[[], DataFrame], root: str) -> dict[str, DataFrame]:
+    """Read the result topics and keep latest values, the alert log and the snapshots of both metrics."""
+    dirs = lambda name: work_dirs(spark, name, f"{root}/{name}")
+    return {
+        "latest": jobs.stream_latest_values(received(), dirs("latest_values")),
+        "alerts": jobs.stream_alert_log(received(), dirs("alert_log")),
+        "edit_stats_snapshot": jobs.stream_snapshots(received(), dirs("stats")),
+        "bot_ratio_snapshot": jobs.stream_snapshots(
+            received(), dirs("bot_ratio"), "300 seconds", read_results=results.bot_ratio_results, held_schema=jobs.BOT_RATIO_HELD
+        ),
+    }
+
+
+SNAPSHOT_EDITS = {"edit_stats_snapshot": "total_edits", "bot_ratio_snapshot": "bot_edits + human_edits"}
+
+
 def gateway_run(
     spark: SparkSession, base_dir: str, as_of: str = "2026-03-03T00:00:00Z", keep: str = "24 hours", root: str | None = None
 ) -> DataFrame:
@@ -147,21 +169,32 @@ def gateway_run(
     Returns what both tables hold; ``origin`` tells the rows that this run added.
     """
     root = work_dirs(spark, "gateway_run", root)["root"]
-    received = lambda: _records(spark, base_dir, "result_records")
-    dirs = lambda name: work_dirs(spark, name, f"{root}/{name}")
-    jobs.stream_latest_values(received(), dirs("latest_values"))
-    jobs.stream_alert_log(received(), dirs("alert_log"))
-    taken = {
-        "edit_stats_snapshot": jobs.stream_snapshots(received(), dirs("stats")),
-        "bot_ratio_snapshot": jobs.stream_snapshots(
-            received(), dirs("bot_ratio"), "300 seconds", read_results=results.bot_ratio_results, held_schema=jobs.BOT_RATIO_HELD
-        ),
-    }
-    edits = {"edit_stats_snapshot": F.col("total_edits"), "bot_ratio_snapshot": F.col("bot_edits") + F.col("human_edits")}
+    taken = _gateway(spark, lambda: _records(spark, base_dir, "result_records"), root)
     parts = []
-    for name, fresh in taken.items():
+    for name, edits in SNAPSHOT_EDITS.items():
         table, initial = stored_table(spark, f"{root}/tables", name), read_table(spark, base_dir, name)
-        merged = history.upsert(table.read(initial).select(*initial.columns), fresh)
+        merged = history.upsert(table.read(initial).select(*initial.columns), taken[name])
         held = table.replace(history.retain(merged, as_of, keep))
-        parts.append(held.select(F.lit(name).alias("source_table"), "id", "recorded_at", edits[name].alias("edits"), "origin"))
+        parts.append(held.select(F.lit(name).alias("source_table"), "id", "recorded_at", F.expr(edits).alias("edits"), "origin"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def service_run(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Both services in one run: from raw lines to published results, and from
+    the published results, read back, to the gateway's tables.
+
+    Returns every row of these tables: ``store, name, time, edits``.
+    """
+    root = work_dirs(spark, "service_run", root)["root"]
+    lines_to_results(spark, base_dir, f"{root}/results")
+    kept = _gateway(spark, lambda: published_stream(spark, f"{root}/results"), f"{root}/gateway")
+    row = lambda store, name, time, edits: (F.lit(store).alias("store"), name.alias("name"), F.col(time).alias("time"), edits.cast("long").alias("edits"))
+    topics = F.create_map(*map(F.lit, ("stats", results.STATS_TOPIC, "top-wikis", results.TOP_SITES_TOPIC, "bot-ratio", results.BOT_RATIO_TOPIC)))
+    latest = kept["latest"].withColumn("topic", topics[F.col("metric")])
+    parts = [
+        latest.select(*row("latest", F.col("metric"), "written_at", _edits("payload"))),
+        kept["alerts"].select(*row("alerts", F.col("wiki"), "emitted_at", F.col("edit_count"))),
+    ]
+    for store, name in (("edit_stats_snapshot", "stats"), ("bot_ratio_snapshot", "bot-ratio")):
+        parts.append(kept[store].select(*row(store, F.lit(name), "recorded_at", F.expr(SNAPSHOT_EDITS[store]))))
     return reduce(DataFrame.unionByName, parts)

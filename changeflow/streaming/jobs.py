@@ -21,7 +21,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions import json_fields as J
@@ -168,19 +168,34 @@ TOP_SCHEMA = "window_start timestamp, rank int, site string, edits long, percent
 BOT_RATIO_SCHEMA = "window_start timestamp, window_end timestamp, bot_edits long, human_edits long, bot_percentage double"
 
 
+# Published results as their readers get them.  Offsets rise with the micro-batch and the window, with gaps between batches.
+TOPIC_SCHEMA = "topic string, window_start timestamp, key string, value string, partition int, offset long, timestamp timestamp"
+
+
+def _with_position(records: DataFrame, batch_id: int, wait: str) -> DataFrame:
+    """Topic records with partition, offset and record time, ``wait`` after the
+    start of their window; the same again if the batch is tried again."""
+    place = F.row_number().over(Window.partitionBy("topic").orderBy("window_start", "key"))
+    return records.select(
+        "*", F.lit(0).alias("partition"), (F.lit(batch_id << 32) + place).cast("long").alias("offset"),
+        (F.col("window_start") + F.expr(f"INTERVAL {wait}")).alias("timestamp"),
+    )
+
+
 def _publish(
     out: DataFrame, schema: str, encode: Callable[[DataFrame], DataFrame], dirs: dict[str, str], live: str | None,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    finish: Callable[[DataFrame], DataFrame], window: str, grace: str,
 ):
     """Run the stream ``out`` and write the closed windows of each batch, after
     ``finish``, as rows and, by ``encode``, as topic records.  A batch that is
     tried again overwrites what it wrote."""
+    wait = f"{feed.interval_micros(window) + feed.interval_micros(grace)} microseconds"
     spark = out.sparkSession
     rows, topic = BatchVersions(dirs["sink"]), BatchVersions(f"{dirs['root']}/topic")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows.write(finish(batch), batch_id)
-        topic.write(encode(rows.read(spark, batch_id, schema)), batch_id)
+        topic.write(_with_position(encode(rows.read(spark, batch_id, schema)), batch_id, wait), batch_id)
 
     return run(out.writeStream.outputMode("append").foreachBatch(write), dirs["checkpoint"], live, lambda: rows.read_all(spark, schema))
 
@@ -205,7 +220,7 @@ def stream_edit_stats(
             (F.col("total_edits") / window_minutes(F.col("window_start"), F.col("window_end"))).alias("edits_per_minute"),
         )
 
-    return _publish(per_user, STATS_SCHEMA, R.stats_records, dirs, live, stats)
+    return _publish(per_user, STATS_SCHEMA, R.stats_records, dirs, live, stats, window, grace)
 
 
 def stream_top_wikis(
@@ -216,7 +231,7 @@ def stream_top_wikis(
     counts = closed_counts(as_events(records), F.col("site"), window, grace, _may_repeat(records))
     # All sites of a window arrive in the batch that closes it, so the cut can be made there.
     top = lambda batch: top_wikis(batch.select("window_start", F.col("name").alias("site"), F.col("n").alias("edits")), n)
-    return _publish(counts, TOP_SCHEMA, R.top_sites_records, dirs, live, top)
+    return _publish(counts, TOP_SCHEMA, R.top_sites_records, dirs, live, top, window, grace)
 
 
 def stream_bot_ratio(
@@ -230,7 +245,7 @@ def stream_bot_ratio(
         total = batch.groupBy("window_start", "window_end").agg(count("true").alias("bot_edits"), count("false").alias("human_edits"))
         return total.withColumn("bot_percentage", ratio_percent(F.col("bot_edits"), F.col("bot_edits") + F.col("human_edits")))
 
-    return _publish(by_kind, BOT_RATIO_SCHEMA, R.bot_ratio_records, dirs, live, ratio)
+    return _publish(by_kind, BOT_RATIO_SCHEMA, R.bot_ratio_records, dirs, live, ratio, window, grace)
 
 
 ALERT_SCHEMA = (
@@ -250,7 +265,7 @@ def stream_spike_alerts(
     def alerts(batch: DataFrame) -> DataFrame:
         return spikes.spike_alerts(batch.withColumnsRenamed({"name": "site", "n": "edits"}), warning, critical, grace)
 
-    return _publish(counts, ALERT_SCHEMA, R.alert_records, dirs, live, alerts)
+    return _publish(counts, ALERT_SCHEMA, R.alert_records, dirs, live, alerts, "1 minute", grace)
 
 
 def stream_feed(records: DataFrame, dirs: dict[str, str], interval: str = "200 milliseconds", live: str | None = None):

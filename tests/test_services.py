@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 import shutil
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators import analytics, decode, spikes
@@ -73,3 +75,28 @@ def test_gateway_run(spark, sf001, tmp_path):
     assert _rows(again.drop("origin")) == sorted((tuple(r)[:-1] for r in first), key=repr)
     alerts = spark.read.parquet(f"{tmp_path}/alert_log/sink")
     assert alerts.count() == S.alert_results(spark, sf001).count() > 0
+
+
+def test_service_run_feeds_the_gateway_from_published_results(spark, sf0001, tmp_path):
+    """Half of the lines, then all: the gateway's tables equal the batch jobs over all published records."""
+    lines = read_table(spark, sf0001, "sse_lines")
+    middle = lines.select(F.percentile_approx("received_at", 0.5)).first()[0]
+    for part, side in enumerate((F.col("received_at") <= middle, F.col("received_at") > middle)):
+        lines.filter(side).coalesce(1).write.parquet(f"{tmp_path}/in/sse_lines.parquet/part={part}")
+        got = {}
+        for r in streams.service_run(spark, f"{tmp_path}/in", f"{tmp_path}/work").collect():
+            got.setdefault(r["store"], []).append((r["name"], r["time"], r["edits"]))
+    published = reduce(DataFrame.unionByName, [spark.read.parquet(f"{tmp_path}/work/results/{name}/topic") for name in streams.ANALYTICS])
+    assert published.count() == published.select("topic", "partition", "offset").distinct().count()
+    binary = [F.col(c).cast("binary").alias(c) for c in ("key", "value")]
+    published.select(*binary, "topic", "partition", "offset", "timestamp", F.lit(0).alias("timestampType")).write.parquet(f"{tmp_path}/batch/result_records.parquet")
+    batch = f"{tmp_path}/batch"
+    for store, name, rows, edits in (
+        ("edit_stats_snapshot", "stats", S.stats_snapshots(spark, batch), "total_edits"),
+        ("bot_ratio_snapshot", "bot-ratio", S.bot_ratio_snapshots(spark, batch), "bot_edits + human_edits"),
+    ):
+        assert sorted(got[store]) == sorted((name, r["recorded_at"], r["e"]) for r in rows.selectExpr("recorded_at", f"{edits} as e").collect())
+    alerts = S.alert_results(spark, batch).collect()
+    assert sorted(got.get("alerts", [])) == sorted((r["wiki"], r["emitted_at"], r["edit_count"]) for r in alerts)
+    newest = {r["topic"]: r["t"] for r in published.groupBy("topic").agg(F.max("timestamp").alias("t")).collect()}
+    assert {n: t for n, t, _ in got["latest"]} == {n: newest[f"changes.{t}"] for n, t in (("stats", "stats"), ("top-wikis", "top-sites"), ("bot-ratio", "bot-ratio"))}
