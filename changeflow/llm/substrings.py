@@ -8,7 +8,8 @@ and backward search narrows the range of equal windows word by word.
 Documents meet in a shard by content.  The anchor of a window is the smallest
 hash among its runs of five words, so equal windows have equal anchors.  Only
 stretches whose anchor several documents share are indexed, equal stretches
-once, and what the shards hold is dealt out by anchor.
+once, and what the shards hold is dealt out by anchor.  An anchor that very
+many texts share, such as a stock phrase, is dealt out by whole windows.
 """
 
 from __future__ import annotations
@@ -29,6 +30,12 @@ GRAM = 5
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Words of a shard that one index covers; anchors are never split over two.
 INDEX_WORDS = 2_000_000
+#: Anchors that more texts share are split into their windows.
+SPLIT_ABOVE = 500
+#: Parts in which the texts of one anchor are counted.
+PARTS = 64
+#: Bytes of a word's hash that stretches carry.
+WORD_BYTES = 6
 
 
 def anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -46,6 +53,17 @@ def anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.minimum(low[:-1], gram[8:]).view(np.int64)
 
 
+def pack_words(hashes: np.ndarray) -> np.ndarray:
+    """The first WORD_BYTES bytes of every hash, one row each."""
+    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES])
+
+
+def unpack_words(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // WORD_BYTES, 8), np.uint8)
+    out[:, :WORD_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, WORD_BYTES)
+    return out.view("<i8").ravel()
+
+
 class FmIndex:
     """Finds ranges of equal windows in a sequence of symbols.
 
@@ -135,20 +153,28 @@ def _text_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one shared anchor, of the first document with each text."""
+    """Runs of windows with one shared anchor, of the first document with each text.
+
+    Windows with a split anchor are runs of their own, and their hash is their anchor.
+    """
     for batch in batches:
         out: list[list] = [[], [], [], [], []]
         for doc_id, text, text_hash, first, shared in zip(*(c.to_pylist() for c in batch.columns)):
             if not shared or doc_id != first:
                 continue
             hashes, anchor = anchors(text.encode().split())
-            short = hashes.astype(np.uint32)
-            cuts = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
-            begin, end = np.append(0, cuts), np.append(cuts, len(anchor))
-            hit = np.isin(anchor[begin], np.array(shared))
-            begin, end = begin[hit], end[hit]
-            out[0] += anchor[begin].tolist()
-            out[1] += [short[a : b + WINDOW - 1].tobytes() for a, b in zip(begin.tolist(), end.tolist())]
+            packed = pack_words(hashes)
+            hit = np.isin(anchor, np.array([s["anchor"] for s in shared]))
+            alone = np.isin(anchor, np.array([s["anchor"] for s in shared if s["split"]], np.int64))
+            begin = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | alone[1:]))
+            end = np.append(begin[1:], len(anchor))
+            begin, end = begin[hit[begin]], end[hit[begin]]
+            whole = np.zeros(len(begin), np.uint64)
+            for i in range(WINDOW):
+                whole = (whole ^ hashes[begin + i]) * ODD
+                whole ^= whole >> np.uint64(29)
+            out[0] += np.where(alone[begin], whole.view(np.int64), anchor[begin]).tolist()
+            out[1] += [packed[a : b + WINDOW - 1].tobytes() for a, b in zip(begin.tolist(), end.tolist())]
             out[2] += [doc_id] * len(begin)
             out[3] += [text_hash] * len(begin)
             out[4] += begin.tolist()
@@ -161,7 +187,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def search(rows: list[tuple]) -> pa.RecordBatch:
         _, words, first, last, keys = zip(*rows)
-        owners = first_owners([np.frombuffer(w, np.uint32) for w in words], np.array(first, np.int64))
+        owners = first_owners([unpack_words(w) for w in words], np.array(first, np.int64))
         kept = [(k, o.tolist()) for k, o, x in zip(keys, owners, last) if o.min() < x]
         return pa.record_batch([pa.array([k for k, _ in kept], pa.int64()), pa.array([o for _, o in kept], pa.list_(pa.int64()))], ["stretch", "owners"])
 
@@ -172,7 +198,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield search(held)
                 held, size = [], 0
             held.append(row)
-            size += len(row[1]) // 4
+            size += len(row[1]) // WORD_BYTES
     if held:
         yield search(held)
 
@@ -206,9 +232,13 @@ def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     # Equal texts are one owner, so copies of whole documents need no search.
     owned = source.filter("doc_id is not null").select("text_hash", "text").mapInArrow(_text_anchors, "anchor bigint, text_hash bigint")
-    every = owned.filter("anchor is not null and text_hash is not null").repartition("anchor")
-    common = every.groupBy("anchor").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b")).filter("a < b").select("anchor")
-    shared = every.join(common, "anchor").groupBy("text_hash").agg(F.collect_set("anchor").alias("shared"))
+    # The texts of an anchor are dealt out in parts, so that no task gets all texts with a stock phrase.
+    part = F.pmod("text_hash", F.lit(PARTS)).cast("int")
+    every = owned.filter("anchor is not null and text_hash is not null").withColumn("part", part).repartition("anchor", "part")
+    parts = every.groupBy("anchor", "part").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"), F.count("*").alias("n"))
+    spread = parts.groupBy("anchor").agg(F.min("a").alias("a"), F.max("b").alias("b"), F.sum("n").alias("n"), F.collect_list("part").alias("parts"))
+    common = spread.filter("a < b").select("anchor", (F.col("n") > SPLIT_ABOVE).alias("split"), F.explode("parts").alias("part"))
+    shared = every.join(common, ["anchor", "part"]).groupBy("text_hash").agg(F.collect_set(F.struct("anchor", "split")).alias("shared"))
     firsts = source.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
     # Both joins to the texts deal them out in the same way, so Spark shuffles them once.
     known = source.join(firsts.join(shared, "text_hash", "left"), "text_hash", "left")

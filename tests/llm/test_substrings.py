@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from changeflow.llm import substrings
 
@@ -53,5 +54,32 @@ def test_equals_brute_force(spark, monkeypatch):
     assert 0 < sum(r[2] for r in want) < sum(r[1] for r in want)
 
 
+def test_a_phrase_of_every_document_is_split_into_windows(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SPLIT_ABOVE", 20)
+    rng = random.Random(3)
+    prose = lambda n: " ".join(str(rng.randrange(30)) for _ in range(n))
+    phrase, line = "all rights are reserved by the owner", prose(18)
+    rows = [(i, f"{prose(rng.randint(0, 15))} {phrase} {prose(rng.randint(1, 15))} {line if i % 3 else phrase} {prose(3)}".strip()) for i in range(150)]
+    rows += [(200 + i, f"made of one template number {i} and then nothing but the same old words again and again") for i in range(60)]
+    rows += [(300, f"{phrase} " * 30 + "end"), (301, f"{phrase} " * 20 + "end")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    got = sorted((tuple(r) for r in substrings.without_repeats(docs).collect()), key=str)
+    assert got == plain(rows)
+
+
+def test_windows_of_a_split_anchor_are_dealt_out_one_by_one():
+    text = " ".join(map(str, range(40)))
+    shared = [{"anchor": int(a), "split": True} for a in set(substrings.anchors(text.encode().split())[1])]
+    columns = {"doc_id": [1], "text": [text], "text_hash": [1], "first": [1], "shared": [shared]}
+    (dealt,) = substrings._stretches(iter([pa.RecordBatch.from_pydict(columns)]))
+    assert len(set(dealt["anchor"].to_pylist())) == 40 - 12
+    assert dealt["start"].to_pylist() == list(range(40 - 12))
+
+
+def test_word_hashes_survive_packing():
+    hashes = np.random.default_rng(4).integers(0, 1 << 63, 50).astype(np.uint64)
+    assert (substrings.unpack_words(substrings.pack_words(hashes).tobytes()) == (hashes & np.uint64((1 << 48) - 1)).astype(np.int64)).all()
+
+
 def test_empty_table(spark):
     assert substrings.without_repeats(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
