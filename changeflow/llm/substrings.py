@@ -31,9 +31,7 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 #: Words of a shard that one index covers; anchors are never split over two.
 INDEX_WORDS = 2_000_000
 #: Anchors that more texts share are split into their windows.
-SPLIT_ABOVE = 500
-#: Parts in which the texts of one anchor are counted.
-PARTS = 64
+SPLIT_ABOVE = 5_000
 #: Bytes of a word's hash that stretches carry.
 WORD_BYTES = 6
 
@@ -159,13 +157,13 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         out: list[list] = [[], [], [], [], []]
-        for doc_id, text, text_hash, first, shared in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc_id, text, text_hash, first, shared, stock in zip(*(c.to_pylist() for c in batch.columns)):
             if not shared or doc_id != first:
                 continue
             hashes, anchor = anchors(text.encode().split())
             packed = pack_words(hashes)
-            hit = np.isin(anchor, np.array([s["anchor"] for s in shared]))
-            alone = np.isin(anchor, np.array([s["anchor"] for s in shared if s["split"]], np.int64))
+            hit = np.isin(anchor, np.array(shared))
+            alone = np.isin(anchor, np.array(stock, np.int64))
             begin = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | alone[1:]))
             end = np.append(begin[1:], len(anchor))
             begin, end = begin[hit[begin]], end[hit[begin]]
@@ -232,17 +230,14 @@ def without_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     # Equal texts are one owner, so copies of whole documents need no search.
     owned = source.filter("doc_id is not null").select("text_hash", "text").mapInArrow(_text_anchors, "anchor bigint, text_hash bigint")
-    # The texts of an anchor are dealt out in parts, so that no task gets all texts with a stock phrase.
-    part = F.pmod("text_hash", F.lit(PARTS)).cast("int")
-    every = owned.filter("anchor is not null and text_hash is not null").withColumn("part", part).repartition("anchor", "part")
-    parts = every.groupBy("anchor", "part").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"), F.count("*").alias("n"))
-    spread = parts.groupBy("anchor").agg(F.min("a").alias("a"), F.max("b").alias("b"), F.sum("n").alias("n"), F.collect_list("part").alias("parts"))
-    common = spread.filter("a < b").select("anchor", (F.col("n") > SPLIT_ABOVE).alias("split"), F.explode("parts").alias("part"))
-    shared = every.join(common, ["anchor", "part"]).groupBy("text_hash").agg(F.collect_set(F.struct("anchor", "split")).alias("shared"))
+    every = owned.filter("anchor is not null and text_hash is not null").repartition("anchor")
+    common = every.groupBy("anchor").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"), F.count("*").alias("n")).filter("a < b")
+    stock = F.when(F.col("n") > SPLIT_ABOVE, F.col("anchor")).alias("stock")
+    shared = every.join(common.select("anchor", stock), "anchor").groupBy("text_hash").agg(F.collect_set("anchor").alias("shared"), F.collect_set("stock").alias("stock"))
     firsts = source.groupBy("text_hash").agg(F.min("doc_id").alias("first"))
     # Both joins to the texts deal them out in the same way, so Spark shuffles them once.
     known = source.join(firsts.join(shared, "text_hash", "left"), "text_hash", "left")
-    stretches = known.select("doc_id", "text", "text_hash", "first", "shared").mapInArrow(
+    stretches = known.select("doc_id", "text", "text_hash", "first", "shared", "stock").mapInArrow(
         _stretches, "anchor bigint, words binary, doc_id bigint, text_hash bigint, start bigint"
     )
     key = F.xxhash64("anchor", "words").alias("stretch")

@@ -69,8 +69,8 @@ def test_a_phrase_of_every_document_is_split_into_windows(spark, monkeypatch):
 
 def test_windows_of_a_split_anchor_are_dealt_out_one_by_one():
     text = " ".join(map(str, range(40)))
-    shared = [{"anchor": int(a), "split": True} for a in set(substrings.anchors(text.encode().split())[1])]
-    columns = {"doc_id": [1], "text": [text], "text_hash": [1], "first": [1], "shared": [shared]}
+    shared = substrings.anchors(text.encode().split())[1].tolist()
+    columns = {"doc_id": [1], "text": [text], "text_hash": [1], "first": [1], "shared": [shared], "stock": [shared]}
     (dealt,) = substrings._stretches(iter([pa.RecordBatch.from_pydict(columns)]))
     assert len(set(dealt["anchor"].to_pylist())) == 40 - 12
     assert dealt["start"].to_pylist() == list(range(40 - 12))
