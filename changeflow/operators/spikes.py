@@ -18,8 +18,9 @@ from changeflow.functions.formatting import one_decimal, uuid_from
 EM_DASH = "—"
 
 
-def trailing_baseline(counts: DataFrame, history: int = 5, bucket_seconds: int = 86_400) -> DataFrame:
-    """Add ``baseline`` (0.0 without history) and ``prior`` (rows averaged).
+def trailing_baseline(counts: DataFrame, history: int = 5, bucket_seconds: int = 86_400, windows: str | None = None) -> DataFrame:
+    """Add ``baseline`` (0.0 without history) and ``prior`` (rows averaged),
+    and with ``windows`` a column of that name with the starts of these rows.
 
     The window runs per (site, day) bucket, so a partition holds at most one
     bucket of a site's windows however long the history is.  The previous
@@ -44,6 +45,8 @@ def trailing_baseline(counts: DataFrame, history: int = 5, bucket_seconds: int =
     out = both.withColumn("baseline", F.coalesce(F.avg("edits").over(trailing), F.lit(0.0))).withColumn(
         "prior", F.count("edits").over(trailing).cast("int")
     )
+    if windows:
+        out = out.withColumn(windows, F.collect_list("window_start").over(trailing))
     return out.filter(~F.col("_carried")).drop("_b", "_carried")
 
 

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators import analytics, archive, records, spikes
+from changeflow.operators import analytics, archive, causes, records, spikes
+from changeflow.operators.normalize import site_key
 from changeflow.plans.events import change_events, events_of, use_utc
 from changeflow.session import materialize
 from changeflow.sources.stored import day_table, stored_table
@@ -51,6 +52,13 @@ def active_editors(spark: SparkSession, base_dir: str, store: str | None = None)
     return archive.editor_counts(table.read())
 
 
+def shared_editors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which sites share their people, over the archive and the event topic."""
+    events = [df.select(*EDITOR_COLUMNS) for df in (_archive(spark, base_dir), change_events(spark, base_dir))]
+    human = events[0].union(events[1]).filter(~F.col("bot") & F.col("user").isNotNull())
+    return causes.shared_editors(materialize(human.select(site_key(F.col("server_name")).alias("site"), "user").distinct()))
+
+
 def spike_alerts_forecast(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Alerts against what is usual for the site at that hour, so that a daily
     rise raises none.  They are also published as keyed JSON in the table ``alert_records``."""

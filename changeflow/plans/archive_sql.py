@@ -85,3 +85,16 @@ SELECT k.site, DATE '1970-01-01' + CAST(days.d AS INTEGER) AS day, count(DISTINC
        count(DISTINCT "user") AS editors_week
 FROM days JOIN keyed k ON k.d BETWEEN days.d - 6 AND days.d GROUP BY k.site, days.d
 """
+
+SHARED_EDITORS_SQL = f"""
+WITH dec AS ({DECODED_EVENTS_SQL}), people AS (
+  SELECT DISTINCT coalesce(server_name, 'unknown') AS site, "user"
+  FROM (SELECT server_name, "user", bot FROM change_archive UNION ALL SELECT server_name, "user", bot FROM dec)
+  WHERE NOT bot AND "user" IS NOT NULL
+), sizes AS (SELECT site, count(*) AS n FROM people GROUP BY site
+), pairs AS (
+  SELECT a.site AS site_a, b.site AS site_b, count(*) AS shared FROM people a JOIN people b ON a."user" = b."user" AND a.site < b.site GROUP BY 1, 2
+)
+SELECT site_a, site_b, x.n AS editors_a, y.n AS editors_b, shared, shared / (x.n + y.n - shared) AS overlap
+FROM pairs JOIN sizes x ON x.site = site_a JOIN sizes y ON y.site = site_b
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators import analytics, approx, decode, feed, lateness, models, ordered, records, spikes
+from changeflow.operators import analytics, approx, causes, decode, feed, lateness, models, ordered, records, spikes
 from changeflow.operators.normalize import normalize, site_key
 from changeflow.session import materialize
 from changeflow.sources.stored import stored_table
@@ -160,6 +160,21 @@ def spike_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return spikes.spike_episodes(spike_alert_rows(spark, base_dir))
 
 
+def spike_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each spike alert the page, user, event type and kind of account that rose most."""
+    changes = change_events(spark, base_dir).select("event_time", site_key(F.col("server_name")).alias("site"), "title", "user", "type", "bot")
+    events = materialize(analytics.with_window(changes, "1 minute"))
+    counts = events.groupBy("window_start", "window_end", "site").agg(F.count(F.lit(1)).alias("edits"))
+    based = materialize(spikes.trailing_baseline(counts, 5, windows="usual_windows"))
+    alerts = spikes.spike_alerts(based).select("site", "window_start")
+    return causes.spike_causes(events, based.join(alerts, ["site", "window_start"]))
+
+
+def contested_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages where several people undo the edits of others, for patrollers to look at."""
+    return causes.contested_pages(change_events(spark, base_dir))
+
+
 # ------------------------------------------------------------ lateness and feed
 
 def late_events(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -161,3 +161,32 @@ WITH dec AS ({DECODED_EVENTS_SQL})
 SELECT id, count(*) AS records, min(event_time) AS first_event_time, max(event_time) AS last_event_time
 FROM dec WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
 """
+
+CONTESTED_PAGES_SQL = f"""
+WITH dec AS ({DECODED_EVENTS_SQL}), cut AS (
+  SELECT *, split_part(substr(comment, strpos(comment, '[[Special:Contributions/') + 24), ']]', 1) AS undone
+  FROM dec WHERE type = 'edit' AND title IS NOT NULL AND "user" IS NOT NULL AND contains(comment, 'Reverted edits by [[Special:Contributions/')
+)
+SELECT coalesce(server_name, 'unknown') AS site, title, count(*) AS reverts, count(DISTINCT "user") AS reverters,
+       count(DISTINCT undone) AS reverted, min(event_time) AS first_revert, max(event_time) AS last_revert
+FROM cut WHERE undone <> '' AND undone <> "user" GROUP BY 1, 2 HAVING count(DISTINCT "user") >= 2
+"""
+
+SPIKE_CAUSES_SQL = f"""
+WITH dec AS ({DECODED_EVENTS_SQL}), ev AS (
+  SELECT coalesce(server_name, 'unknown') AS site, epoch_us(event_time) // 60000000 AS m, title, coalesce("user", 'anonymous') AS u, type, bot FROM dec
+), counts AS (SELECT site, m, count(*) AS n FROM ev GROUP BY 1, 2
+), based AS (
+  SELECT *, avg(n) OVER w AS baseline, list(m) OVER w AS past FROM counts WINDOW w AS (PARTITION BY site ORDER BY m ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)
+), alerts AS (SELECT site, m AS alert, past, len(past) AS k FROM based WHERE n > 2.5 * baseline
+), vals AS (
+  SELECT site, m, 'title' AS dimension, title AS value FROM ev UNION ALL SELECT site, m, 'user', u FROM ev
+  UNION ALL SELECT site, m, 'type', type FROM ev UNION ALL SELECT site, m, 'bot', CAST(bot AS VARCHAR) FROM ev
+), sums AS (
+  SELECT a.site, alert, k, dimension, value, count(*) FILTER (WHERE m = alert) AS edits, count(*) FILTER (WHERE m <> alert) AS before
+  FROM alerts a JOIN vals v ON v.site = a.site AND (v.m = alert OR list_contains(past, v.m)) WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT site, make_timestamp(alert * 60000000) AS window_start, dimension, value, edits, before / k AS usual, edits - before / k AS excess
+FROM sums WHERE edits > 0
+QUALIFY row_number() OVER (PARTITION BY site, alert, dimension ORDER BY edits * k - before DESC, edits DESC, value) = 1
+"""

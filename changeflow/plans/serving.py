@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators import history, results
+from changeflow.operators import history, positions, results
 from changeflow.plans.events import closed_edit_stats, use_utc
+from changeflow.session import materialize, new_work_dir
 from changeflow.sources.stored import stored_table
 from changeflow.sources.tables import read_table
 
@@ -217,3 +218,32 @@ def latest_values(
 
 def cache_lapses(spark: SparkSession, base_dir: str, ttl: str = "5 minutes") -> DataFrame:
     return history.lapses(results.latest_writes(_records(spark, base_dir)), ttl)
+
+
+def receive(spark: SparkSession, records: DataFrame, store: str, joined: str | None = None, until: str | None = None) -> DataFrame:
+    """What a gateway receives from its stored position on, up to ``until`` or the end.
+
+    The table ``reader_positions`` below ``store`` holds the position of every
+    partition.  Without it the gateway is new and starts at the record that was
+    the newest at ``joined``, by default now.  Records are computed before the
+    new positions are stored, so a failed run is repeated and not skipped.
+    """
+    table = stored_table(spark, store, "reader_positions")
+    start = table.read(positions.positions_at(records, joined))
+    end = positions.positions_at(records, until)
+    received = materialize(positions.unread(records, start, end))
+    table.replace(end)
+    return received
+
+
+def gateway_restart(
+    spark: SparkSession, base_dir: str, joined: str = "2026-03-02T12:00:00Z", stopped: str = "2026-03-02T18:00:00Z", store: str | None = None
+) -> DataFrame:
+    """Records that a gateway receives which joins the running service, stops
+    (``session`` 1) and comes back (``session`` 2)."""
+    columns = ["topic", "partition", "offset", "timestamp"]
+    records = _records(spark, base_dir).select(*columns).union(read_table(spark, base_dir, "change_records").select(*columns))
+    store = store or new_work_dir(spark, "gateway")
+    sessions = [receive(spark, records, store, joined, until) for until in (stopped, None)]
+    first, second = (df.withColumnRenamed("timestamp", "record_time").withColumn("session", F.lit(i)) for i, df in enumerate(sessions, 1))
+    return first.unionByName(second)

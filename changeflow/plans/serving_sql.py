@@ -61,3 +61,16 @@ SELECT source_table, prev AS gap_start, recorded_at AS gap_end,
        (epoch_us(recorded_at) - epoch_us(prev)) / 1e6 AS seconds
 FROM s WHERE prev IS NOT NULL AND (epoch_us(recorded_at) - epoch_us(prev)) > period * 1.5e6
 """
+
+GATEWAY_RESTART_SQL = """
+WITH rec AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp" AS record_time
+  FROM (SELECT topic, "partition", "offset", "timestamp" FROM change_records UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM result_records)
+), positions AS (
+  SELECT topic, "partition", coalesce(min("offset") FILTER (WHERE epoch_us(record_time) >= 1772452800000000), max("offset") + 1) AS joined,
+         coalesce(min("offset") FILTER (WHERE epoch_us(record_time) >= 1772474400000000), max("offset") + 1) AS stopped
+  FROM rec GROUP BY 1, 2
+)
+SELECT topic, "partition", "offset", record_time, CASE WHEN "offset" < stopped THEN 1 ELSE 2 END AS session
+FROM rec JOIN positions USING (topic, "partition") WHERE "offset" >= joined
+"""

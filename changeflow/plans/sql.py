@@ -19,6 +19,10 @@ ORACLE_SQL = {
     "top_editors": E.TOP_EDITORS_SQL,
     "user_activity": E.USER_ACTIVITY_SQL,
     "redelivered_events": E.REDELIVERED_EVENTS_SQL,
+    "contested_pages": E.CONTESTED_PAGES_SQL,
+    "spike_causes": E.SPIKE_CAUSES_SQL,
+    "shared_editors": A.SHARED_EDITORS_SQL,
+    "gateway_restart": S.GATEWAY_RESTART_SQL,
     "site_sessions": A.SITE_SESSIONS_SQL,
     "trending_pages": A.TRENDING_PAGES_SQL,
     "editor_retention": A.EDITOR_RETENTION_SQL,

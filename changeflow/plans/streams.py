@@ -66,6 +66,10 @@ def stream_latest_values(spark: SparkSession, base_dir: str, root: str | None =
     return jobs.stream_latest_values(_records(spark, base_dir, "result_records"), work_dirs(spark, "stream_latest_values", root))
 
 
+def stream_expiry_alarms(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    return jobs.stream_expiry_alarms(_records(spark, base_dir, "result_records"), work_dirs(spark, "stream_expiry_alarms", root))
+
+
 ANALYTICS = {
     "edit_stats": jobs.stream_edit_stats,
     "top_wikis": jobs.stream_top_wikis,

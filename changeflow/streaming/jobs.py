@@ -29,6 +29,7 @@ from changeflow.operators import decode, feed, history, ordered, results, spikes
 from changeflow.operators import records as R
 from changeflow.operators.analytics import ratio_percent, top_wikis, window_minutes
 from changeflow.operators.normalize import NORMALIZED_COLUMNS, edit_size, normalize, site_key, user_key
+from changeflow.streaming.expiry import expiry_alarms
 from changeflow.streaming.runner import BatchVersions, batch_ids, run
 from changeflow.streaming.windows import closed_counts, live_throttle
 
@@ -361,6 +362,16 @@ def stream_latest_values(result_records: DataFrame, dirs: dict[str, str], live:
                lambda: state.newest(spark, schema).select("metric", "written_at", "payload"))
 
 
+def stream_expiry_alarms(result_records: DataFrame, dirs: dict[str, str], ttl: str = "5 minutes", live: str | None = None):
+    """Raise an alarm when a metric's latest value expires, while the outage lasts."""
+    spark = result_records.sparkSession
+    writes = results.latest_writes(result_records).select("metric", F.col("written_at").alias("time"))
+    alarms = expiry_alarms(writes, result_records.select(F.col("timestamp").alias("time")), ["stats", "top-wikis", "bot-ratio"], ttl)
+    log = BatchVersions(dirs["sink"])
+    return run(alarms.writeStream.foreachBatch(log.write), dirs["checkpoint"], live,
+               lambda: log.read_all(spark, "metric string, written_at timestamp, expired_at timestamp"))
+
+
 def stream_alert_log(result_records: DataFrame, dirs: dict[str, str], live: str | None = None):
     """Continuously log every alert received, repeated deliveries included."""
     spark = result_records.sparkSession

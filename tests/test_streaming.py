@@ -302,3 +302,27 @@ def test_snapshots_are_the_same_after_restarts(spark, sf001, chunked, tmp_path):
     for _ in range(2):
         out = jobs.stream_snapshots(_stream(spark, chunked, "result_records"), dirs)
         assert _rows(out, ["recorded_at", "total_edits"]) == _rows(S.stats_snapshots(spark, sf001), ["recorded_at", "total_edits"])
+
+
+@pytest.fixture(scope="module")
+def results_in_order(spark, sf001, tmp_path_factory):
+    """The result topics in the order of record time, as 5 files."""
+    root = str(tmp_path_factory.mktemp("ordered"))
+    rows = read_table(spark, sf001, "result_records").withColumn("part", F.ntile(5).over(Window.orderBy("timestamp")))
+    rows.coalesce(1).write.partitionBy("part").parquet(f"{root}/result_records.parquet")
+    return root
+
+
+def test_expiry_alarms_equal_the_lapses(spark, sf001, results_in_order, tmp_path):
+    lapses = {(r["metric"], r["lapse_start"]) for r in S.cache_lapses(spark, sf001).collect()}
+    half = f"{tmp_path}/in/result_records.parquet"
+    for part in range(1, 6):  # stopped and started again before the last three files land
+        if part in (3, 5):
+            jobs.stream_expiry_alarms(_stream(spark, f"{tmp_path}/in", "result_records"), work_dirs(spark, "t_expiry", f"{tmp_path}/run"))
+        shutil.copytree(f"{results_in_order}/result_records.parquet/part={part}", f"{half}/part={part}")
+    got = jobs.stream_expiry_alarms(_stream(spark, f"{tmp_path}/in", "result_records"), work_dirs(spark, "t_expiry", f"{tmp_path}/run")).collect()
+    alarms = [(r["metric"], r["expired_at"]) for r in got]
+    assert lapses and lapses <= set(alarms) and len(alarms) == len(set(alarms))
+    assert all(r["expired_at"] - r["written_at"] == dt.timedelta(minutes=5) for r in got)
+    extra = Counter(m for m, _ in set(alarms) - lapses)
+    assert all(n == 1 for n in extra.values())
