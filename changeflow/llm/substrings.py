@@ -117,14 +117,14 @@ class FmIndex:
         return which[more], low[more], high[more]
 
 
-def first_owners(stretches: list[np.ndarray], owners: np.ndarray) -> list[np.ndarray]:
-    """For each window of each stretch of words, the smallest owner of a stretch that has it."""
-    sizes = np.array([len(s) for s in stretches])
+def first_owners(words: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> list[np.ndarray]:
+    """For each window of each stretch of words, the smallest owner of a stretch that has it.
+
+    The stretches, ``sizes`` words long, follow each other in ``words``.
+    """
     ends = np.cumsum(sizes + 1)
     starts = ends - sizes - 1
-    words = np.concatenate([np.append(s, 0) for s in stretches])
-    text = np.unique(words, return_inverse=True)[1] + 1
-    text[ends - 1] = 0
+    text = np.insert(np.unique(words, return_inverse=True)[1] + 1, np.cumsum(sizes), 0)
     stretch = np.repeat(np.arange(len(sizes)), sizes - WINDOW + 1)
     counts = sizes - WINDOW + 1
     windows = starts[stretch] + np.arange(len(stretch)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -150,6 +150,14 @@ def _text_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([pa.array(np.concatenate([*found, np.zeros(0, np.int64)])), pa.array(owner)], ["anchor", "text_hash"])
 
 
+def _window_hash(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    whole = np.zeros(len(starts), np.uint64)
+    for i in range(WINDOW):
+        whole = (whole ^ hashes[starts + i]) * ODD
+        whole ^= whole >> np.uint64(29)
+    return whole.view(np.int64)
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of windows with one shared anchor, of the first document with each text.
 
@@ -162,16 +170,18 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             hashes, anchor = anchors(text.encode().split())
             packed = pack_words(hashes)
-            hit = np.isin(anchor, np.array(shared))
-            alone = np.isin(anchor, np.array(stock, np.int64))
-            begin = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | alone[1:]))
-            end = np.append(begin[1:], len(anchor))
-            begin, end = begin[hit[begin]], end[hit[begin]]
-            whole = np.zeros(len(begin), np.uint64)
-            for i in range(WINDOW):
-                whole = (whole ^ hashes[begin + i]) * ODD
-                whole ^= whole >> np.uint64(29)
-            out[0] += np.where(alone[begin], whole.view(np.int64), anchor[begin]).tolist()
+            cut = anchor[1:] != anchor[:-1]
+            if stock:
+                cut |= np.isin(anchor[1:], np.array(stock))
+            cuts = np.flatnonzero(cut) + 1
+            begin, end = np.append(0, cuts), np.append(cuts, len(anchor))
+            hit = np.isin(anchor[begin], np.array(shared))
+            begin, end = begin[hit], end[hit]
+            dealt = anchor[begin]
+            if stock:
+                alone = np.isin(dealt, np.array(stock))
+                dealt[alone] = _window_hash(hashes, begin[alone])
+            out[0] += dealt.tolist()
             out[1] += [packed[a : b + WINDOW - 1].tobytes() for a, b in zip(begin.tolist(), end.tolist())]
             out[2] += [doc_id] * len(begin)
             out[3] += [text_hash] * len(begin)
@@ -185,7 +195,8 @@ def _search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def search(rows: list[tuple]) -> pa.RecordBatch:
         _, words, first, last, keys = zip(*rows)
-        owners = first_owners([unpack_words(w) for w in words], np.array(first, np.int64))
+        sizes = np.array([len(w) // WORD_BYTES for w in words])
+        owners = first_owners(unpack_words(b"".join(words)), sizes, np.array(first, np.int64))
         kept = [(k, o.tolist()) for k, o, x in zip(keys, owners, last) if o.min() < x]
         return pa.record_batch([pa.array([k for k, _ in kept], pa.int64()), pa.array([o for _, o in kept], pa.list_(pa.int64()))], ["stretch", "owners"])
 
