@@ -31,9 +31,10 @@ UNKNOWN = 0.1
 EXCEPTION = 0.2
 
 #: Phrases whose places are counted, and their labels.
-BASE_PHRASES = {"the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 #: Further phrases of notices, as words in lower case.
 NOTICES = {
+    "the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",

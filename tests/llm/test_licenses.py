@@ -23,6 +23,12 @@ def test_base_places(text):
     assert licenses.LicenseScanner().scan(text)[:5] == plain(text)
 
 
+def test_only_whole_base_phrases_count():
+    scan = licenses.LicenseScanner().scan
+    assert scan("The MIT License") == (3, 0, None, None, [], ["mit"], 0.95)
+    assert scan("Sold under the MIT License, not the MIT License.") == (9, 1, 1, 1, ["mit"], ["mit"], 0.95)
+
+
 @pytest.mark.parametrize(
     ("expression", "labels", "freedom"),
     [
