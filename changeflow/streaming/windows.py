@@ -6,8 +6,12 @@ once the slowest active partition has passed its end and the grace period.
 Spark's watermark follows the fastest partition and would drop events of the
 slower ones, so the counts and clocks live in keyed state here.
 
+Copies of a record are left out first: a state with one bit for each offset
+knows what was there before.  So tasks can count the events of a name before
+they send them on, however many there are.
+
 Names (users, sites) are dealt out to a fixed number of shards, which are the
-keys of the state.  Every task tells all shards the clocks it saw; so all of
+keys of the counts.  Every task tells all shards the clocks it saw; so all of
 them close a window in the same micro-batch, each with its own names.
 """
 
@@ -16,6 +20,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,32 +30,83 @@ from pyspark.sql.streaming import StatefulProcessor
 from changeflow.operators.feed import interval_micros
 
 #: Keys of the state; a stream must be restarted with the same number.
-SHARDS = 16
+SHARDS = 64
+#: Offsets of a partition that share a state of seen records; as fixed as the shards.
+BLOCK = 1 << 14
 #: Micro-batches that a silent partition, or one not seen yet, is waited for.
 PATIENCE = 12
 
-ROW = "shard int, partition int, offset long, start long, name string, n long, size long"
+#: Rows that are held before equal windows and names among them are counted together.
+HELD = 200_000
+
+EVENT = "shard int, partition int, time long, start long, name string, size long"
+ROW = "shard int, partition int, start long, name string, n long, size long"
 COLUMNS = [c.split()[0] for c in ROW.split(", ")]
 
 
-def combine(rows: pd.DataFrame, copies: bool) -> pd.DataFrame:
-    """One row per window and name, or per record where the topic may hold copies of it."""
-    if copies:
-        return rows.drop_duplicates(["start", "partition", "offset"])
-    return rows.groupby(["start", "name"], as_index=False, dropna=False)[["n", "size"]].sum()
+class _NewRecords(StatefulProcessor):
+    """Hands on the records of a block of offsets, each only the first time."""
+
+    def init(self, handle) -> None:
+        self.seen = handle.getValueState("seen", "bits binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        bits = np.frombuffer(self.seen.get()[0], np.uint8) if self.seen.exists() else np.zeros(BLOCK // 8, np.uint8)
+        seen = np.unpackbits(bits).astype(bool)
+        for frame in rows:
+            at = frame["offset"] % BLOCK
+            new = ~seen[at] & ~at.duplicated().to_numpy()
+            seen[at] = True
+            yield frame.loc[new, [c.split()[0] for c in EVENT.split(", ")]]
+        self.seen.update((np.packbits(seen).tobytes(),))
+
+    def close(self) -> None:
+        pass
+
+
+def combine(frames: list[pd.DataFrame]) -> pd.DataFrame:
+    """One row per window and name."""
+    return pd.concat(frames, ignore_index=True).groupby(["start", "name"], as_index=False, sort=False)[["n", "size"]].sum()
+
 
+class _Counts:
+    """Rows of counts, combined whenever they have become twice as many."""
 
-def _deal(copies: bool, shards: int):
-    """Combine the rows of a task and add the partitions' clocks (in ``n``, without a name) for each shard."""
+    def __init__(self):
+        self.frames: list[pd.DataFrame] = []
+        self.rows, self.limit = 0, HELD
+
+    def add(self, frame: pd.DataFrame) -> None:
+        if len(frame):
+            self.frames.append(frame[["start", "name", "n", "size"]])
+            self.rows += len(frame)
+        if self.rows > self.limit:
+            self.frames = [combine(self.frames)]
+            self.rows = len(self.frames[0])
+            self.limit = max(HELD, 2 * self.rows)
+
+
+def _deal(shards: int):
+    """Count the rows of a task and add the partitions' clocks (in ``n``, without a name) for each shard."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         clocks: dict[int, int] = {}
-        for rows in frames:
-            for p, t in rows.groupby("partition")["time"].max().items():
+        held: list[pd.DataFrame] = []
+        rows = 0
+        count = lambda: pd.concat(held).groupby(["shard", "start", "name"], as_index=False, sort=False)[["n", "size"]].sum()
+        for frame in frames:
+            for p, t in frame.groupby("partition")["time"].max().items():
                 clocks[p] = max(t, clocks.get(p, t))
-            out = combine(rows.assign(n=1), copies)
-            shard = rows.drop_duplicates("name").set_index("name")["shard"]
-            yield out.assign(shard=out["name"].map(shard)).reindex(columns=COLUMNS)
+            held.append(frame.assign(n=1)[["shard", "start", "name", "n", "size"]])
+            rows += len(frame)
+            if rows > HELD:
+                held = [count()]
+                rows = len(held[0])
+                if rows > HELD // 2:
+                    yield held.pop().reindex(columns=COLUMNS)
+                    rows = 0
+        if rows:
+            yield count().reindex(columns=COLUMNS)
         if clocks:
             each = pd.DataFrame({"partition": list(clocks), "name": None, "n": list(clocks.values())})
             yield pd.concat([each.assign(shard=i) for i in range(shards)]).reindex(columns=COLUMNS)
@@ -73,8 +129,8 @@ class ClosedWindows(StatefulProcessor):
     row gets their mean (``baseline``) and number (``prior``).
     """
 
-    def __init__(self, size_us: int, grace_us: int, copies: bool, history: int, patience: int):
-        self.size_us, self.grace_us, self.copies, self.history, self.patience = size_us, grace_us, copies, history, patience
+    def __init__(self, size_us: int, grace_us: int, history: int, patience: int):
+        self.size_us, self.grace_us, self.history, self.patience = size_us, grace_us, history, patience
 
     def init(self, handle) -> None:
         self.handle = handle
@@ -90,7 +146,7 @@ class ClosedWindows(StatefulProcessor):
         self.served.add(key)
         progress = self._read(self.progress, '{"batch": 0, "clocks": {}, "closed": null}')
         progress["batch"] += 1
-        clocks, parts = progress["clocks"], []
+        clocks, counts = progress["clocks"], _Counts()
         for frame in rows:
             told = frame[frame["start"].isna()]
             for p, t in zip(told["partition"].astype(int).astype(str), told["n"].tolist()):
@@ -98,32 +154,31 @@ class ClosedWindows(StatefulProcessor):
             own = frame[frame["start"].notna()].astype({"start": "int64"})
             if progress["closed"] is not None:
                 own = own[own["start"] >= progress["closed"]]
-            parts.append(combine(own, self.copies))
+            counts.add(own)
         first = progress["batch"] - self.patience
         # A partition that has not shown up yet may have events of any time.
         slowest = min(t for t, seen in clocks.values() if seen > first) if first > 0 else None
-        yield from self._close(progress, parts, slowest)
+        yield from self._close(progress, counts, slowest)
         self.handle.registerTimer(timerValues.getCurrentWatermarkInMs() + 1)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         """A micro-batch without news: no partition is behind, so the fastest clock counts."""
         if key not in self.served:
             progress = self._read(self.progress, "{}")
-            yield from self._close(progress, [], max(t for t, _ in progress["clocks"].values()))
+            yield from self._close(progress, _Counts(), max(t for t, _ in progress["clocks"].values()))
 
-    def _close(self, progress: dict, parts: list[pd.DataFrame], clock: int | None) -> Iterator[pd.DataFrame]:
+    def _close(self, progress: dict, counts: _Counts, clock: int | None) -> Iterator[pd.DataFrame]:
         if self.open.exists():
-            parts = [pa.ipc.open_stream(self.open.get()[0]).read_pandas(), *parts]
-        parts = [p for p in parts if len(p)]
-        if parts:
-            rows = combine(pd.concat(parts, ignore_index=True), self.copies)
+            counts.add(pa.ipc.open_stream(self.open.get()[0]).read_pandas())
+        if counts.frames:
+            rows = combine(counts.frames)
             due = rows["start"] + self.size_us + self.grace_us <= (clock if clock is not None else -(1 << 62))
             if (~due).any():
                 self.open.update((_pack(rows[~due]),))
             else:
                 self.open.clear()
             if due.any():
-                out = combine(rows[due], False).sort_values(["start", "name"])
+                out = rows[due].sort_values(["start", "name"])
                 yield self._with_baseline(out) if self.history else out.assign(baseline=0.0, prior=0)
         if clock is not None:
             end = (clock - self.grace_us) // self.size_us * self.size_us  # windows that begin before are closed
@@ -162,15 +217,18 @@ def closed_counts(
     size_us, grace_us = interval_micros(window), interval_micros(grace)
     time, name = F.unix_micros("event_time"), F.coalesce(name, F.lit(""))
     rows = events.select(
-        F.pmod(F.xxhash64(name), F.lit(shards)).cast("int").alias("shard"), "partition", "offset", time.alias("time"),
+        F.pmod(F.xxhash64(name), F.lit(shards)).cast("int").alias("shard"), "partition", time.alias("time"),
         (F.floor(time / F.lit(size_us)) * size_us).cast("long").alias("start"), name.alias("name"),
         (size if size is not None else F.lit(0)).cast("long").alias("size"),
+        "offset", F.floor(F.col("offset") / F.lit(BLOCK)).cast("long").alias("block"),
         # The time of arrival is the watermark, so that every batch is followed by another, even one without news.
         F.current_timestamp().alias("arrived"),
-    ).withWatermark("arrived", "0 seconds")
-    dealt = rows.drop("arrived").mapInPandas(_deal(copies, shards), ROW)
+    ).withWatermark("arrived", "0 seconds").drop("arrived")
+    if copies:
+        rows = rows.groupBy("partition", "block").transformWithStateInPandas(_NewRecords(), EVENT, "append", "none")
+    dealt = rows.drop("offset", "block").mapInPandas(_deal(shards), ROW)
     closed = dealt.groupBy("shard").transformWithStateInPandas(
-        ClosedWindows(size_us, grace_us, copies, history, patience),
+        ClosedWindows(size_us, grace_us, history, patience),
         "start long, name string, n long, size long, baseline double, prior int", "append", "eventTime",
     )
     start = F.timestamp_micros("start")

@@ -7,6 +7,7 @@ import os
 import shutil
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from changeflow.plans import serving as S
 from changeflow.sources.tables import read_table, read_table_stream
 from changeflow.streaming import jobs
 from changeflow.streaming.runner import BatchVersions, run, work_dirs
-from changeflow.streaming.windows import closed_counts
+from changeflow.streaming.windows import _deal, closed_counts
 
 
 @pytest.fixture(scope="module")
@@ -172,6 +173,30 @@ def test_windows_close_by_the_slowest_active_partition(spark, tmp_path):
     assert {r["window_start"].minute for r in rows if r["batch_id"] < 12} == set(range(10))
 
 
+def test_tasks_send_on_counts_and_not_events():
+    """Made-up events: 300,000 by two users within one minute."""
+    events = pd.DataFrame({"shard": [0, 1], "partition": 0, "time": [5, 7], "start": 0, "name": ["a", "b"], "size": [1, 2]})
+    sent = pd.concat(_deal(shards=3)(pd.concat([events] * 5000) for _ in range(30)))
+    counts = sent[sent["name"].notna()].sort_values("name")
+    assert counts[["shard", "name", "n", "size"]].values.tolist() == [[0, "a", 150_000, 150_000], [1, "b", 150_000, 300_000]]
+    assert sent[sent["name"].isna()]["n"].tolist() == [7, 7, 7]
+
+
+def test_copies_in_later_files_count_once(spark, tmp_path):
+    """Made-up events: each file repeats the one before it, and some offsets lie far apart."""
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    schema = "partition int, offset long, event_time timestamp, site string"
+    event = lambda i: (i % 2, i * 9_000, start + dt.timedelta(seconds=i), "a")
+    for file in range(3):
+        rows = [event(i) for i in range(file * 10, file * 10 + 20)] + [event(file * 10)]
+        spark.createDataFrame(rows + [(0, -1 - file, start + dt.timedelta(minutes=5), "b")], schema).coalesce(1).write.parquet(f"{tmp_path}/in/part={file}")
+    events = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/in")
+    out = BatchVersions(f"{tmp_path}/out")
+    counts = closed_counts(events, F.col("site"), "1 minute", "10 seconds", copies=True)
+    run(counts.writeStream.foreachBatch(out.write), f"{tmp_path}/checkpoint", None, lambda: None)
+    assert [(r["name"], r["n"]) for r in spark.read.parquet(out.root).collect()] == [("a", 40)]
+
+
 def test_stream_spikes_equal_batch(spark, sf001, chunked):
     dirs = work_dirs(spark, "t_spikes")
     cols = ["site", "window_start", "severity", "edit_count", "baseline", "message"]
