@@ -275,14 +275,24 @@ def stream_feed(records: DataFrame, dirs: dict[str, str], interval: str = "200 m
     event is written with its JSON.  ``records`` are landed records, or events
     that the ingest job published."""
     spark = records.sparkSession
-    if "event_time" in records.columns:
-        ev = records
-    else:
-        decoded = decode.decode_records(records, with_meta=True)
-        good = J.keep_where(decoded.withColumn("_ok", ~F.col("_bad")), "_ok")
-        ev = R.event_records(good, ["partition", "offset", "event_time"])
     passed = BatchVersions(dirs["sink"])
-    return run(live_throttle(ev, interval).writeStream.foreachBatch(passed.write), dirs["checkpoint"], live,
+    landed = "event_time" not in records.columns
+    good = lambda decoded: J.keep_where(decoded.withColumn("_ok", ~F.col("_bad")), "_ok")
+    if landed:
+        rows = records.select("topic", "partition", "offset", F.col("timestamp").alias("event_time"), "value")
+        times = good(decode.decode_records(records))
+    else:
+        rows = times = records.select("partition", "offset", "event_time", "key", "value")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if landed:
+            decoded = decode.decode_records(batch.withColumnRenamed("event_time", "timestamp"), with_meta=True)
+            batch = R.event_records(good(decoded), ["partition", "offset", "event_time"])
+        # Of the events at one time the first one passes.
+        place = F.row_number().over(Window.partitionBy("event_time").orderBy("partition", "offset"))
+        passed.write(batch.withColumn("_place", place).filter("_place = 1").drop("_place"), batch_id)
+
+    return run(live_throttle(rows, times, interval).writeStream.foreachBatch(write), dirs["checkpoint"], live,
                lambda: passed.read_all(spark, "partition int, offset long, event_time timestamp"))
 
 

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
+from pyspark.sql.types import StructField, StructType
 
 from changeflow.operators.feed import interval_micros
 
@@ -33,6 +34,8 @@ from changeflow.operators.feed import interval_micros
 SHARDS = 64
 #: Offsets of a partition that share a state of seen records; as fixed as the shards.
 BLOCK = 1 << 14
+#: Parts into which the events of a micro-batch are dealt out, by their time, to find those that the feed passes.
+FEED_PARTS = 512
 #: Micro-batches that a silent partition, or one not seen yet, is waited for.
 PATIENCE = 12
 
@@ -236,7 +239,7 @@ def closed_counts(
 
 
 class _LastPassed(StatefulProcessor):
-    """Passes an event if the last one passed is at least ``interval_us`` older."""
+    """Passes a time if the last one passed is at least ``interval_us`` earlier."""
 
     def __init__(self, interval_us: int):
         self.interval_us = interval_us
@@ -246,35 +249,53 @@ class _LastPassed(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         since = self.last.get()[0] + self.interval_us if self.last.exists() else None
-        events = pd.concat([r if since is None else r[r["time"] >= since] for r in rows], ignore_index=True)
-        events = events.sort_values(["time", "partition", "offset"], ignore_index=True)
-        times, passed, at = events["time"].to_numpy(), [], 0
+        times = np.concatenate([r["time"].to_numpy() for r in rows])
+        times.sort()
+        passed, at = [], 0 if since is None else int(times.searchsorted(since))
         while at < len(times):
-            passed.append(at)
+            passed.append(int(times[at]))
             at = int(times.searchsorted(times[at] + self.interval_us))
         if passed:
-            self.last.update((int(times[passed[-1]]),))
-            yield events.iloc[passed].drop(columns="feed")
+            self.last.update((passed[-1],))
+            yield pd.DataFrame({"time": passed})
 
     def close(self) -> None:
         pass
 
 
-def _first_per_time(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in frames:
-        yield rows.sort_values(["time", "partition", "offset"]).drop_duplicates("time")
+class _AtPassedTimes(StatefulProcessor):
+    """The rows whose time is among the passed ones, for a part of all times; nothing is kept."""
 
+    def __init__(self, columns: list[str]):
+        self.columns = columns
 
-def live_throttle(events: DataFrame, interval: str) -> DataFrame:
-    """The stream ``events`` (partition, offset, event_time, key, value), thinned
-    as it arrives: at least ``interval`` of record time lies between passed events.
+    def init(self, handle) -> None:
+        pass
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        frames = list(rows)
+        passed = np.concatenate([r["time"][r["passed"]].to_numpy() for r in frames])
+        for r in frames:
+            yield r.loc[~r["passed"] & r["time"].isin(passed), self.columns]
+
+    def close(self) -> None:
+        pass
+
+
+def live_throttle(rows: DataFrame, times: DataFrame, interval: str) -> DataFrame:
+    """The rows of a stream at the times that its feed passes as they arrive: at
+    least ``interval`` of record time lies between them.
 
-    Of the events at one time only the first can pass, and tasks send on no
-    other; so what the one keeper of the state reads in a micro-batch grows
-    with the time it covers and the number of tasks.
+    ``times`` has the ``event_time`` of the rows that may pass.  The one keeper of
+    the state reads nothing but these; the rows, which are much larger, meet the
+    passed times in parts that are spread over all tasks.
     """
-    fields = "partition int, offset long, time long, key string, value string"
-    rows = events.select("partition", "offset", F.unix_micros("event_time").alias("time"), F.col("key").cast("string"), F.col("value").cast("string"))
-    first = rows.mapInPandas(_first_per_time, fields).withColumn("feed", F.lit(0))
-    passed = first.groupBy("feed").transformWithStateInPandas(_LastPassed(interval_micros(interval)), fields, "append", "none")
-    return passed.select("partition", "offset", F.timestamp_micros("time").alias("event_time"), "key", "value")
+    time = F.unix_micros("event_time").alias("time")
+    asked = times.select(F.lit(0).alias("feed"), time).groupBy("feed")
+    passed = asked.transformWithStateInPandas(_LastPassed(interval_micros(interval)), "time long", "append", "none")
+    held = rows.select(time, *[c for c in rows.columns if c != "event_time"])
+    both = held.withColumn("passed", F.lit(False)).unionByName(passed.withColumn("passed", F.lit(True)), allowMissingColumns=True)
+    both = both.withColumn("part", F.pmod(F.xxhash64("time"), F.lit(FEED_PARTS)))
+    schema = StructType([StructField(f.name, f.dataType) for f in held.schema])
+    out = both.groupBy("part").transformWithStateInPandas(_AtPassedTimes(held.columns), schema, "append", "none")
+    return out.withColumn("time", F.timestamp_micros("time")).withColumnRenamed("time", "event_time")

@@ -18,7 +18,7 @@ from changeflow.plans import serving as S
 from changeflow.sources.tables import read_table, read_table_stream
 from changeflow.streaming import jobs
 from changeflow.streaming.runner import BatchVersions, run, work_dirs
-from changeflow.streaming.windows import _deal, closed_counts
+from changeflow.streaming.windows import _deal, _LastPassed, closed_counts
 
 
 @pytest.fixture(scope="module")
@@ -197,6 +197,23 @@ def test_copies_in_later_files_count_once(spark, tmp_path):
     assert [(r["name"], r["n"]) for r in spark.read.parquet(out.root).collect()] == [("a", 40)]
 
 
+def test_the_feed_is_decided_on_times_alone():
+    """Made-up times out of order, in two micro-batches."""
+    class State:
+        held = None
+        exists = lambda self: self.held is not None
+        get = lambda self: self.held
+        def update(self, value): self.held = value
+
+    keeper = _LastPassed(200)
+    keeper.last = State()
+    passed = [
+        pd.concat(keeper.handleInputRows((0,), iter([pd.DataFrame({"time": t}) for t in frames]), None))["time"].tolist()
+        for frames in ([[500, 100], [299, 300, 300]], [[699, 650], [900, 700]])
+    ]
+    assert passed == [[100, 300, 500], [700, 900]]
+
+
 def test_stream_spikes_equal_batch(spark, sf001, chunked):
     dirs = work_dirs(spark, "t_spikes")
     cols = ["site", "window_start", "severity", "edit_count", "baseline", "message"]
