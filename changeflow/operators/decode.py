@@ -113,8 +113,16 @@ def without_copies(df: DataFrame) -> DataFrame:
 
 
 def change_events(records: DataFrame) -> DataFrame:
-    """Decoded change events, one per distinct record, rejects left out."""
-    out = without_copies(decoded_events(spread(records)))
+    """Decoded change events, one per distinct record, rejects left out.
+
+    The decoded fields come out of an explode.  A filter on them stays above it;
+    otherwise Spark would push it below the decoding, with a copy of every
+    expression it needs, and parse each record many times.
+    """
+    decoded = decode_records(spread(records)).withColumn("_ok", ~F.col("_bad"))
+    fields = F.array(F.struct(*EVENT_COLUMNS))
+    event = F.explode(F.when(F.col("_ok"), fields).otherwise(F.slice(fields, 1, 0))).alias("_event")
+    out = without_copies(decoded.select(*RECORD_KEY, "event_time", event).select(*RECORD_KEY, "event_time", "_event.*"))
     return out.select("partition", "offset", "event_time", *EVENT_COLUMNS)
 
 
