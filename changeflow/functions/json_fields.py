@@ -18,7 +18,12 @@ JSON_SPACE = " \t\r\n"
 _INT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _single_value(text: Column, opener: str, closer: str) -> Column:
+def elements(text: Column) -> Column:
+    """VARIANT array of the JSON values at the start of ``text``, or null."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _single_value(text: Column, opener: str, closer: str, as_array: Column | None = None) -> Column:
     """VARIANT of ``text`` when it holds exactly one JSON value that starts
     with ``opener`` and ends with ``closer``, else null.
 
@@ -30,7 +35,7 @@ def _single_value(text: Column, opener: str, closer: str) -> Column:
     but white space passes.
     """
     trimmed = F.btrim(text, F.lit(JSON_SPACE))
-    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    as_array = elements(text) if as_array is None else as_array
     as_member_ok = F.when(
         text.contains("]"), F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
     ).otherwise(F.lit(True))
@@ -44,9 +49,13 @@ def _single_value(text: Column, opener: str, closer: str) -> Column:
     return F.when(single, F.try_variant_get(as_array, "$[0]", "variant"))
 
 
-def json_object(text: Column) -> Column:
-    """VARIANT of ``text`` when it holds exactly one JSON object, else null."""
-    return _single_value(text, "{", "}")
+def json_object(text: Column, parsed: Column | None = None) -> Column:
+    """VARIANT of ``text`` when it holds exactly one JSON object, else null.
+
+    ``parsed`` is a column with the :func:`elements` of the text.  Without it
+    Spark parses the text again for each of the checks.
+    """
+    return _single_value(text, "{", "}", parsed)
 
 
 def json_array(text: Column) -> Column:

@@ -58,7 +58,8 @@ def decode_text(df: DataFrame, text_col: str, keep: list[str], with_meta: bool =
     as VARIANT when asked), and ``_bad``: true for a reject.  The JSON is
     parsed once per row.
     """
-    parsed = df.select(*keep, F.col(text_col).alias("_json"), J.json_object(F.col(text_col)).alias("_obj"))
+    staged = df.select(*keep, F.col(text_col).alias("_json"), J.elements(F.col(text_col)).alias("_parsed"))
+    parsed = staged.select(*keep, "_json", J.json_object(F.col("_json"), F.col("_parsed")).alias("_obj"))
     decoded = J.decode_fields(parsed, "_obj", keep, EVENT_SPEC, "_json")
     cols = [*keep, *EVENT_COLUMNS, *(["meta", "length"] if with_meta else []), "_bad"]
     return decoded.select(*cols)
@@ -112,20 +113,36 @@ def without_copies(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def change_events(records: DataFrame) -> DataFrame:
-    """Decoded change events, one per distinct record, rejects left out.
+def _event_rows(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The record key, event_time and ``columns`` of every record that decodes.
 
     The decoded fields come out of an explode.  A filter on them stays above it;
     otherwise Spark would push it below the decoding, with a copy of every
     expression it needs, and parse each record many times.
     """
-    decoded = decode_records(spread(records)).withColumn("_ok", ~F.col("_bad"))
-    fields = F.array(F.struct(*EVENT_COLUMNS))
+    decoded = decode_records(records).withColumn("_ok", ~F.col("_bad"))
+    fields = F.array(F.struct(*columns))
     event = F.explode(F.when(F.col("_ok"), fields).otherwise(F.slice(fields, 1, 0))).alias("_event")
-    out = without_copies(decoded.select(*RECORD_KEY, "event_time", event).select(*RECORD_KEY, "event_time", "_event.*"))
+    return decoded.select(*RECORD_KEY, "event_time", event).select(*RECORD_KEY, "event_time", "_event.*")
+
+
+def change_events(records: DataFrame) -> DataFrame:
+    """Decoded change events, one per distinct record, rejects left out."""
+    out = without_copies(_event_rows(spread(records), EVENT_COLUMNS))
     return out.select("partition", "offset", "event_time", *EVENT_COLUMNS)
 
 
+def landed_events(records: DataFrame, columns: tuple[str, ...] = EVENT_COLUMNS) -> DataFrame:
+    """Decoded change events with landed copies still present: the record key, event_time and ``columns``.
+
+    For jobs that copies do not change, or that remove them once few rows or
+    columns are left.  Records are decoded where they are read; only a table
+    with too few splits to keep the cores busy is dealt out first.
+    """
+    few = 2 * records.rdd.getNumPartitions() < records.sparkSession.sparkContext.defaultParallelism
+    return _event_rows(spread(records) if few else records, columns)
+
+
 def change_record_rejects(records: DataFrame, chars: int = 200) -> DataFrame:
     """Records that do not decode, each with an excerpt of its value."""
     decoded = decode_records(spread(records)).select(*RECORD_KEY, "event_time", "excerpt", "_bad")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import analytics, archive, causes, records, spikes
 from changeflow.operators.normalize import site_key
-from changeflow.plans.events import change_events, events_of, use_utc
+from changeflow.plans.events import change_events, events_of, landed_events, use_utc
 from changeflow.session import materialize
 from changeflow.sources.stored import day_table, stored_table
 from changeflow.sources.tables import read_table
@@ -54,7 +54,7 @@ def active_editors(spark: SparkSession, base_dir: str, store: str | None = None)
 
 def shared_editors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which sites share their people, over the archive and the event topic."""
-    events = [df.select(*EDITOR_COLUMNS) for df in (_archive(spark, base_dir), change_events(spark, base_dir))]
+    events = [df.select(*EDITOR_COLUMNS) for df in (_archive(spark, base_dir), landed_events(spark, base_dir, *EDITOR_COLUMNS[1:]))]
     human = events[0].union(events[1]).filter(~F.col("bot") & F.col("user").isNotNull())
     return causes.shared_editors(materialize(human.select(site_key(F.col("server_name")).alias("site"), "user").distinct()))
 

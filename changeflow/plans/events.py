@@ -25,6 +25,12 @@ def change_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode.change_events(read_table(spark, base_dir, "change_records"))
 
 
+def landed_events(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Decoded events with landed copies still present; see :func:`decode.landed_events`."""
+    use_utc(spark)
+    return decode.landed_events(read_table(spark, base_dir, "change_records"), columns or decode.EVENT_COLUMNS)
+
+
 def events_of(spark: SparkSession, base_dir: str, time_col: str = "record") -> DataFrame:
     """Canonical events of the event topic.
 
