@@ -46,7 +46,7 @@ def active_editors(spark: SparkSession, base_dir: str, store: str | None = None)
     """
     table = day_table(spark, store, "daily_editors")
     newest = table.newest()
-    events = [_archive(spark, base_dir), change_events(spark, base_dir)]
+    events = [_archive(spark, base_dir), landed_events(spark, base_dir, *EDITOR_COLUMNS[1:])]
     recent = [df.filter(F.col("event_time") >= F.lit(newest)) if newest else df for df in events]
     table.write_days(archive.daily_editors(recent[0].select(*EDITOR_COLUMNS).union(recent[1].select(*EDITOR_COLUMNS))))
     return archive.editor_counts(table.read())
