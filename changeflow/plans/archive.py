@@ -33,7 +33,7 @@ def trending_pages(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame
 
 def editor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many editors first seen on one day come back on each later day."""
-    seen = [archive.active_editors(df) for df in (_archive(spark, base_dir), change_events(spark, base_dir))]
+    seen = [archive.active_editors(df) for df in (_archive(spark, base_dir), landed_events(spark, base_dir, "user", "bot"))]
     cohorts = archive.cohort_activity(seen[0].union(seen[1]).distinct())
     return archive.retention(materialize(cohorts))
 
