@@ -148,6 +148,13 @@ def with_event_id(changes: DataFrame) -> DataFrame:
     return changes.withColumn("event_id", F.when(F.col("id").rlike(r"\A[0-9]+\z"), F.col("id").try_cast("long")))
 
 
+def to_archive(changes: DataFrame) -> DataFrame:
+    """``changes`` with ``event_id``; those that have one keep only what the archive takes."""
+    whole = ("topic", "partition", "offset", *ARCHIVE_COLUMNS)
+    rest = {c: F.when(F.col("event_id").isNull(), F.col(c)) for c in changes.columns if c not in whole}
+    return with_event_id(changes).withColumns(rest)
+
+
 def merge_into_archive(archive: DataFrame, changes: DataFrame) -> DataFrame:
     """The archive with the events it lacks, one row per event_id.
 
@@ -159,5 +166,6 @@ def merge_into_archive(archive: DataFrame, changes: DataFrame) -> DataFrame:
     cut = changes.withColumn("_at", F.col("event_time")).withColumn("event_time", F.date_trunc("second", "event_time"))
     new = cut.select("event_id", F.struct("_at", "partition", "offset", event.alias("event")).alias("_e"))
     # A null time sorts first, so an archived event goes before any new record of it.
-    merged = old.union(new).groupBy("event_id").agg(F.min("_e").alias("_e"))
+    # Dealt out first, rows are sorted by id only once, behind the shuffle.
+    merged = old.union(new).repartition("event_id").groupBy("event_id").agg(F.min("_e").alias("_e"))
     return merged.select("event_id", *[F.col(f"_e.event.{c}").alias(c) for c in ARCHIVE_COLUMNS])

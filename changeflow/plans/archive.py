@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators import analytics, archive, causes, records, spikes
+from changeflow.operators.decode import EVENT_COLUMNS, without_copies
 from changeflow.operators.normalize import site_key
 from changeflow.plans.events import change_events, events_of, landed_events, use_utc
 from changeflow.session import materialize
@@ -72,8 +73,9 @@ def spike_alerts_forecast(spark: SparkSession, base_dir: str, store: str | None
 def archive_changes(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Add the topic's events to the archive before the topic drops them.  Events
     without a usable id go to the table ``unarchived_changes``."""
-    changes = materialize(archive.with_event_id(change_events(spark, base_dir)))
+    changes = materialize(archive.to_archive(landed_events(spark, base_dir)))
     usable = F.col("event_id").isNotNull()
-    stored_table(spark, store, "unarchived_changes").replace(changes.filter(~usable).drop("event_id"))
+    unusable = without_copies(changes.filter(~usable)).select("partition", "offset", "event_time", *EVENT_COLUMNS)
+    stored_table(spark, store, "unarchived_changes").replace(unusable)
     table = stored_table(spark, store, "change_archive")
     return table.replace(archive.merge_into_archive(table.read(_archive(spark, base_dir)), changes.filter(usable)))

@@ -48,3 +48,11 @@ def test_active_editors_reads_old_days_from_its_table(spark, sf0001, tmp_path):
         read_table(spark, sf0001, name).filter(recent).write.parquet(f"{tmp_path}/in/{name}.parquet")
     again = A.active_editors(spark, f"{tmp_path}/in", store=str(tmp_path)).collect()
     assert first and sorted(map(repr, first)) == sorted(map(repr, again))
+
+
+def test_only_events_without_a_usable_id_are_kept_whole(spark):
+    """Made-up events: the archive takes neither wiki nor title."""
+    event = {c: None for c in ("wiki", "timestamp", "length_new", "length_old", "comment")} | {"title": "T", "user": "U", "type": "edit"}
+    schema = "id string, title string, user string, type string, wiki string, timestamp long, length_new int, length_old int, comment string"
+    rows = O.to_archive(spark.createDataFrame([event | {"id": "12"}, event | {"id": "x"}], schema)).collect()
+    assert sorted((r["event_id"] or 0, r["id"], r["title"], r["user"]) for r in rows) == [(0, "x", "T", "U"), (12, None, None, "U")]
