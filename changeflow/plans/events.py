@@ -276,7 +276,7 @@ def approx_heavy_editors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = change_events(spark, base_dir).filter(F.col("timestamp") > 0)
+    ev = decode.without_copies(landed_events(spark, base_dir, "timestamp").filter(F.col("timestamp") > 0))
     lags = ev.select("event_time", (F.unix_millis("event_time") - F.col("timestamp") * 1000).alias("lag_ms"))
     return approx.lag_quantiles(lags)
 
