@@ -41,6 +41,8 @@ PATIENCE = 12
 
 #: Rows that are held before equal windows and names among them are counted together.
 HELD = 200_000
+#: Windows that follow one another and share an entry of the state.
+SPAN = 240
 
 EVENT = "shard int, partition int, time long, start long, name string, size long"
 ROW = "shard int, partition int, start long, name string, n long, size long"
@@ -72,23 +74,6 @@ def combine(frames: list[pd.DataFrame]) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True).groupby(["start", "name"], as_index=False, sort=False)[["n", "size"]].sum()
 
 
-class _Counts:
-    """Rows of counts, combined whenever they have become twice as many."""
-
-    def __init__(self):
-        self.frames: list[pd.DataFrame] = []
-        self.rows, self.limit = 0, HELD
-
-    def add(self, frame: pd.DataFrame) -> None:
-        if len(frame):
-            self.frames.append(frame[["start", "name", "n", "size"]])
-            self.rows += len(frame)
-        if self.rows > self.limit:
-            self.frames = [combine(self.frames)]
-            self.rows = len(self.frames[0])
-            self.limit = max(HELD, 2 * self.rows)
-
-
 def _deal(shards: int):
     """Count the rows of a task and add the partitions' clocks (in ``n``, without a name) for each shard."""
 
@@ -128,6 +113,9 @@ def _pack(rows: pd.DataFrame) -> bytes:
 class ClosedWindows(StatefulProcessor):
     """Counts the names of a shard by window and hands each window on once, when it closes.
 
+    Open windows are kept in entries of ``SPAN`` windows, which are read one at
+    a time.  So memory does not grow with the time that the input covers.
+
     With ``history``, the last counts of every name are kept as well, and each
     row gets their mean (``baseline``) and number (``prior``).
     """
@@ -137,7 +125,7 @@ class ClosedWindows(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.open = handle.getValueState("open", "rows binary")
+        self.open = handle.getMapState("open", "span long", "rows binary")
         self.progress = handle.getValueState("progress", "text string")
         self.past = handle.getValueState("past", "text string") if self.history else None
         self.served: set = set()
@@ -149,7 +137,7 @@ class ClosedWindows(StatefulProcessor):
         self.served.add(key)
         progress = self._read(self.progress, '{"batch": 0, "clocks": {}, "closed": null}')
         progress["batch"] += 1
-        clocks, counts = progress["clocks"], _Counts()
+        clocks, held = progress["clocks"], []
         for frame in rows:
             told = frame[frame["start"].isna()]
             for p, t in zip(told["partition"].astype(int).astype(str), told["n"].tolist()):
@@ -157,32 +145,45 @@ class ClosedWindows(StatefulProcessor):
             own = frame[frame["start"].notna()].astype({"start": "int64"})
             if progress["closed"] is not None:
                 own = own[own["start"] >= progress["closed"]]
-            counts.add(own)
+            held.append(own[["start", "name", "n", "size"]])
+            if sum(map(len, held)) > HELD:
+                held = [combine(held)]
+                if len(held[0]) > HELD // 2:
+                    yield from self._settle(held.pop(), None)
         first = progress["batch"] - self.patience
         # A partition that has not shown up yet may have events of any time.
         slowest = min(t for t, seen in clocks.values() if seen > first) if first > 0 else None
-        yield from self._close(progress, counts, slowest)
+        yield from self._close(progress, combine(held) if held else None, slowest)
         self.handle.registerTimer(timerValues.getCurrentWatermarkInMs() + 1)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         """A micro-batch without news: no partition is behind, so the fastest clock counts."""
         if key not in self.served:
             progress = self._read(self.progress, "{}")
-            yield from self._close(progress, _Counts(), max(t for t, _ in progress["clocks"].values()))
-
-    def _close(self, progress: dict, counts: _Counts, clock: int | None) -> Iterator[pd.DataFrame]:
-        if self.open.exists():
-            counts.add(pa.ipc.open_stream(self.open.get()[0]).read_pandas())
-        if counts.frames:
-            rows = combine(counts.frames)
+            yield from self._close(progress, None, max(t for t, _ in progress["clocks"].values()))
+
+    def _settle(self, new: pd.DataFrame | None, clock: int | None) -> Iterator[pd.DataFrame]:
+        """Add ``new`` counts to the open windows, and hand on those that ``clock`` closes."""
+        span_us = SPAN * self.size_us
+        added = {} if new is None else dict(iter(new.groupby(new["start"] // span_us)))
+        closing = [] if clock is None else [
+            span for (span,) in self.open.keys() if span * span_us + self.size_us + self.grace_us <= clock
+        ]
+        for span in sorted({*map(int, added), *closing}):
+            stored = self.open.getValue((span,)) if self.open.containsKey((span,)) else None
+            frames = [added[span]] if span in added else []
+            rows = combine([*frames, pa.ipc.open_stream(stored[0]).read_pandas()]) if stored else frames[0]
             due = rows["start"] + self.size_us + self.grace_us <= (clock if clock is not None else -(1 << 62))
             if (~due).any():
-                self.open.update((_pack(rows[~due]),))
-            else:
-                self.open.clear()
+                self.open.updateValue((span,), (_pack(rows[~due]),))
+            elif stored:
+                self.open.removeKey((span,))
             if due.any():
                 out = rows[due].sort_values(["start", "name"])
                 yield self._with_baseline(out) if self.history else out.assign(baseline=0.0, prior=0)
+
+    def _close(self, progress: dict, new: pd.DataFrame | None, clock: int | None) -> Iterator[pd.DataFrame]:
+        yield from self._settle(new, clock)
         if clock is not None:
             end = (clock - self.grace_us) // self.size_us * self.size_us  # windows that begin before are closed
             progress["closed"] = max(end, progress["closed"] if progress["closed"] is not None else end)

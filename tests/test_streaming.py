@@ -8,6 +8,7 @@ import shutil
 from collections import Counter
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from changeflow.plans import serving as S
 from changeflow.sources.tables import read_table, read_table_stream
 from changeflow.streaming import jobs
 from changeflow.streaming.runner import BatchVersions, run, work_dirs
-from changeflow.streaming.windows import _deal, _LastPassed, closed_counts
+from changeflow.streaming.windows import SPAN, ClosedWindows, _deal, _LastPassed, closed_counts
 
 
 @pytest.fixture(scope="module")
@@ -182,6 +183,23 @@ def test_tasks_send_on_counts_and_not_events():
     assert sent[sent["name"].isna()]["n"].tolist() == [7, 7, 7]
 
 
+def test_open_windows_are_kept_in_bounded_entries():
+    """Made-up counts of one name in 1,000 windows, half of them told twice: no entry holds more than its span."""
+    class Entries(dict):
+        keys = lambda self: iter([*self])
+        containsKey, getValue, updateValue, removeKey = dict.__contains__, dict.__getitem__, dict.__setitem__, dict.__delitem__
+
+    windows = ClosedWindows(size_us=10, grace_us=5, history=0, patience=1)
+    windows.open = Entries()
+    counts = pd.DataFrame({"start": range(0, 10_000, 10), "name": "a", "n": 1, "size": 2})
+    assert [*windows._settle(counts, None), *windows._settle(counts[:500], None)] == []
+    kept = [pa.ipc.open_stream(rows).read_pandas() for (rows,) in windows.open.values()]
+    assert sum(map(len, kept)) == 1_000 and max(map(len, kept)) <= SPAN
+    closed = pd.concat(windows._settle(None, 7_005))
+    assert closed["start"].tolist() == [*range(0, 7_000, 10)] and closed["n"].tolist() == [2] * 500 + [1] * 200
+    assert pd.concat(windows._settle(None, 10_005))["start"].tolist() == [*range(7_000, 10_000, 10)] and not windows.open
+
+
 def test_copies_in_later_files_count_once(spark, tmp_path):
     """Made-up events: each file repeats the one before it, and some offsets lie far apart."""
     start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
