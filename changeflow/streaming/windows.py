@@ -239,6 +239,13 @@ def closed_counts(
     return closed.select(start.alias("window_start"), F.timestamp_micros(F.col("start") + size_us).alias("window_end"), "name", "n", "size", "baseline", "prior")
 
 
+def _bundle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct times of many rows in one row."""
+    for frame in frames:
+        if len(frame):
+            yield pd.DataFrame({"feed": [0], "time": [np.unique(frame["time"].to_numpy())]})
+
+
 class _LastPassed(StatefulProcessor):
     """Passes a time if the last one passed is at least ``interval_us`` earlier."""
 
@@ -250,8 +257,7 @@ class _LastPassed(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         since = self.last.get()[0] + self.interval_us if self.last.exists() else None
-        times = np.concatenate([r["time"].to_numpy() for r in rows])
-        times.sort()
+        times = np.unique(np.concatenate([np.hstack(r["time"].to_numpy()) for r in rows]))
         passed, at = [], 0 if since is None else int(times.searchsorted(since))
         while at < len(times):
             passed.append(int(times[at]))
@@ -288,11 +294,11 @@ def live_throttle(rows: DataFrame, times: DataFrame, interval: str) -> DataFrame
     least ``interval`` of record time lies between them.
 
     ``times`` has the ``event_time`` of the rows that may pass.  The one keeper of
-    the state reads nothing but these; the rows, which are much larger, meet the
-    passed times in parts that are spread over all tasks.
+    the state reads nothing but these, thousands in a row; the rows, which are much
+    larger, meet the passed times in parts that are spread over all tasks.
     """
     time = F.unix_micros("event_time").alias("time")
-    asked = times.select(F.lit(0).alias("feed"), time).groupBy("feed")
+    asked = times.select(time).mapInPandas(_bundle, "feed int, time array<long>").groupBy("feed")
     passed = asked.transformWithStateInPandas(_LastPassed(interval_micros(interval)), "time long", "append", "none")
     held = rows.select(time, *[c for c in rows.columns if c != "event_time"])
     both = held.withColumn("passed", F.lit(False)).unionByName(passed.withColumn("passed", F.lit(True)), allowMissingColumns=True)

@@ -19,7 +19,7 @@ from changeflow.plans import serving as S
 from changeflow.sources.tables import read_table, read_table_stream
 from changeflow.streaming import jobs
 from changeflow.streaming.runner import BatchVersions, run, work_dirs
-from changeflow.streaming.windows import SPAN, ClosedWindows, _deal, _LastPassed, closed_counts
+from changeflow.streaming.windows import SPAN, ClosedWindows, _bundle, _deal, _LastPassed, closed_counts
 
 
 @pytest.fixture(scope="module")
@@ -232,6 +232,12 @@ def test_the_feed_is_decided_on_times_alone():
     assert passed == [[100, 300, 500], [700, 900]]
 
 
+def test_times_reach_the_feed_in_bundles():
+    """Made-up times, each twice: the keeper of the feed gets one row for all of them."""
+    bundles = [*_bundle(iter([pd.DataFrame({"time": [3, 1, 2] * 2}), pd.DataFrame({"time": []})]))]
+    assert [b["time"].map(list).tolist() for b in bundles] == [[[1, 2, 3]]]
+
+
 def test_stream_spikes_equal_batch(spark, sf001, chunked):
     dirs = work_dirs(spark, "t_spikes")
     cols = ["site", "window_start", "severity", "edit_count", "baseline", "message"]
