@@ -40,7 +40,7 @@ FEED_PARTS = 512
 PATIENCE = 12
 
 #: Rows that are held before equal windows and names among them are counted together.
-HELD = 200_000
+HELD = 50_000
 #: Windows that follow one another and share an entry of the state.
 SPAN = 240
 
@@ -257,7 +257,9 @@ class _LastPassed(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         since = self.last.get()[0] + self.interval_us if self.last.exists() else None
-        times = np.unique(np.concatenate([np.hstack(r["time"].to_numpy()) for r in rows]))
+        # Only one copy of all times is made.  Equal ones can stay: a time that passes closes the feed to them.
+        times = np.hstack([t for r in rows for t in r["time"]])
+        times.sort()
         passed, at = [], 0 if since is None else int(times.searchsorted(since))
         while at < len(times):
             passed.append(int(times[at]))

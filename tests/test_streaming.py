@@ -5,8 +5,11 @@ import datetime as dt
 import json
 import os
 import shutil
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
@@ -183,6 +186,16 @@ def test_tasks_send_on_counts_and_not_events():
     assert sent[sent["name"].isna()]["n"].tolist() == [7, 7, 7]
 
 
+def test_tasks_hold_few_counts():
+    """Made-up events: 300,000, each by another user."""
+    frames = (
+        pd.DataFrame({"shard": 0, "partition": 0, "time": 5, "start": 0, "name": [f"{i}-{k}" for k in range(10_000)], "size": 1})
+        for i in range(30)
+    )
+    sent = [len(frame) for frame in _deal(shards=1)(frames)]
+    assert sum(sent) == 300_001 and max(sent) <= 60_000
+
+
 def test_open_windows_are_kept_in_bounded_entries():
     """Made-up counts of one name in 1,000 windows, half of them told twice: no entry holds more than its span."""
     class Entries(dict):
@@ -238,6 +251,18 @@ def test_times_reach_the_feed_in_bundles():
     assert [b["time"].map(list).tolist() for b in bundles] == [[[1, 2, 3]]]
 
 
+def test_the_keeper_of_the_feed_copies_its_times_once():
+    """Made-up times: a million in 100 bundles."""
+    keeper = _LastPassed(1_000)
+    keeper.last = SimpleNamespace(exists=lambda: False, update=lambda value: None)
+    bundles = pd.DataFrame({"time": np.split(np.arange(1_000_000), 100)})
+    tracemalloc.start()
+    passed = pd.concat(keeper.handleInputRows((0,), iter([bundles]), None))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert passed["time"].tolist() == [*range(0, 1_000_000, 1_000)] and peak < 1.5 * 8_000_000
+
+
 def test_stream_spikes_equal_batch(spark, sf001, chunked):
     dirs = work_dirs(spark, "t_spikes")
     cols = ["site", "window_start", "severity", "edit_count", "baseline", "message"]
